@@ -74,18 +74,19 @@ def add_growth(
 
     lines = collapse_copies(clean.select(*PANEL_COLUMNS, *line_cols), [*PANEL_COLUMNS, *line_cols])
 
+    # Different lines that share a position are ordered by their content.
     if order == FILE_ORDER:
         lagged = lag_in_order(
             lines.withColumn("_chunk", line_chunk("line_no", chunk_lines)),
             values=list(MEASURES),
-            order_by=["line_no"],
+            order_by=["line_no", *PANEL_COLUMNS],
             chunk_by=["source_file", "_chunk"],
         )
     else:
         lagged = lag_in_order(
             lines,
             values=list(MEASURES),
-            order_by=["loaded_at", "source_file", "line_no"],
+            order_by=["loaded_at", "source_file", "line_no", *PANEL_COLUMNS[2:]],
             chunk_by=["year"],
             partition_by=["dist_code"],
         )
