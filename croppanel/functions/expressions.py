@@ -44,13 +44,13 @@ def is_negative(c: str | Column) -> Column:
 
 
 def is_clean_value(c: str | Column, floating: bool = True) -> Column:
-    """Present, not NaN and at least zero.
+    """Present, not NaN and at least zero; null for a null cell.
 
-    ``NaN >= 0`` is true in Spark, so the NaN test must be explicit.
+    Spark orders NaN above +Infinity, so for floats ``BETWEEN 0 AND
+    +Infinity`` is exactly "not NaN and >= 0" in two comparisons.
     """
     c = col(c)
-    cond = c.isNotNull() & (c >= 0)
-    return cond & ~F.isnan(c) if floating else cond
+    return c.between(F.lit(0.0), F.lit(float("inf"))) if floating else c >= 0
 
 
 def safe_divide(numerator: Column, denominator: Column) -> Column:

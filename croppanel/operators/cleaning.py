@@ -27,8 +27,11 @@ def _is_floating(df: DataFrame, name: str) -> bool:
 
 
 def keep_condition(df: DataFrame, columns: Sequence[str] = NUMERIC_PANEL_COLUMNS) -> Column:
-    """True for lines whose numeric panel columns are all present, not NaN and >= 0."""
-    return all_of(is_clean_value(c, _is_floating(df, c)) for c in columns)
+    """True for lines whose numeric panel columns are all present, not NaN and >= 0.
+
+    Never null, so its negation counts dropped lines correctly.
+    """
+    return F.coalesce(all_of(is_clean_value(c, _is_floating(df, c)) for c in columns), F.lit(False))
 
 
 def negative_condition(columns: Sequence[str] = NUMERIC_PANEL_COLUMNS) -> Column:
@@ -52,8 +55,12 @@ def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``keep`` carries delivery bookkeeping such as ``source_file``, ``line_no``
     and ``loaded_at`` for jobs that need file order or versions.
     """
-    kept = raw.where(keep_condition(raw))
-    projected = kept.select(
+    return project_clean(raw.where(keep_condition(raw)), keep)
+
+
+def project_clean(kept: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Project lines that passed the keep test to the panel, truncating measures."""
+    return kept.select(
         F.col("dist_code").cast("bigint").alias("dist_code"),
         F.col("year").cast("int").alias("year"),
         "state_name",
@@ -61,7 +68,6 @@ def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         *[F.col(m).cast("bigint").alias(m) for m in MEASURES],
         *keep,
     )
-    return projected
 
 
 def clean_panel(raw: DataFrame) -> DataFrame:

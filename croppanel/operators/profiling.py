@@ -286,13 +286,37 @@ def approx_describe(df: DataFrame, columns: Sequence[str] | None = None, accurac
     )
 
 
-def approx_distinct_counts(df: DataFrame, relative_sd: float = 0.02) -> DataFrame:
-    """Null cells and an estimated number of distinct non-null values per column."""
+def _sketch_input(df: DataFrame, name: str) -> Column:
+    """A column in a type the HLL sketch accepts, one value per distinct value.
+
+    Doubles become a 64-bit hash of their value (NaN is one value, -0.0
+    counts as 0.0) and timestamps their microseconds since the epoch.
+    """
+    dt = df.schema[name].dataType
+    c = F.col(name)
+    if isinstance(dt, FLOAT_TYPES):
+        return F.when(c.isNotNull(), F.xxhash64(F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))))
+    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp"))
+    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return c
+    return c.cast("string")
+
+
+def approx_distinct_counts(df: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Null cells and an estimated number of distinct non-null values per column.
+
+    Each column feeds a mergeable HLL sketch with ``2^lg_config_k`` buckets
+    (relative standard error about ``1.04 / sqrt(2^lg_config_k)``, 1.6% by
+    default); partial sketches are merged after one scan.
+    """
     names = df.columns
     aggs = []
     for i, c in enumerate(names):
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"{i}__exact_nulls"),
-            F.approx_count_distinct(c, relative_sd).alias(f"{i}__distinct_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_config_k)).alias(
+                f"{i}__distinct_estimate"
+            ),
         ]
     return _per_column(df.agg(*aggs), names, [("exact_nulls", "bigint"), ("distinct_estimate", "bigint")])

@@ -10,7 +10,10 @@ replicate is a weighted partial aggregate and no row ever needs to meet
 another row of its group.  Weights are derived from a hash of the seed,
 the row's identity and the replicate number, which makes intervals
 repeatable and independent of partitioning.  Identical rows get distinct
-identities by numbering their copies after collapsing them.
+identities by numbering their copies after collapsing them.  The
+replicate weights of a batch of rows are drawn as one numpy array inside
+``mapInPandas``; each batch emits only its per-group, per-replicate sums,
+which Spark then adds up across partitions.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from croppanel.functions.expressions import safe_pearson
 from croppanel.operators.ordering import COPIES, COPY_INDEX, collapse_copies, repeat_rows
@@ -40,13 +44,65 @@ def _poisson_thresholds(limit: int = _MAX_WEIGHT) -> list[int]:
     return out
 
 
-def poisson_weight(uniform32: Column) -> Column:
-    """Poisson(1) draw from a uniform integer in [0, 2^32), by inverse CDF."""
-    steps = [F.when(uniform32 >= t, 1).otherwise(0) for t in _poisson_thresholds()]
-    total = steps[0]
-    for s in steps[1:]:
-        total = total + s
-    return total
+def _replicate_sums(replicates: int, group_cols: list[str], block: int = 1024):
+    """Per batch: weighted counts and sums for every group and replicate.
+
+    The returned function refers only to numpy, pandas and plain values, so
+    it is shipped to Python workers by value.  A SplitMix64 finalizer mixes
+    each (row id, replicate) pair into 64 random bits, and the top 32 bits
+    are inverted through the Poisson(1) CDF.
+    """
+    thresholds = _poisson_thresholds()
+
+    def run(batches):
+        import numpy
+        import pandas
+
+        cuts = numpy.asarray(thresholds, dtype=numpy.int64)
+        reps = numpy.arange(replicates, dtype=numpy.uint64)
+        golden = numpy.uint64(0x9E3779B97F4A7C15)
+        mix1 = numpy.uint64(0xBF58476D1CE4E5B9)
+        mix2 = numpy.uint64(0x94D049BB133111EB)
+
+        def weights(ids):
+            with numpy.errstate(over="ignore"):
+                z = ids.astype(numpy.uint64)[:, None] + (reps[None, :] + numpy.uint64(1)) * golden
+                z = (z ^ (z >> numpy.uint64(30))) * mix1
+                z = (z ^ (z >> numpy.uint64(27))) * mix2
+                z = z ^ (z >> numpy.uint64(31))
+            return numpy.searchsorted(cuts, (z >> numpy.uint64(32)).astype(numpy.int64), side="right")
+
+        totals: dict[tuple, list] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            codes, uniques = pandas.MultiIndex.from_frame(pdf[group_cols]).factorize()
+            sw = numpy.zeros((len(uniques), replicates), dtype=numpy.int64)
+            swv = numpy.zeros((len(uniques), replicates), dtype=numpy.float64)
+            order = numpy.argsort(codes, kind="stable")
+            codes = codes[order]
+            ids = pdf["_id"].to_numpy()[order]
+            values = pdf["_v"].to_numpy(dtype=numpy.float64)[order]
+            for lo in range(0, len(pdf), block):
+                c = codes[lo : lo + block]
+                w = weights(ids[lo : lo + block])
+                starts = numpy.flatnonzero(numpy.r_[True, c[1:] != c[:-1]])
+                sw[c[starts]] += numpy.add.reduceat(w, starts, axis=0)
+                swv[c[starts]] += numpy.add.reduceat(w * values[lo : lo + block, None], starts, axis=0)
+            for i, key in enumerate(uniques):
+                acc = totals.setdefault(tuple(key), [0, 0.0])
+                acc[0] = acc[0] + sw[i]
+                acc[1] = acc[1] + swv[i]
+        # One row per group and replicate for the whole partition.
+        if totals:
+            keys = pandas.DataFrame(list(totals), columns=group_cols)
+            out = keys.loc[keys.index.repeat(replicates)].reset_index(drop=True)
+            out["_r"] = numpy.tile(numpy.arange(replicates, dtype=numpy.int32), len(totals))
+            out["_sw"] = numpy.concatenate([acc[0] for acc in totals.values()])
+            out["_swv"] = numpy.concatenate([acc[1] for acc in totals.values()])
+            yield out
+
+    return run
 
 
 def pair_moments(x: str, y: str, prefix: str) -> list[Column]:
@@ -109,17 +165,21 @@ def bootstrap_mean(
 
     # Identity of a row within its group: its value and copy number.
     values = collapse_copies(long, [*keys, "_v"])
-    rows = repeat_rows(values, COPIES)
-    replicate = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("_r")
-    expanded = rows.select(*keys, "_v", COPY_INDEX, replicate)
-    u = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col("_v"), F.col(COPY_INDEX), F.col("_r")).bitwiseAND(
-        F.lit(0xFFFFFFFF)
+    rows = repeat_rows(values, COPIES).select(
+        *keys, "_v", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col("_v"), F.col(COPY_INDEX)).alias("_id")
     )
-    weighted = expanded.select(*keys, "_r", poisson_weight(u).alias("_w"), "_v")
-    per_replicate = weighted.groupBy(*keys, "_r").agg(
-        F.sum("_w").alias("_sw"),
-        F.sum(F.col("_w") * F.col("_v")).alias("_swv"),
+    # Weights are drawn per batch in numpy; each batch emits one row per group and replicate.
+    key_fields = [f for f in rows.schema.fields if f.name in keys]
+    partial_schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("_r", T.IntegerType()),
+            T.StructField("_sw", T.LongType()),
+            T.StructField("_swv", T.DoubleType()),
+        ]
     )
+    partial = rows.mapInPandas(_replicate_sums(replicates, keys), partial_schema)
+    per_replicate = partial.groupBy(*keys, "_r").agg(F.sum("_sw").alias("_sw"), F.sum("_swv").alias("_swv"))
     tail = (1.0 - confidence) / 2
     intervals = (
         per_replicate.where(F.col("_sw") > 0)

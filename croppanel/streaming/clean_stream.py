@@ -77,7 +77,7 @@ def run_clean_stream(
     schema: T.StructType,
     sink: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every file now in ``landing`` and return the sink's committed rows."""
     clean = clean_line_stream(delivered_lines(spark, landing, schema, max_files_per_trigger))
@@ -92,7 +92,7 @@ def run_totals_stream(
     schema: T.StructType,
     table: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every file now in ``landing`` and return the current yearly totals."""
     clean = clean_line_stream(delivered_lines(spark, landing, schema, max_files_per_trigger))
