@@ -50,45 +50,45 @@ SELECT
 FROM district_crop_raw
 WHERE dist_code >= 0
   AND year >= 0
-  AND (rice_area >= 0 AND NOT isnan(rice_area))
-  AND (rice_production >= 0 AND NOT isnan(rice_production))
-  AND (rice_yield >= 0 AND NOT isnan(rice_yield))
-  AND (wheat_area >= 0 AND NOT isnan(wheat_area))
-  AND (wheat_production >= 0 AND NOT isnan(wheat_production))
-  AND (wheat_yield >= 0 AND NOT isnan(wheat_yield))
-  AND (kharif_sorghum_area >= 0 AND NOT isnan(kharif_sorghum_area))
-  AND (kharif_sorghum_production >= 0 AND NOT isnan(kharif_sorghum_production))
-  AND (kharif_sorghum_yield >= 0 AND NOT isnan(kharif_sorghum_yield))
-  AND (rabi_sorghum_area >= 0 AND NOT isnan(rabi_sorghum_area))
-  AND (rabi_sorghum_production >= 0 AND NOT isnan(rabi_sorghum_production))
-  AND (rabi_sorghum_yield >= 0 AND NOT isnan(rabi_sorghum_yield))
-  AND (sorghum_area >= 0 AND NOT isnan(sorghum_area))
-  AND (sorghum_production >= 0 AND NOT isnan(sorghum_production))
-  AND (sorghum_yield >= 0 AND NOT isnan(sorghum_yield))
-  AND (pearl_millet_area >= 0 AND NOT isnan(pearl_millet_area))
-  AND (pearl_millet_production >= 0 AND NOT isnan(pearl_millet_production))
-  AND (pearl_millet_yield >= 0 AND NOT isnan(pearl_millet_yield))
-  AND (maize_area >= 0 AND NOT isnan(maize_area))
-  AND (maize_production >= 0 AND NOT isnan(maize_production))
-  AND (maize_yield >= 0 AND NOT isnan(maize_yield))
-  AND (finger_millet_area >= 0 AND NOT isnan(finger_millet_area))
-  AND (finger_millet_production >= 0 AND NOT isnan(finger_millet_production))
-  AND (finger_millet_yield >= 0 AND NOT isnan(finger_millet_yield))
-  AND (groundnut_area >= 0 AND NOT isnan(groundnut_area))
-  AND (groundnut_production >= 0 AND NOT isnan(groundnut_production))
-  AND (groundnut_yield >= 0 AND NOT isnan(groundnut_yield))
-  AND (sunflower_area >= 0 AND NOT isnan(sunflower_area))
-  AND (sunflower_production >= 0 AND NOT isnan(sunflower_production))
-  AND (sunflower_yield >= 0 AND NOT isnan(sunflower_yield))
-  AND (soyabean_area >= 0 AND NOT isnan(soyabean_area))
-  AND (soyabean_production >= 0 AND NOT isnan(soyabean_production))
-  AND (soyabean_yield >= 0 AND NOT isnan(soyabean_yield))
-  AND (oilseeds_area >= 0 AND NOT isnan(oilseeds_area))
-  AND (oilseeds_production >= 0 AND NOT isnan(oilseeds_production))
-  AND (oilseeds_yield >= 0 AND NOT isnan(oilseeds_yield))
-  AND (sugarcane_area >= 0 AND NOT isnan(sugarcane_area))
-  AND (sugarcane_production >= 0 AND NOT isnan(sugarcane_production))
-  AND (sugarcane_yield >= 0 AND NOT isnan(sugarcane_yield))
-  AND (cotton_area >= 0 AND NOT isnan(cotton_area))
-  AND (cotton_production >= 0 AND NOT isnan(cotton_production))
-  AND (cotton_yield >= 0 AND NOT isnan(cotton_yield))
+  AND (rice_area >= 0 AND NOT CAST(rice_area AS VARCHAR) = 'nan')
+  AND (rice_production >= 0 AND NOT CAST(rice_production AS VARCHAR) = 'nan')
+  AND (rice_yield >= 0 AND NOT CAST(rice_yield AS VARCHAR) = 'nan')
+  AND (wheat_area >= 0 AND NOT CAST(wheat_area AS VARCHAR) = 'nan')
+  AND (wheat_production >= 0 AND NOT CAST(wheat_production AS VARCHAR) = 'nan')
+  AND (wheat_yield >= 0 AND NOT CAST(wheat_yield AS VARCHAR) = 'nan')
+  AND (kharif_sorghum_area >= 0 AND NOT CAST(kharif_sorghum_area AS VARCHAR) = 'nan')
+  AND (kharif_sorghum_production >= 0 AND NOT CAST(kharif_sorghum_production AS VARCHAR) = 'nan')
+  AND (kharif_sorghum_yield >= 0 AND NOT CAST(kharif_sorghum_yield AS VARCHAR) = 'nan')
+  AND (rabi_sorghum_area >= 0 AND NOT CAST(rabi_sorghum_area AS VARCHAR) = 'nan')
+  AND (rabi_sorghum_production >= 0 AND NOT CAST(rabi_sorghum_production AS VARCHAR) = 'nan')
+  AND (rabi_sorghum_yield >= 0 AND NOT CAST(rabi_sorghum_yield AS VARCHAR) = 'nan')
+  AND (sorghum_area >= 0 AND NOT CAST(sorghum_area AS VARCHAR) = 'nan')
+  AND (sorghum_production >= 0 AND NOT CAST(sorghum_production AS VARCHAR) = 'nan')
+  AND (sorghum_yield >= 0 AND NOT CAST(sorghum_yield AS VARCHAR) = 'nan')
+  AND (pearl_millet_area >= 0 AND NOT CAST(pearl_millet_area AS VARCHAR) = 'nan')
+  AND (pearl_millet_production >= 0 AND NOT CAST(pearl_millet_production AS VARCHAR) = 'nan')
+  AND (pearl_millet_yield >= 0 AND NOT CAST(pearl_millet_yield AS VARCHAR) = 'nan')
+  AND (maize_area >= 0 AND NOT CAST(maize_area AS VARCHAR) = 'nan')
+  AND (maize_production >= 0 AND NOT CAST(maize_production AS VARCHAR) = 'nan')
+  AND (maize_yield >= 0 AND NOT CAST(maize_yield AS VARCHAR) = 'nan')
+  AND (finger_millet_area >= 0 AND NOT CAST(finger_millet_area AS VARCHAR) = 'nan')
+  AND (finger_millet_production >= 0 AND NOT CAST(finger_millet_production AS VARCHAR) = 'nan')
+  AND (finger_millet_yield >= 0 AND NOT CAST(finger_millet_yield AS VARCHAR) = 'nan')
+  AND (groundnut_area >= 0 AND NOT CAST(groundnut_area AS VARCHAR) = 'nan')
+  AND (groundnut_production >= 0 AND NOT CAST(groundnut_production AS VARCHAR) = 'nan')
+  AND (groundnut_yield >= 0 AND NOT CAST(groundnut_yield AS VARCHAR) = 'nan')
+  AND (sunflower_area >= 0 AND NOT CAST(sunflower_area AS VARCHAR) = 'nan')
+  AND (sunflower_production >= 0 AND NOT CAST(sunflower_production AS VARCHAR) = 'nan')
+  AND (sunflower_yield >= 0 AND NOT CAST(sunflower_yield AS VARCHAR) = 'nan')
+  AND (soyabean_area >= 0 AND NOT CAST(soyabean_area AS VARCHAR) = 'nan')
+  AND (soyabean_production >= 0 AND NOT CAST(soyabean_production AS VARCHAR) = 'nan')
+  AND (soyabean_yield >= 0 AND NOT CAST(soyabean_yield AS VARCHAR) = 'nan')
+  AND (oilseeds_area >= 0 AND NOT CAST(oilseeds_area AS VARCHAR) = 'nan')
+  AND (oilseeds_production >= 0 AND NOT CAST(oilseeds_production AS VARCHAR) = 'nan')
+  AND (oilseeds_yield >= 0 AND NOT CAST(oilseeds_yield AS VARCHAR) = 'nan')
+  AND (sugarcane_area >= 0 AND NOT CAST(sugarcane_area AS VARCHAR) = 'nan')
+  AND (sugarcane_production >= 0 AND NOT CAST(sugarcane_production AS VARCHAR) = 'nan')
+  AND (sugarcane_yield >= 0 AND NOT CAST(sugarcane_yield AS VARCHAR) = 'nan')
+  AND (cotton_area >= 0 AND NOT CAST(cotton_area AS VARCHAR) = 'nan')
+  AND (cotton_production >= 0 AND NOT CAST(cotton_production AS VARCHAR) = 'nan')
+  AND (cotton_yield >= 0 AND NOT CAST(cotton_yield AS VARCHAR) = 'nan')

@@ -1,9 +1,9 @@
 -- Rows read, kept and dropped by cleaning, with the reasons for drops.
 WITH flagged AS (
     SELECT
-        COALESCE(dist_code >= 0 AND year >= 0 AND (rice_area >= 0 AND NOT isnan(rice_area)) AND (rice_production >= 0 AND NOT isnan(rice_production)) AND (rice_yield >= 0 AND NOT isnan(rice_yield)) AND (wheat_area >= 0 AND NOT isnan(wheat_area)) AND (wheat_production >= 0 AND NOT isnan(wheat_production)) AND (wheat_yield >= 0 AND NOT isnan(wheat_yield)) AND (kharif_sorghum_area >= 0 AND NOT isnan(kharif_sorghum_area)) AND (kharif_sorghum_production >= 0 AND NOT isnan(kharif_sorghum_production)) AND (kharif_sorghum_yield >= 0 AND NOT isnan(kharif_sorghum_yield)) AND (rabi_sorghum_area >= 0 AND NOT isnan(rabi_sorghum_area)) AND (rabi_sorghum_production >= 0 AND NOT isnan(rabi_sorghum_production)) AND (rabi_sorghum_yield >= 0 AND NOT isnan(rabi_sorghum_yield)) AND (sorghum_area >= 0 AND NOT isnan(sorghum_area)) AND (sorghum_production >= 0 AND NOT isnan(sorghum_production)) AND (sorghum_yield >= 0 AND NOT isnan(sorghum_yield)) AND (pearl_millet_area >= 0 AND NOT isnan(pearl_millet_area)) AND (pearl_millet_production >= 0 AND NOT isnan(pearl_millet_production)) AND (pearl_millet_yield >= 0 AND NOT isnan(pearl_millet_yield)) AND (maize_area >= 0 AND NOT isnan(maize_area)) AND (maize_production >= 0 AND NOT isnan(maize_production)) AND (maize_yield >= 0 AND NOT isnan(maize_yield)) AND (finger_millet_area >= 0 AND NOT isnan(finger_millet_area)) AND (finger_millet_production >= 0 AND NOT isnan(finger_millet_production)) AND (finger_millet_yield >= 0 AND NOT isnan(finger_millet_yield)) AND (groundnut_area >= 0 AND NOT isnan(groundnut_area)) AND (groundnut_production >= 0 AND NOT isnan(groundnut_production)) AND (groundnut_yield >= 0 AND NOT isnan(groundnut_yield)) AND (sunflower_area >= 0 AND NOT isnan(sunflower_area)) AND (sunflower_production >= 0 AND NOT isnan(sunflower_production)) AND (sunflower_yield >= 0 AND NOT isnan(sunflower_yield)) AND (soyabean_area >= 0 AND NOT isnan(soyabean_area)) AND (soyabean_production >= 0 AND NOT isnan(soyabean_production)) AND (soyabean_yield >= 0 AND NOT isnan(soyabean_yield)) AND (oilseeds_area >= 0 AND NOT isnan(oilseeds_area)) AND (oilseeds_production >= 0 AND NOT isnan(oilseeds_production)) AND (oilseeds_yield >= 0 AND NOT isnan(oilseeds_yield)) AND (sugarcane_area >= 0 AND NOT isnan(sugarcane_area)) AND (sugarcane_production >= 0 AND NOT isnan(sugarcane_production)) AND (sugarcane_yield >= 0 AND NOT isnan(sugarcane_yield)) AND (cotton_area >= 0 AND NOT isnan(cotton_area)) AND (cotton_production >= 0 AND NOT isnan(cotton_production)) AND (cotton_yield >= 0 AND NOT isnan(cotton_yield)), FALSE) AS kept,
-        COALESCE(dist_code < 0 OR year < 0 OR rice_area < 0 OR rice_production < 0 OR rice_yield < 0 OR wheat_area < 0 OR wheat_production < 0 OR wheat_yield < 0 OR kharif_sorghum_area < 0 OR kharif_sorghum_production < 0 OR kharif_sorghum_yield < 0 OR rabi_sorghum_area < 0 OR rabi_sorghum_production < 0 OR rabi_sorghum_yield < 0 OR sorghum_area < 0 OR sorghum_production < 0 OR sorghum_yield < 0 OR pearl_millet_area < 0 OR pearl_millet_production < 0 OR pearl_millet_yield < 0 OR maize_area < 0 OR maize_production < 0 OR maize_yield < 0 OR finger_millet_area < 0 OR finger_millet_production < 0 OR finger_millet_yield < 0 OR groundnut_area < 0 OR groundnut_production < 0 OR groundnut_yield < 0 OR sunflower_area < 0 OR sunflower_production < 0 OR sunflower_yield < 0 OR soyabean_area < 0 OR soyabean_production < 0 OR soyabean_yield < 0 OR oilseeds_area < 0 OR oilseeds_production < 0 OR oilseeds_yield < 0 OR sugarcane_area < 0 OR sugarcane_production < 0 OR sugarcane_yield < 0 OR cotton_area < 0 OR cotton_production < 0 OR cotton_yield < 0, FALSE) AS negative,
-        (dist_code IS NULL OR year IS NULL OR rice_area IS NULL OR isnan(rice_area) OR rice_production IS NULL OR isnan(rice_production) OR rice_yield IS NULL OR isnan(rice_yield) OR wheat_area IS NULL OR isnan(wheat_area) OR wheat_production IS NULL OR isnan(wheat_production) OR wheat_yield IS NULL OR isnan(wheat_yield) OR kharif_sorghum_area IS NULL OR isnan(kharif_sorghum_area) OR kharif_sorghum_production IS NULL OR isnan(kharif_sorghum_production) OR kharif_sorghum_yield IS NULL OR isnan(kharif_sorghum_yield) OR rabi_sorghum_area IS NULL OR isnan(rabi_sorghum_area) OR rabi_sorghum_production IS NULL OR isnan(rabi_sorghum_production) OR rabi_sorghum_yield IS NULL OR isnan(rabi_sorghum_yield) OR sorghum_area IS NULL OR isnan(sorghum_area) OR sorghum_production IS NULL OR isnan(sorghum_production) OR sorghum_yield IS NULL OR isnan(sorghum_yield) OR pearl_millet_area IS NULL OR isnan(pearl_millet_area) OR pearl_millet_production IS NULL OR isnan(pearl_millet_production) OR pearl_millet_yield IS NULL OR isnan(pearl_millet_yield) OR maize_area IS NULL OR isnan(maize_area) OR maize_production IS NULL OR isnan(maize_production) OR maize_yield IS NULL OR isnan(maize_yield) OR finger_millet_area IS NULL OR isnan(finger_millet_area) OR finger_millet_production IS NULL OR isnan(finger_millet_production) OR finger_millet_yield IS NULL OR isnan(finger_millet_yield) OR groundnut_area IS NULL OR isnan(groundnut_area) OR groundnut_production IS NULL OR isnan(groundnut_production) OR groundnut_yield IS NULL OR isnan(groundnut_yield) OR sunflower_area IS NULL OR isnan(sunflower_area) OR sunflower_production IS NULL OR isnan(sunflower_production) OR sunflower_yield IS NULL OR isnan(sunflower_yield) OR soyabean_area IS NULL OR isnan(soyabean_area) OR soyabean_production IS NULL OR isnan(soyabean_production) OR soyabean_yield IS NULL OR isnan(soyabean_yield) OR oilseeds_area IS NULL OR isnan(oilseeds_area) OR oilseeds_production IS NULL OR isnan(oilseeds_production) OR oilseeds_yield IS NULL OR isnan(oilseeds_yield) OR sugarcane_area IS NULL OR isnan(sugarcane_area) OR sugarcane_production IS NULL OR isnan(sugarcane_production) OR sugarcane_yield IS NULL OR isnan(sugarcane_yield) OR cotton_area IS NULL OR isnan(cotton_area) OR cotton_production IS NULL OR isnan(cotton_production) OR cotton_yield IS NULL OR isnan(cotton_yield)) AS missing
+        COALESCE(dist_code >= 0 AND year >= 0 AND (rice_area >= 0 AND NOT CAST(rice_area AS VARCHAR) = 'nan') AND (rice_production >= 0 AND NOT CAST(rice_production AS VARCHAR) = 'nan') AND (rice_yield >= 0 AND NOT CAST(rice_yield AS VARCHAR) = 'nan') AND (wheat_area >= 0 AND NOT CAST(wheat_area AS VARCHAR) = 'nan') AND (wheat_production >= 0 AND NOT CAST(wheat_production AS VARCHAR) = 'nan') AND (wheat_yield >= 0 AND NOT CAST(wheat_yield AS VARCHAR) = 'nan') AND (kharif_sorghum_area >= 0 AND NOT CAST(kharif_sorghum_area AS VARCHAR) = 'nan') AND (kharif_sorghum_production >= 0 AND NOT CAST(kharif_sorghum_production AS VARCHAR) = 'nan') AND (kharif_sorghum_yield >= 0 AND NOT CAST(kharif_sorghum_yield AS VARCHAR) = 'nan') AND (rabi_sorghum_area >= 0 AND NOT CAST(rabi_sorghum_area AS VARCHAR) = 'nan') AND (rabi_sorghum_production >= 0 AND NOT CAST(rabi_sorghum_production AS VARCHAR) = 'nan') AND (rabi_sorghum_yield >= 0 AND NOT CAST(rabi_sorghum_yield AS VARCHAR) = 'nan') AND (sorghum_area >= 0 AND NOT CAST(sorghum_area AS VARCHAR) = 'nan') AND (sorghum_production >= 0 AND NOT CAST(sorghum_production AS VARCHAR) = 'nan') AND (sorghum_yield >= 0 AND NOT CAST(sorghum_yield AS VARCHAR) = 'nan') AND (pearl_millet_area >= 0 AND NOT CAST(pearl_millet_area AS VARCHAR) = 'nan') AND (pearl_millet_production >= 0 AND NOT CAST(pearl_millet_production AS VARCHAR) = 'nan') AND (pearl_millet_yield >= 0 AND NOT CAST(pearl_millet_yield AS VARCHAR) = 'nan') AND (maize_area >= 0 AND NOT CAST(maize_area AS VARCHAR) = 'nan') AND (maize_production >= 0 AND NOT CAST(maize_production AS VARCHAR) = 'nan') AND (maize_yield >= 0 AND NOT CAST(maize_yield AS VARCHAR) = 'nan') AND (finger_millet_area >= 0 AND NOT CAST(finger_millet_area AS VARCHAR) = 'nan') AND (finger_millet_production >= 0 AND NOT CAST(finger_millet_production AS VARCHAR) = 'nan') AND (finger_millet_yield >= 0 AND NOT CAST(finger_millet_yield AS VARCHAR) = 'nan') AND (groundnut_area >= 0 AND NOT CAST(groundnut_area AS VARCHAR) = 'nan') AND (groundnut_production >= 0 AND NOT CAST(groundnut_production AS VARCHAR) = 'nan') AND (groundnut_yield >= 0 AND NOT CAST(groundnut_yield AS VARCHAR) = 'nan') AND (sunflower_area >= 0 AND NOT CAST(sunflower_area AS VARCHAR) = 'nan') AND (sunflower_production >= 0 AND NOT CAST(sunflower_production AS VARCHAR) = 'nan') AND (sunflower_yield >= 0 AND NOT CAST(sunflower_yield AS VARCHAR) = 'nan') AND (soyabean_area >= 0 AND NOT CAST(soyabean_area AS VARCHAR) = 'nan') AND (soyabean_production >= 0 AND NOT CAST(soyabean_production AS VARCHAR) = 'nan') AND (soyabean_yield >= 0 AND NOT CAST(soyabean_yield AS VARCHAR) = 'nan') AND (oilseeds_area >= 0 AND NOT CAST(oilseeds_area AS VARCHAR) = 'nan') AND (oilseeds_production >= 0 AND NOT CAST(oilseeds_production AS VARCHAR) = 'nan') AND (oilseeds_yield >= 0 AND NOT CAST(oilseeds_yield AS VARCHAR) = 'nan') AND (sugarcane_area >= 0 AND NOT CAST(sugarcane_area AS VARCHAR) = 'nan') AND (sugarcane_production >= 0 AND NOT CAST(sugarcane_production AS VARCHAR) = 'nan') AND (sugarcane_yield >= 0 AND NOT CAST(sugarcane_yield AS VARCHAR) = 'nan') AND (cotton_area >= 0 AND NOT CAST(cotton_area AS VARCHAR) = 'nan') AND (cotton_production >= 0 AND NOT CAST(cotton_production AS VARCHAR) = 'nan') AND (cotton_yield >= 0 AND NOT CAST(cotton_yield AS VARCHAR) = 'nan'), FALSE) AS kept,
+        COALESCE(dist_code < 0 OR year < 0 OR (rice_area < 0 AND NOT CAST(rice_area AS VARCHAR) = 'nan') OR (rice_production < 0 AND NOT CAST(rice_production AS VARCHAR) = 'nan') OR (rice_yield < 0 AND NOT CAST(rice_yield AS VARCHAR) = 'nan') OR (wheat_area < 0 AND NOT CAST(wheat_area AS VARCHAR) = 'nan') OR (wheat_production < 0 AND NOT CAST(wheat_production AS VARCHAR) = 'nan') OR (wheat_yield < 0 AND NOT CAST(wheat_yield AS VARCHAR) = 'nan') OR (kharif_sorghum_area < 0 AND NOT CAST(kharif_sorghum_area AS VARCHAR) = 'nan') OR (kharif_sorghum_production < 0 AND NOT CAST(kharif_sorghum_production AS VARCHAR) = 'nan') OR (kharif_sorghum_yield < 0 AND NOT CAST(kharif_sorghum_yield AS VARCHAR) = 'nan') OR (rabi_sorghum_area < 0 AND NOT CAST(rabi_sorghum_area AS VARCHAR) = 'nan') OR (rabi_sorghum_production < 0 AND NOT CAST(rabi_sorghum_production AS VARCHAR) = 'nan') OR (rabi_sorghum_yield < 0 AND NOT CAST(rabi_sorghum_yield AS VARCHAR) = 'nan') OR (sorghum_area < 0 AND NOT CAST(sorghum_area AS VARCHAR) = 'nan') OR (sorghum_production < 0 AND NOT CAST(sorghum_production AS VARCHAR) = 'nan') OR (sorghum_yield < 0 AND NOT CAST(sorghum_yield AS VARCHAR) = 'nan') OR (pearl_millet_area < 0 AND NOT CAST(pearl_millet_area AS VARCHAR) = 'nan') OR (pearl_millet_production < 0 AND NOT CAST(pearl_millet_production AS VARCHAR) = 'nan') OR (pearl_millet_yield < 0 AND NOT CAST(pearl_millet_yield AS VARCHAR) = 'nan') OR (maize_area < 0 AND NOT CAST(maize_area AS VARCHAR) = 'nan') OR (maize_production < 0 AND NOT CAST(maize_production AS VARCHAR) = 'nan') OR (maize_yield < 0 AND NOT CAST(maize_yield AS VARCHAR) = 'nan') OR (finger_millet_area < 0 AND NOT CAST(finger_millet_area AS VARCHAR) = 'nan') OR (finger_millet_production < 0 AND NOT CAST(finger_millet_production AS VARCHAR) = 'nan') OR (finger_millet_yield < 0 AND NOT CAST(finger_millet_yield AS VARCHAR) = 'nan') OR (groundnut_area < 0 AND NOT CAST(groundnut_area AS VARCHAR) = 'nan') OR (groundnut_production < 0 AND NOT CAST(groundnut_production AS VARCHAR) = 'nan') OR (groundnut_yield < 0 AND NOT CAST(groundnut_yield AS VARCHAR) = 'nan') OR (sunflower_area < 0 AND NOT CAST(sunflower_area AS VARCHAR) = 'nan') OR (sunflower_production < 0 AND NOT CAST(sunflower_production AS VARCHAR) = 'nan') OR (sunflower_yield < 0 AND NOT CAST(sunflower_yield AS VARCHAR) = 'nan') OR (soyabean_area < 0 AND NOT CAST(soyabean_area AS VARCHAR) = 'nan') OR (soyabean_production < 0 AND NOT CAST(soyabean_production AS VARCHAR) = 'nan') OR (soyabean_yield < 0 AND NOT CAST(soyabean_yield AS VARCHAR) = 'nan') OR (oilseeds_area < 0 AND NOT CAST(oilseeds_area AS VARCHAR) = 'nan') OR (oilseeds_production < 0 AND NOT CAST(oilseeds_production AS VARCHAR) = 'nan') OR (oilseeds_yield < 0 AND NOT CAST(oilseeds_yield AS VARCHAR) = 'nan') OR (sugarcane_area < 0 AND NOT CAST(sugarcane_area AS VARCHAR) = 'nan') OR (sugarcane_production < 0 AND NOT CAST(sugarcane_production AS VARCHAR) = 'nan') OR (sugarcane_yield < 0 AND NOT CAST(sugarcane_yield AS VARCHAR) = 'nan') OR (cotton_area < 0 AND NOT CAST(cotton_area AS VARCHAR) = 'nan') OR (cotton_production < 0 AND NOT CAST(cotton_production AS VARCHAR) = 'nan') OR (cotton_yield < 0 AND NOT CAST(cotton_yield AS VARCHAR) = 'nan'), FALSE) AS negative,
+        (dist_code IS NULL OR year IS NULL OR rice_area IS NULL OR CAST(rice_area AS VARCHAR) = 'nan' OR rice_production IS NULL OR CAST(rice_production AS VARCHAR) = 'nan' OR rice_yield IS NULL OR CAST(rice_yield AS VARCHAR) = 'nan' OR wheat_area IS NULL OR CAST(wheat_area AS VARCHAR) = 'nan' OR wheat_production IS NULL OR CAST(wheat_production AS VARCHAR) = 'nan' OR wheat_yield IS NULL OR CAST(wheat_yield AS VARCHAR) = 'nan' OR kharif_sorghum_area IS NULL OR CAST(kharif_sorghum_area AS VARCHAR) = 'nan' OR kharif_sorghum_production IS NULL OR CAST(kharif_sorghum_production AS VARCHAR) = 'nan' OR kharif_sorghum_yield IS NULL OR CAST(kharif_sorghum_yield AS VARCHAR) = 'nan' OR rabi_sorghum_area IS NULL OR CAST(rabi_sorghum_area AS VARCHAR) = 'nan' OR rabi_sorghum_production IS NULL OR CAST(rabi_sorghum_production AS VARCHAR) = 'nan' OR rabi_sorghum_yield IS NULL OR CAST(rabi_sorghum_yield AS VARCHAR) = 'nan' OR sorghum_area IS NULL OR CAST(sorghum_area AS VARCHAR) = 'nan' OR sorghum_production IS NULL OR CAST(sorghum_production AS VARCHAR) = 'nan' OR sorghum_yield IS NULL OR CAST(sorghum_yield AS VARCHAR) = 'nan' OR pearl_millet_area IS NULL OR CAST(pearl_millet_area AS VARCHAR) = 'nan' OR pearl_millet_production IS NULL OR CAST(pearl_millet_production AS VARCHAR) = 'nan' OR pearl_millet_yield IS NULL OR CAST(pearl_millet_yield AS VARCHAR) = 'nan' OR maize_area IS NULL OR CAST(maize_area AS VARCHAR) = 'nan' OR maize_production IS NULL OR CAST(maize_production AS VARCHAR) = 'nan' OR maize_yield IS NULL OR CAST(maize_yield AS VARCHAR) = 'nan' OR finger_millet_area IS NULL OR CAST(finger_millet_area AS VARCHAR) = 'nan' OR finger_millet_production IS NULL OR CAST(finger_millet_production AS VARCHAR) = 'nan' OR finger_millet_yield IS NULL OR CAST(finger_millet_yield AS VARCHAR) = 'nan' OR groundnut_area IS NULL OR CAST(groundnut_area AS VARCHAR) = 'nan' OR groundnut_production IS NULL OR CAST(groundnut_production AS VARCHAR) = 'nan' OR groundnut_yield IS NULL OR CAST(groundnut_yield AS VARCHAR) = 'nan' OR sunflower_area IS NULL OR CAST(sunflower_area AS VARCHAR) = 'nan' OR sunflower_production IS NULL OR CAST(sunflower_production AS VARCHAR) = 'nan' OR sunflower_yield IS NULL OR CAST(sunflower_yield AS VARCHAR) = 'nan' OR soyabean_area IS NULL OR CAST(soyabean_area AS VARCHAR) = 'nan' OR soyabean_production IS NULL OR CAST(soyabean_production AS VARCHAR) = 'nan' OR soyabean_yield IS NULL OR CAST(soyabean_yield AS VARCHAR) = 'nan' OR oilseeds_area IS NULL OR CAST(oilseeds_area AS VARCHAR) = 'nan' OR oilseeds_production IS NULL OR CAST(oilseeds_production AS VARCHAR) = 'nan' OR oilseeds_yield IS NULL OR CAST(oilseeds_yield AS VARCHAR) = 'nan' OR sugarcane_area IS NULL OR CAST(sugarcane_area AS VARCHAR) = 'nan' OR sugarcane_production IS NULL OR CAST(sugarcane_production AS VARCHAR) = 'nan' OR sugarcane_yield IS NULL OR CAST(sugarcane_yield AS VARCHAR) = 'nan' OR cotton_area IS NULL OR CAST(cotton_area AS VARCHAR) = 'nan' OR cotton_production IS NULL OR CAST(cotton_production AS VARCHAR) = 'nan' OR cotton_yield IS NULL OR CAST(cotton_yield AS VARCHAR) = 'nan') AS missing
     FROM district_crop_raw
 )
 SELECT

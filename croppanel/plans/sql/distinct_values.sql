@@ -9,91 +9,91 @@ SELECT 'state_name' AS "column", CAST(state_name AS VARCHAR) AS value, COUNT(*)
 UNION ALL
 SELECT 'dist_name' AS "column", CAST(dist_name AS VARCHAR) AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CAST(dist_name AS VARCHAR)
 UNION ALL
-SELECT 'rice_area' AS "column", CASE WHEN isnan(rice_area) THEN 'NaN' ELSE CAST(rice_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(rice_area) THEN 'NaN' ELSE CAST(rice_area AS VARCHAR) END
+SELECT 'rice_area' AS "column", CASE WHEN CAST(rice_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(rice_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(rice_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(rice_area AS VARCHAR) END
 UNION ALL
-SELECT 'rice_production' AS "column", CASE WHEN isnan(rice_production) THEN 'NaN' ELSE CAST(rice_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(rice_production) THEN 'NaN' ELSE CAST(rice_production AS VARCHAR) END
+SELECT 'rice_production' AS "column", CASE WHEN CAST(rice_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(rice_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(rice_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(rice_production AS VARCHAR) END
 UNION ALL
-SELECT 'rice_yield' AS "column", CASE WHEN isnan(rice_yield) THEN 'NaN' ELSE CAST(rice_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(rice_yield) THEN 'NaN' ELSE CAST(rice_yield AS VARCHAR) END
+SELECT 'rice_yield' AS "column", CASE WHEN CAST(rice_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(rice_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(rice_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(rice_yield AS VARCHAR) END
 UNION ALL
-SELECT 'wheat_area' AS "column", CASE WHEN isnan(wheat_area) THEN 'NaN' ELSE CAST(wheat_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(wheat_area) THEN 'NaN' ELSE CAST(wheat_area AS VARCHAR) END
+SELECT 'wheat_area' AS "column", CASE WHEN CAST(wheat_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(wheat_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(wheat_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(wheat_area AS VARCHAR) END
 UNION ALL
-SELECT 'wheat_production' AS "column", CASE WHEN isnan(wheat_production) THEN 'NaN' ELSE CAST(wheat_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(wheat_production) THEN 'NaN' ELSE CAST(wheat_production AS VARCHAR) END
+SELECT 'wheat_production' AS "column", CASE WHEN CAST(wheat_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(wheat_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(wheat_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(wheat_production AS VARCHAR) END
 UNION ALL
-SELECT 'wheat_yield' AS "column", CASE WHEN isnan(wheat_yield) THEN 'NaN' ELSE CAST(wheat_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(wheat_yield) THEN 'NaN' ELSE CAST(wheat_yield AS VARCHAR) END
+SELECT 'wheat_yield' AS "column", CASE WHEN CAST(wheat_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(wheat_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(wheat_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(wheat_yield AS VARCHAR) END
 UNION ALL
-SELECT 'kharif_sorghum_area' AS "column", CASE WHEN isnan(kharif_sorghum_area) THEN 'NaN' ELSE CAST(kharif_sorghum_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(kharif_sorghum_area) THEN 'NaN' ELSE CAST(kharif_sorghum_area AS VARCHAR) END
+SELECT 'kharif_sorghum_area' AS "column", CASE WHEN CAST(kharif_sorghum_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(kharif_sorghum_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(kharif_sorghum_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(kharif_sorghum_area AS VARCHAR) END
 UNION ALL
-SELECT 'kharif_sorghum_production' AS "column", CASE WHEN isnan(kharif_sorghum_production) THEN 'NaN' ELSE CAST(kharif_sorghum_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(kharif_sorghum_production) THEN 'NaN' ELSE CAST(kharif_sorghum_production AS VARCHAR) END
+SELECT 'kharif_sorghum_production' AS "column", CASE WHEN CAST(kharif_sorghum_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(kharif_sorghum_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(kharif_sorghum_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(kharif_sorghum_production AS VARCHAR) END
 UNION ALL
-SELECT 'kharif_sorghum_yield' AS "column", CASE WHEN isnan(kharif_sorghum_yield) THEN 'NaN' ELSE CAST(kharif_sorghum_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(kharif_sorghum_yield) THEN 'NaN' ELSE CAST(kharif_sorghum_yield AS VARCHAR) END
+SELECT 'kharif_sorghum_yield' AS "column", CASE WHEN CAST(kharif_sorghum_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(kharif_sorghum_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(kharif_sorghum_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(kharif_sorghum_yield AS VARCHAR) END
 UNION ALL
-SELECT 'rabi_sorghum_area' AS "column", CASE WHEN isnan(rabi_sorghum_area) THEN 'NaN' ELSE CAST(rabi_sorghum_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(rabi_sorghum_area) THEN 'NaN' ELSE CAST(rabi_sorghum_area AS VARCHAR) END
+SELECT 'rabi_sorghum_area' AS "column", CASE WHEN CAST(rabi_sorghum_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(rabi_sorghum_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(rabi_sorghum_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(rabi_sorghum_area AS VARCHAR) END
 UNION ALL
-SELECT 'rabi_sorghum_production' AS "column", CASE WHEN isnan(rabi_sorghum_production) THEN 'NaN' ELSE CAST(rabi_sorghum_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(rabi_sorghum_production) THEN 'NaN' ELSE CAST(rabi_sorghum_production AS VARCHAR) END
+SELECT 'rabi_sorghum_production' AS "column", CASE WHEN CAST(rabi_sorghum_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(rabi_sorghum_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(rabi_sorghum_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(rabi_sorghum_production AS VARCHAR) END
 UNION ALL
-SELECT 'rabi_sorghum_yield' AS "column", CASE WHEN isnan(rabi_sorghum_yield) THEN 'NaN' ELSE CAST(rabi_sorghum_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(rabi_sorghum_yield) THEN 'NaN' ELSE CAST(rabi_sorghum_yield AS VARCHAR) END
+SELECT 'rabi_sorghum_yield' AS "column", CASE WHEN CAST(rabi_sorghum_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(rabi_sorghum_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(rabi_sorghum_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(rabi_sorghum_yield AS VARCHAR) END
 UNION ALL
-SELECT 'sorghum_area' AS "column", CASE WHEN isnan(sorghum_area) THEN 'NaN' ELSE CAST(sorghum_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(sorghum_area) THEN 'NaN' ELSE CAST(sorghum_area AS VARCHAR) END
+SELECT 'sorghum_area' AS "column", CASE WHEN CAST(sorghum_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sorghum_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(sorghum_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sorghum_area AS VARCHAR) END
 UNION ALL
-SELECT 'sorghum_production' AS "column", CASE WHEN isnan(sorghum_production) THEN 'NaN' ELSE CAST(sorghum_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(sorghum_production) THEN 'NaN' ELSE CAST(sorghum_production AS VARCHAR) END
+SELECT 'sorghum_production' AS "column", CASE WHEN CAST(sorghum_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sorghum_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(sorghum_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sorghum_production AS VARCHAR) END
 UNION ALL
-SELECT 'sorghum_yield' AS "column", CASE WHEN isnan(sorghum_yield) THEN 'NaN' ELSE CAST(sorghum_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(sorghum_yield) THEN 'NaN' ELSE CAST(sorghum_yield AS VARCHAR) END
+SELECT 'sorghum_yield' AS "column", CASE WHEN CAST(sorghum_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sorghum_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(sorghum_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sorghum_yield AS VARCHAR) END
 UNION ALL
-SELECT 'pearl_millet_area' AS "column", CASE WHEN isnan(pearl_millet_area) THEN 'NaN' ELSE CAST(pearl_millet_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(pearl_millet_area) THEN 'NaN' ELSE CAST(pearl_millet_area AS VARCHAR) END
+SELECT 'pearl_millet_area' AS "column", CASE WHEN CAST(pearl_millet_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(pearl_millet_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(pearl_millet_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(pearl_millet_area AS VARCHAR) END
 UNION ALL
-SELECT 'pearl_millet_production' AS "column", CASE WHEN isnan(pearl_millet_production) THEN 'NaN' ELSE CAST(pearl_millet_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(pearl_millet_production) THEN 'NaN' ELSE CAST(pearl_millet_production AS VARCHAR) END
+SELECT 'pearl_millet_production' AS "column", CASE WHEN CAST(pearl_millet_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(pearl_millet_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(pearl_millet_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(pearl_millet_production AS VARCHAR) END
 UNION ALL
-SELECT 'pearl_millet_yield' AS "column", CASE WHEN isnan(pearl_millet_yield) THEN 'NaN' ELSE CAST(pearl_millet_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(pearl_millet_yield) THEN 'NaN' ELSE CAST(pearl_millet_yield AS VARCHAR) END
+SELECT 'pearl_millet_yield' AS "column", CASE WHEN CAST(pearl_millet_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(pearl_millet_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(pearl_millet_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(pearl_millet_yield AS VARCHAR) END
 UNION ALL
-SELECT 'maize_area' AS "column", CASE WHEN isnan(maize_area) THEN 'NaN' ELSE CAST(maize_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(maize_area) THEN 'NaN' ELSE CAST(maize_area AS VARCHAR) END
+SELECT 'maize_area' AS "column", CASE WHEN CAST(maize_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(maize_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(maize_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(maize_area AS VARCHAR) END
 UNION ALL
-SELECT 'maize_production' AS "column", CASE WHEN isnan(maize_production) THEN 'NaN' ELSE CAST(maize_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(maize_production) THEN 'NaN' ELSE CAST(maize_production AS VARCHAR) END
+SELECT 'maize_production' AS "column", CASE WHEN CAST(maize_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(maize_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(maize_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(maize_production AS VARCHAR) END
 UNION ALL
-SELECT 'maize_yield' AS "column", CASE WHEN isnan(maize_yield) THEN 'NaN' ELSE CAST(maize_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(maize_yield) THEN 'NaN' ELSE CAST(maize_yield AS VARCHAR) END
+SELECT 'maize_yield' AS "column", CASE WHEN CAST(maize_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(maize_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(maize_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(maize_yield AS VARCHAR) END
 UNION ALL
-SELECT 'finger_millet_area' AS "column", CASE WHEN isnan(finger_millet_area) THEN 'NaN' ELSE CAST(finger_millet_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(finger_millet_area) THEN 'NaN' ELSE CAST(finger_millet_area AS VARCHAR) END
+SELECT 'finger_millet_area' AS "column", CASE WHEN CAST(finger_millet_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(finger_millet_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(finger_millet_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(finger_millet_area AS VARCHAR) END
 UNION ALL
-SELECT 'finger_millet_production' AS "column", CASE WHEN isnan(finger_millet_production) THEN 'NaN' ELSE CAST(finger_millet_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(finger_millet_production) THEN 'NaN' ELSE CAST(finger_millet_production AS VARCHAR) END
+SELECT 'finger_millet_production' AS "column", CASE WHEN CAST(finger_millet_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(finger_millet_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(finger_millet_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(finger_millet_production AS VARCHAR) END
 UNION ALL
-SELECT 'finger_millet_yield' AS "column", CASE WHEN isnan(finger_millet_yield) THEN 'NaN' ELSE CAST(finger_millet_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(finger_millet_yield) THEN 'NaN' ELSE CAST(finger_millet_yield AS VARCHAR) END
+SELECT 'finger_millet_yield' AS "column", CASE WHEN CAST(finger_millet_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(finger_millet_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(finger_millet_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(finger_millet_yield AS VARCHAR) END
 UNION ALL
-SELECT 'groundnut_area' AS "column", CASE WHEN isnan(groundnut_area) THEN 'NaN' ELSE CAST(groundnut_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(groundnut_area) THEN 'NaN' ELSE CAST(groundnut_area AS VARCHAR) END
+SELECT 'groundnut_area' AS "column", CASE WHEN CAST(groundnut_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(groundnut_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(groundnut_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(groundnut_area AS VARCHAR) END
 UNION ALL
-SELECT 'groundnut_production' AS "column", CASE WHEN isnan(groundnut_production) THEN 'NaN' ELSE CAST(groundnut_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(groundnut_production) THEN 'NaN' ELSE CAST(groundnut_production AS VARCHAR) END
+SELECT 'groundnut_production' AS "column", CASE WHEN CAST(groundnut_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(groundnut_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(groundnut_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(groundnut_production AS VARCHAR) END
 UNION ALL
-SELECT 'groundnut_yield' AS "column", CASE WHEN isnan(groundnut_yield) THEN 'NaN' ELSE CAST(groundnut_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(groundnut_yield) THEN 'NaN' ELSE CAST(groundnut_yield AS VARCHAR) END
+SELECT 'groundnut_yield' AS "column", CASE WHEN CAST(groundnut_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(groundnut_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(groundnut_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(groundnut_yield AS VARCHAR) END
 UNION ALL
-SELECT 'sunflower_area' AS "column", CASE WHEN isnan(sunflower_area) THEN 'NaN' ELSE CAST(sunflower_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(sunflower_area) THEN 'NaN' ELSE CAST(sunflower_area AS VARCHAR) END
+SELECT 'sunflower_area' AS "column", CASE WHEN CAST(sunflower_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sunflower_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(sunflower_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sunflower_area AS VARCHAR) END
 UNION ALL
-SELECT 'sunflower_production' AS "column", CASE WHEN isnan(sunflower_production) THEN 'NaN' ELSE CAST(sunflower_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(sunflower_production) THEN 'NaN' ELSE CAST(sunflower_production AS VARCHAR) END
+SELECT 'sunflower_production' AS "column", CASE WHEN CAST(sunflower_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sunflower_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(sunflower_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sunflower_production AS VARCHAR) END
 UNION ALL
-SELECT 'sunflower_yield' AS "column", CASE WHEN isnan(sunflower_yield) THEN 'NaN' ELSE CAST(sunflower_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(sunflower_yield) THEN 'NaN' ELSE CAST(sunflower_yield AS VARCHAR) END
+SELECT 'sunflower_yield' AS "column", CASE WHEN CAST(sunflower_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sunflower_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(sunflower_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sunflower_yield AS VARCHAR) END
 UNION ALL
-SELECT 'soyabean_area' AS "column", CASE WHEN isnan(soyabean_area) THEN 'NaN' ELSE CAST(soyabean_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(soyabean_area) THEN 'NaN' ELSE CAST(soyabean_area AS VARCHAR) END
+SELECT 'soyabean_area' AS "column", CASE WHEN CAST(soyabean_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(soyabean_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(soyabean_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(soyabean_area AS VARCHAR) END
 UNION ALL
-SELECT 'soyabean_production' AS "column", CASE WHEN isnan(soyabean_production) THEN 'NaN' ELSE CAST(soyabean_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(soyabean_production) THEN 'NaN' ELSE CAST(soyabean_production AS VARCHAR) END
+SELECT 'soyabean_production' AS "column", CASE WHEN CAST(soyabean_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(soyabean_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(soyabean_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(soyabean_production AS VARCHAR) END
 UNION ALL
-SELECT 'soyabean_yield' AS "column", CASE WHEN isnan(soyabean_yield) THEN 'NaN' ELSE CAST(soyabean_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(soyabean_yield) THEN 'NaN' ELSE CAST(soyabean_yield AS VARCHAR) END
+SELECT 'soyabean_yield' AS "column", CASE WHEN CAST(soyabean_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(soyabean_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(soyabean_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(soyabean_yield AS VARCHAR) END
 UNION ALL
-SELECT 'oilseeds_area' AS "column", CASE WHEN isnan(oilseeds_area) THEN 'NaN' ELSE CAST(oilseeds_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(oilseeds_area) THEN 'NaN' ELSE CAST(oilseeds_area AS VARCHAR) END
+SELECT 'oilseeds_area' AS "column", CASE WHEN CAST(oilseeds_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(oilseeds_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(oilseeds_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(oilseeds_area AS VARCHAR) END
 UNION ALL
-SELECT 'oilseeds_production' AS "column", CASE WHEN isnan(oilseeds_production) THEN 'NaN' ELSE CAST(oilseeds_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(oilseeds_production) THEN 'NaN' ELSE CAST(oilseeds_production AS VARCHAR) END
+SELECT 'oilseeds_production' AS "column", CASE WHEN CAST(oilseeds_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(oilseeds_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(oilseeds_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(oilseeds_production AS VARCHAR) END
 UNION ALL
-SELECT 'oilseeds_yield' AS "column", CASE WHEN isnan(oilseeds_yield) THEN 'NaN' ELSE CAST(oilseeds_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(oilseeds_yield) THEN 'NaN' ELSE CAST(oilseeds_yield AS VARCHAR) END
+SELECT 'oilseeds_yield' AS "column", CASE WHEN CAST(oilseeds_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(oilseeds_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(oilseeds_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(oilseeds_yield AS VARCHAR) END
 UNION ALL
-SELECT 'sugarcane_area' AS "column", CASE WHEN isnan(sugarcane_area) THEN 'NaN' ELSE CAST(sugarcane_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(sugarcane_area) THEN 'NaN' ELSE CAST(sugarcane_area AS VARCHAR) END
+SELECT 'sugarcane_area' AS "column", CASE WHEN CAST(sugarcane_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sugarcane_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(sugarcane_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sugarcane_area AS VARCHAR) END
 UNION ALL
-SELECT 'sugarcane_production' AS "column", CASE WHEN isnan(sugarcane_production) THEN 'NaN' ELSE CAST(sugarcane_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(sugarcane_production) THEN 'NaN' ELSE CAST(sugarcane_production AS VARCHAR) END
+SELECT 'sugarcane_production' AS "column", CASE WHEN CAST(sugarcane_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sugarcane_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(sugarcane_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sugarcane_production AS VARCHAR) END
 UNION ALL
-SELECT 'sugarcane_yield' AS "column", CASE WHEN isnan(sugarcane_yield) THEN 'NaN' ELSE CAST(sugarcane_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(sugarcane_yield) THEN 'NaN' ELSE CAST(sugarcane_yield AS VARCHAR) END
+SELECT 'sugarcane_yield' AS "column", CASE WHEN CAST(sugarcane_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sugarcane_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(sugarcane_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(sugarcane_yield AS VARCHAR) END
 UNION ALL
-SELECT 'cotton_area' AS "column", CASE WHEN isnan(cotton_area) THEN 'NaN' ELSE CAST(cotton_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(cotton_area) THEN 'NaN' ELSE CAST(cotton_area AS VARCHAR) END
+SELECT 'cotton_area' AS "column", CASE WHEN CAST(cotton_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(cotton_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(cotton_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(cotton_area AS VARCHAR) END
 UNION ALL
-SELECT 'cotton_production' AS "column", CASE WHEN isnan(cotton_production) THEN 'NaN' ELSE CAST(cotton_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(cotton_production) THEN 'NaN' ELSE CAST(cotton_production AS VARCHAR) END
+SELECT 'cotton_production' AS "column", CASE WHEN CAST(cotton_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(cotton_production AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(cotton_production AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(cotton_production AS VARCHAR) END
 UNION ALL
-SELECT 'cotton_yield' AS "column", CASE WHEN isnan(cotton_yield) THEN 'NaN' ELSE CAST(cotton_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(cotton_yield) THEN 'NaN' ELSE CAST(cotton_yield AS VARCHAR) END
+SELECT 'cotton_yield' AS "column", CASE WHEN CAST(cotton_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(cotton_yield AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(cotton_yield AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(cotton_yield AS VARCHAR) END
 UNION ALL
-SELECT 'other_area' AS "column", CASE WHEN isnan(other_area) THEN 'NaN' ELSE CAST(other_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN isnan(other_area) THEN 'NaN' ELSE CAST(other_area AS VARCHAR) END
+SELECT 'other_area' AS "column", CASE WHEN CAST(other_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(other_area AS VARCHAR) END AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CASE WHEN CAST(other_area AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST(other_area AS VARCHAR) END
 UNION ALL
 SELECT 'source_file' AS "column", CAST(source_file AS VARCHAR) AS value, COUNT(*) AS rows FROM district_crop_raw GROUP BY CAST(source_file AS VARCHAR)
 UNION ALL
