@@ -70,6 +70,14 @@ def load_crop_stats_table(
     return result.loaded
 
 
+def stats_load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean rows the typed statistics table cannot hold, with the reason."""
+    base = out_dir or run_dir(spark, "stats_table")
+    name = f"crop_stats_{uuid.uuid4().hex[:12]}"
+    clean = cleaning.clean_panel(read_raw(spark, data_dir))
+    return load_stats_table(spark, clean, name, f"{base}/table", f"{base}/rejected").rejected
+
+
 def upsert_late_deliveries(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge every delivery into a stored current panel and return it."""
     base = run_dir(spark, "current_panel")
@@ -355,5 +363,9 @@ def wheat_rice_top_states_last_decade(spark: SparkSession, data_dir: str) -> Dat
     return R.wheat_rice_top_states_last_decade(read_stats(spark, data_dir))
 
 
+def district_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.district_yield_trend(read_stats(spark, data_dir))
+
+
 def sorghum_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sorghum_by_state(read_stats(spark, data_dir))

@@ -488,6 +488,25 @@ def cotton_top_states_yearly_growth(stats: DataFrame, k: int = 5) -> DataFrame:
     return top_states_yearly_growth(stats, "cotton", k)
 
 
+def district_yield_trend(stats: DataFrame, crops: Sequence[str] = SCATTER_CROPS) -> DataFrame:
+    """Per district and crop, the least-squares change of yield per year.
+
+    Uses the (year, yield) pairs where both are present; ``n`` counts them.
+    The slope is null with fewer than 2 pairs or a single year.
+    """
+    aggs = [m for i, c in enumerate(crops) for m in S.pair_moments("year", measure(c, "yield"), f"c{i}_")]
+    groups = stats.groupBy("dist_code", "dist_name").agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(c).alias("crop"),
+            F.col(f"c{i}_n").cast("bigint").alias("n"),
+            F.when(F.col(f"c{i}_n") >= 2, S.slope_from(f"c{i}_")).alias("yield_change_per_year"),
+        )
+        for i, c in enumerate(crops)
+    ]
+    return groups.select("dist_code", "dist_name", F.inline(F.array(*rows)))
+
+
 def sorghum_by_state(stats: DataFrame) -> DataFrame:
     return group_sums(
         stats,

@@ -16,7 +16,7 @@ SQL = reference_sql()
 # Float statistics computed in a different order by each engine.
 LOOSE = {"describe_numeric", "district_area_production_correlation", "area_yield_correlation",
          "area_production_correlation", "area_production_fit", "crop_area_comparison",
-         "state_yield_comparison", "state_yield_long"}
+         "state_yield_comparison", "state_yield_long", "district_yield_trend"}
 JOB_NAMES = sorted(n for n in SQL if hasattr(jobs, n))
 
 
