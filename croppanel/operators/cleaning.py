@@ -59,13 +59,18 @@ def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def project_clean(kept: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Project lines that passed the keep test to the panel, truncating measures."""
+    """Project lines that passed the keep test to the panel, truncating measures.
+
+    ``try_cast`` equals ``cast`` on kept lines.  The optimizer may evaluate
+    these casts before the keep test when a later filter refers to them, and
+    then a NaN on a line about to be dropped must not fail the job.
+    """
     return kept.select(
         F.col("dist_code").cast("bigint").alias("dist_code"),
         F.col("year").cast("int").alias("year"),
         "state_name",
         "dist_name",
-        *[F.col(m).cast("bigint").alias(m) for m in MEASURES],
+        *[F.col(m).try_cast("bigint").alias(m) for m in MEASURES],
         *keep,
     )
 

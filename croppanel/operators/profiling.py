@@ -141,20 +141,31 @@ def value_text(df: DataFrame, name: str) -> Column:
 def distinct_values(df: DataFrame) -> DataFrame:
     """Every distinct value of every column as text, with its number of rows.
 
-    The shuffle carries the column's position and the value's text; names
-    are attached after the aggregate.
+    Cells are unpivoted as (column position, double value, text value),
+    counted, and only then formatted, so the text conversion runs once per
+    distinct value in a single expression.  Names are attached at the end.
     """
     names = df.columns
+    floats = [i for i, c in enumerate(names) if _is_float(df, c)]
     cells = df.select(
         F.inline(
             F.array(
-                *[F.struct(F.lit(i).alias("_pos"), value_text(df, c).alias("value")) for i, c in enumerate(names)]
+                *[
+                    F.struct(
+                        F.lit(i).alias("_pos"),
+                        (F.col(c).cast("double") if i in floats else F.lit(None).cast("double")).alias("_d"),
+                        (F.lit(None).cast("string") if i in floats else value_text(df, c)).alias("_s"),
+                    )
+                    for i, c in enumerate(names)
+                ]
             )
         )
     )
-    counted = cells.groupBy("_pos", "value").agg(F.count(F.lit(1)).alias("rows"))
+    counted = cells.groupBy("_pos", "_d", "_s").agg(F.count(F.lit(1)).alias("rows"))
     name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_pos") + 1)
-    return counted.select(name_of.alias("column"), "value", "rows")
+    is_float = F.col("_pos").isin(floats) if floats else F.lit(False)
+    text = F.when(is_float, _plain_double_text(F.col("_d"))).otherwise(F.col("_s"))
+    return counted.select(name_of.alias("column"), text.alias("value"), "rows")
 
 
 def _valid_number(df: DataFrame, name: str) -> Column:
@@ -163,56 +174,52 @@ def _valid_number(df: DataFrame, name: str) -> Column:
     return F.when(~F.isnan(c), c) if _is_float(df, name) else c
 
 
-_DESCRIBE_FIELDS = [
-    ("count", "bigint"),
-    ("mean", "double"),
-    ("std", "double"),
-    ("min", "double"),
-    ("max", "double"),
-]
+def _long_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column position, value) for every present, non-NaN numeric cell."""
+    cells = df.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(i).alias("_pos"), _valid_number(df, c).alias("v")) for i, c in enumerate(columns)])
+        )
+    )
+    return cells.where(F.col("v").isNotNull())
 
 
-def _moments(df: DataFrame, columns: Sequence[str], extra=None) -> DataFrame:
-    aggs = []
-    for i, c in enumerate(columns):
-        v = _valid_number(df, c)
-        aggs += [
-            F.count(v).alias(f"{i}__count"),
-            F.avg(v).alias(f"{i}__mean"),
-            F.stddev_samp(v).alias(f"{i}__std"),
-            F.min(v).alias(f"{i}__min"),
-            F.max(v).alias(f"{i}__max"),
-        ]
-        if extra:
-            aggs += extra(i, v)
-    return df.agg(*aggs)
+def _one_row_per_column(spark_df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The column names with their positions, so columns without values still get a row."""
+    return spark_df.sparkSession.createDataFrame(list(enumerate(columns)), "_pos int, column string")
 
 
 def exact_quartiles(df: DataFrame, columns: Sequence[str], probabilities=(0.25, 0.5, 0.75)) -> DataFrame:
-    """Linear-interpolation quantiles per column, exactly.
+    """count, mean, sample std, min, max and linear-interpolation quantiles per column, exactly.
 
     Values are reduced to (column, value, multiplicity) first, then ranked
     by a running count within each column; the value at 0-based rank
-    ``(count - 1) * p`` is interpolated between its neighbours.  The window
-    holds a column's distinct values, not its rows.
+    ``(count - 1) * p`` is interpolated between its neighbours.  The mean
+    and the squared deviations come from the same table, so everything is
+    one scan and one shuffle of distinct values.  The window holds a
+    column's distinct values, not its rows.
     """
-    cells = df.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(i).alias("_pos"), _valid_number(df, c).alias("v")) for i, c in enumerate(columns)])
-        )
-    ).where(F.col("v").isNotNull())
-    distinct = cells.groupBy("_pos", "v").agg(F.count(F.lit(1)).alias("_m"))
+    distinct = _long_numbers(df, columns).groupBy("_pos", "v").agg(F.count(F.lit(1)).alias("_m"))
     by_value = Window.partitionBy("_pos").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("_pos")
     ranked = distinct.select(
         "_pos",
         "v",
+        "_m",
         (F.sum("_m").over(by_value) - F.col("_m")).alias("_first"),
         (F.sum("_m").over(by_value) - 1).alias("_last"),
         F.sum("_m").over(whole).alias("_n"),
+        (F.sum(F.col("v") * F.col("_m")).over(whole) / F.sum("_m").over(whole)).alias("_mean"),
     )
-    aggs = []
-    names = []
+    aggs = [
+        F.first("_n").alias("count"),
+        F.first("_mean").alias("mean"),
+        F.sqrt(
+            F.try_divide(F.sum(F.col("_m") * (F.col("v") - F.col("_mean")) ** 2), F.first("_n") - 1)
+        ).alias("std"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    ]
     for k, p in enumerate(probabilities):
         pos = (F.col("_n") - 1) * F.lit(p)
         lo = F.floor(pos)
@@ -224,13 +231,17 @@ def exact_quartiles(df: DataFrame, columns: Sequence[str], probabilities=(0.25,
             F.max(F.when(covers_hi, F.col("v"))).alias(f"_hi{k}"),
             F.max(pos - lo).alias(f"_frac{k}"),
         ]
-        names.append(k)
     picked = ranked.groupBy("_pos").agg(*aggs)
     return picked.select(
         "_pos",
+        "count",
+        "mean",
+        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
+        "min",
+        "max",
         *[
             (F.col(f"_lo{k}") + (F.col(f"_hi{k}") - F.col(f"_lo{k}")) * F.col(f"_frac{k}")).alias(f"_q{k}")
-            for k in names
+            for k in range(len(probabilities))
         ],
     )
 
@@ -238,17 +249,15 @@ def exact_quartiles(df: DataFrame, columns: Sequence[str], probabilities=(0.25,
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each numeric column.
 
-    Null and NaN cells are skipped; quartiles interpolate linearly.
+    Null and NaN cells are skipped; quartiles interpolate linearly.  A
+    column without values gets a count of 0 and nulls.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
-    moments = _per_column(_moments(df, columns), columns, _DESCRIBE_FIELDS).withColumn(
-        "_pos", F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column")) - 1
-    )
-    quartiles = exact_quartiles(df, columns)
-    joined = moments.join(quartiles, "_pos", "left")
-    return joined.select(
+    stats = exact_quartiles(df, columns)
+    joined = _one_row_per_column(df, columns).join(F.broadcast(stats), "_pos", "left")
+    return joined.orderBy("_pos").select(
         "column",
-        "count",
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         "mean",
         "std",
         "min",
@@ -262,20 +271,23 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 def approx_describe(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int = 10_000) -> DataFrame:
     """As ``describe``, with quartiles from a mergeable quantile sketch.
 
-    Each quartile is a value of the column whose rank is within
-    ``1 / accuracy`` of the exact one.  One scan, bounded memory per task.
+    Each quartile is a value of the column whose rank is within about
+    ``1 / accuracy`` of the exact one.  One scan; every task keeps one small
+    sketch per column, and the columns are merged in parallel.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
-
-    def sketch(i, v):
-        return [F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"{i}__q")]
-
-    one = _moments(df, columns, sketch)
-    fields = _DESCRIBE_FIELDS + [("q", "array<double>")]
-    per = _per_column(one, columns, fields)
-    return per.select(
+    stats = _long_numbers(df, columns).groupBy("_pos").agg(
+        F.count("v").alias("count"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+        F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("q"),
+    )
+    joined = _one_row_per_column(df, columns).join(F.broadcast(stats), "_pos", "left")
+    return joined.orderBy("_pos").select(
         "column",
-        "count",
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         "mean",
         "std",
         "min",

@@ -64,3 +64,29 @@ def test_approx_distinct_counts(spark):
     assert abs(out["id"].distinct_estimate - 5000) <= 500
     assert abs(out["d"].distinct_estimate - 100) <= 10
     assert out["s"].exact_nulls == 2500 and out["s"].distinct_estimate == 1
+
+
+def test_approx_describe_agrees_with_exact(spark, sf001):
+    from croppanel.sources.tables import read_raw
+
+    raw = read_raw(spark, sf001)
+    exact = {r.column: r for r in profiling.describe(raw).collect()}
+    approx = {r.column: r for r in profiling.approx_describe(raw).collect()}
+    assert set(exact) == set(approx)
+    for name, a in approx.items():
+        e = exact[name]
+        assert a["count"] == e["count"] and a["min"] == e["min"] and a["max"] == e["max"]
+        for field in ("mean", "std"):
+            if e[field] is None:
+                assert a[field] is None
+            else:
+                assert math.isclose(a[field], e[field], rel_tol=1e-9, abs_tol=1e-12), (name, field)
+        values = sorted(
+            v for (v,) in raw.select(name).collect() if v is not None and not (isinstance(v, float) and math.isnan(v))
+        )
+        n = len(values)
+        for p, q in ((0.25, a.p25), (0.5, a.p50), (0.75, a.p75)):
+            assert q in values
+            lo = values.index(q)
+            hi = n - 1 - values[::-1].index(q)
+            assert lo - 0.01 * n <= p * n <= hi + 1 + 0.01 * n, (name, p)

@@ -79,3 +79,18 @@ def test_jdbc_read_splits_ranges_and_keeps_null_keys(spark, odd):
     assert back.where("dist_code is null").count() == stats.where("dist_code is null").count() > 0
     filtered = read_jdbc(spark, url, "crop_stats", props, partition_column="dist_code", condition="year = 2000")
     assert filtered.count() == stats.where("year = 2000").count()
+
+
+def test_load_skips_nan_lines_under_any_plan(spark, scratch_dir):
+    # Made-up lines: NaN and negative cells on lines that cleaning drops.
+    import math
+
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+    try:
+        lines = raw_rows(spark, [{"dist_code": 1, "rice_area": math.nan}, {"dist_code": 2, "wheat_area": -1.0}, {"dist_code": 3}])
+        table = f"stats_{uuid.uuid4().hex[:8]}"
+        result = load_stats_table(spark, cleaning.clean_panel(lines), table, scratch_dir + "/t", scratch_dir + "/r")
+        assert [r.dist_code for r in result.loaded.collect()] == [3]
+        assert result.rejected.count() == 0
+    finally:
+        spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
