@@ -36,6 +36,7 @@ from croppanel.operators.ordering import (
     collapse_copies,
     lag_in_order,
     line_chunk,
+    materialize,
     position_in_order,
     previous_name,
     repeat_rows,
@@ -72,7 +73,10 @@ def add_growth(
     else:
         raise ValueError(f"unknown order {order!r}; use {FILE_ORDER!r} or {DISTRICT_ORDER!r}")
 
-    lines = collapse_copies(clean.select(*PANEL_COLUMNS, *line_cols), [*PANEL_COLUMNS, *line_cols])
+    # The windowed rows, the per-chunk carry and the regenerated copies all read these lines.
+    lines = materialize(
+        collapse_copies(clean.select(*PANEL_COLUMNS, *line_cols), [*PANEL_COLUMNS, *line_cols]), "growth_lines"
+    )
 
     # Different lines that share a position are ordered by their content.
     if order == FILE_ORDER:
@@ -113,7 +117,9 @@ def row_positions(clean: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> D
     Copies of a line get consecutive positions.
     """
     keys = ["source_file", "line_no", "dist_code", "year"]
-    lines = collapse_copies(clean.select(*keys), keys).withColumn("_chunk", line_chunk("line_no", chunk_lines))
+    lines = materialize(collapse_copies(clean.select(*keys), keys), "position_lines").withColumn(
+        "_chunk", line_chunk("line_no", chunk_lines)
+    )
     placed = position_in_order(
         lines,
         order_by=["line_no", "dist_code", "year"],

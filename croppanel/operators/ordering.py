@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from croppanel.workspace import run_dir
+
 COPIES = "_copies"
 COPY_INDEX = "_copy"
 HAS_PREVIOUS = "_has_prev"
@@ -41,6 +43,18 @@ def line_chunk(line_no: str = "line_no", chunk_lines: int = DEFAULT_CHUNK_LINES)
     return F.floor(F.col(line_no) / F.lit(chunk_lines)).cast("bigint")
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    Used where several branches of one job need the same shuffled result:
+    it is computed once, later stages read columnar files on shared storage,
+    and a lost executor does not send the job back to the raw input.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def collapse_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per distinct value of ``columns`` with its number of copies.
 

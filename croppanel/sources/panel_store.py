@@ -49,8 +49,11 @@ def merge_into_store(spark: SparkSession, lines: DataFrame, store: str, staging:
     else:
         merged = incoming
     merged.write.mode("overwrite").parquet(staging)
+    # Rebalancing by year lets adaptive execution size the files of each year
+    # and split a year that holds much of the batch.
     (
         spark.read.parquet(staging)
+        .hint("rebalance", "year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
