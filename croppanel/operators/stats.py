@@ -44,8 +44,8 @@ def _poisson_thresholds(limit: int = _MAX_WEIGHT) -> list[int]:
     return out
 
 
-def _replicate_sums(replicates: int, group_cols: list[str], block: int = 1024):
-    """Per batch: weighted counts and sums for every group and replicate.
+def _replicate_sums(replicates: int, group_cols: list[str], value_cols: list[str], block: int = 1024):
+    """Per partition: the weight total and weighted sums of ``value_cols`` for every group and replicate.
 
     The returned function refers only to numpy, pandas and plain values, so
     it is shipped to Python workers by value.  A SplitMix64 finalizer mixes
@@ -78,33 +78,65 @@ def _replicate_sums(replicates: int, group_cols: list[str], block: int = 1024):
                 continue
             codes, uniques = pandas.MultiIndex.from_frame(pdf[group_cols]).factorize()
             sw = numpy.zeros((len(uniques), replicates), dtype=numpy.int64)
-            swv = numpy.zeros((len(uniques), replicates), dtype=numpy.float64)
+            sums = [numpy.zeros((len(uniques), replicates), dtype=numpy.float64) for _ in value_cols]
             order = numpy.argsort(codes, kind="stable")
             codes = codes[order]
             ids = pdf["_id"].to_numpy()[order]
-            values = pdf["_v"].to_numpy(dtype=numpy.float64)[order]
+            values = [pdf[c].to_numpy(dtype=numpy.float64)[order] for c in value_cols]
             for lo in range(0, len(pdf), block):
                 c = codes[lo : lo + block]
                 w = weights(ids[lo : lo + block])
                 starts = numpy.flatnonzero(numpy.r_[True, c[1:] != c[:-1]])
                 sw[c[starts]] += numpy.add.reduceat(w, starts, axis=0)
-                swv[c[starts]] += numpy.add.reduceat(w * values[lo : lo + block, None], starts, axis=0)
+                for acc, v in zip(sums, values):
+                    acc[c[starts]] += numpy.add.reduceat(w * v[lo : lo + block, None], starts, axis=0)
             for i, key in enumerate(uniques):
-                acc = totals.setdefault(tuple(key), [0, 0.0])
+                acc = totals.setdefault(tuple(key), [0] + [0.0] * len(value_cols))
                 acc[0] = acc[0] + sw[i]
-                acc[1] = acc[1] + swv[i]
+                for j in range(len(value_cols)):
+                    acc[j + 1] = acc[j + 1] + sums[j][i]
         # One row per group and replicate for the whole partition.
         if totals:
             keys = pandas.DataFrame(list(totals), columns=group_cols)
             out = keys.loc[keys.index.repeat(replicates)].reset_index(drop=True)
             out["_r"] = numpy.tile(numpy.arange(replicates, dtype=numpy.int32), len(totals))
             out["_sw"] = numpy.concatenate([acc[0] for acc in totals.values()])
-            out["_swv"] = numpy.concatenate([acc[1] for acc in totals.values()])
+            for j, c in enumerate(value_cols):
+                out[f"_s_{c}"] = numpy.concatenate([acc[j + 1] for acc in totals.values()])
             yield out
 
     return run
 
 
+def replicate_moments(
+    rows: DataFrame, group_by: Sequence[str], values: Sequence[str], replicates: int, seed: int
+) -> DataFrame:
+    """Poisson-bootstrap weighted sums per group and replicate.
+
+    ``rows`` holds ``group_by`` and ``values`` columns.  Identical rows are
+    numbered after collapsing them, so every row has its own identity.
+    Output: ``group_by..., _r, _sw`` (weight total) and ``_s_<v>`` (weighted
+    sum of each value).
+    """
+    keys, vals = list(group_by), list(values)
+    distinct = collapse_copies(rows.select(*keys, *vals), [*keys, *vals])
+    numbered = repeat_rows(distinct, COPIES).select(
+        *keys,
+        *vals,
+        F.xxhash64(F.lit(seed), *[F.col(c) for c in (*keys, *vals)], F.col(COPY_INDEX)).alias("_id"),
+    )
+    key_fields = [f for f in numbered.schema.fields if f.name in keys]
+    schema = T.StructType(
+        key_fields
+        + [T.StructField("_r", T.IntegerType()), T.StructField("_sw", T.LongType())]
+        + [T.StructField(f"_s_{v}", T.DoubleType()) for v in vals]
+    )
+    partial = numbered.mapInPandas(_replicate_sums(replicates, keys, vals), schema)
+    return partial.groupBy(*keys, "_r").agg(
+        F.sum("_sw").alias("_sw"), *[F.sum(f"_s_{v}").alias(f"_s_{v}") for v in vals]
+    )
+
+
 def pair_moments(x: str, y: str, prefix: str) -> list[Column]:
     """Count, co-moments and means of the pairs where both values are present."""
     return [
@@ -163,23 +195,7 @@ def bootstrap_mean(
         F.avg("_v").alias("mean"),
     )
 
-    # Identity of a row within its group: its value and copy number.
-    values = collapse_copies(long, [*keys, "_v"])
-    rows = repeat_rows(values, COPIES).select(
-        *keys, "_v", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col("_v"), F.col(COPY_INDEX)).alias("_id")
-    )
-    # Weights are drawn per batch in numpy; each batch emits one row per group and replicate.
-    key_fields = [f for f in rows.schema.fields if f.name in keys]
-    partial_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("_r", T.IntegerType()),
-            T.StructField("_sw", T.LongType()),
-            T.StructField("_swv", T.DoubleType()),
-        ]
-    )
-    partial = rows.mapInPandas(_replicate_sums(replicates, keys), partial_schema)
-    per_replicate = partial.groupBy(*keys, "_r").agg(F.sum("_sw").alias("_sw"), F.sum("_swv").alias("_swv"))
+    per_replicate = replicate_moments(long, keys, ["_v"], replicates, seed).withColumnRenamed("_s__v", "_swv")
     tail = (1.0 - confidence) / 2
     intervals = (
         per_replicate.where(F.col("_sw") > 0)
@@ -195,3 +211,66 @@ def bootstrap_mean(
         F.col("_ci")[0].alias("ci_low"),
         F.col("_ci")[1].alias("ci_high"),
     )
+
+
+def linear_fit_band(
+    pairs: DataFrame,
+    group_by: Sequence[str],
+    x: str,
+    y: str,
+    points: int = 100,
+    replicates: int = DEFAULT_REPLICATES,
+    seed: int = DEFAULT_SEED,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """Least-squares line of ``y`` on ``x`` with a bootstrap band, per group.
+
+    The band is evaluated on ``points`` evenly spaced x values from the
+    group's smallest to its largest x.  In each replicate the line is refit
+    on Poisson-weighted rows; the band at a grid point is the percentile
+    interval of the refitted lines there.  Output: ``group_by..., x, fit,
+    ci_low, ci_high``; groups with a constant x have a null fit and band.
+    """
+    keys = list(group_by)
+    rows = pairs.select(*keys, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).dropna()
+    moments = rows.select(*keys, "_x", "_y", (F.col("_x") * F.col("_x")).alias("_xx"), (F.col("_x") * F.col("_y")).alias("_xy"))
+
+    def line(n, sx, sy, sxx, sxy):
+        slope = F.try_divide(n * sxy - sx * sy, n * sxx - sx * sx)
+        return slope, (sy - slope * sx) / n
+
+    per_replicate = replicate_moments(moments, keys, ["_x", "_y", "_xx", "_xy"], replicates, seed).where(
+        F.col("_sw") > 0
+    )
+    slope_r, intercept_r = line(
+        F.col("_sw").cast("double"), F.col("_s__x"), F.col("_s__y"), F.col("_s__xx"), F.col("_s__xy")
+    )
+    lines = per_replicate.select(*keys, slope_r.alias("_b"), intercept_r.alias("_a"))
+
+    whole = rows.groupBy(*keys).agg(
+        F.min("_x").alias("_lo"),
+        F.max("_x").alias("_hi"),
+        *[m for m in pair_moments("_x", "_y", "_")],
+    )
+    # One row per group: the x range and the line through all rows.
+    bounds = whole.select(
+        *keys, "_lo", "_hi", slope_from("_").alias("_slope"), intercept_from("_").alias("_intercept")
+    )
+    grid_point = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_g")
+    at = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_g") / (points - 1)
+
+    tail = (1.0 - confidence) / 2
+    band = (
+        lines.join(F.broadcast(bounds), keys)
+        .select(*keys, "_a", "_b", "_lo", "_hi", grid_point)
+        .groupBy(*keys, "_g")
+        .agg(F.percentile(F.col("_a") + F.col("_b") * at, [tail, 1.0 - tail]).alias("_ci"))
+    )
+    fitted = bounds.select(*keys, "_lo", "_hi", "_slope", "_intercept", grid_point).withColumn("x", at)
+    return fitted.join(band, [*keys, "_g"], "left").select(
+        *keys,
+        "x",
+        (F.col("_intercept") + F.col("_slope") * F.col("x")).alias("fit"),
+        F.col("_ci")[0].alias("ci_low"),
+        F.col("_ci")[1].alias("ci_high"),
+    )

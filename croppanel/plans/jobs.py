@@ -256,6 +256,10 @@ def area_production_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.area_production_fit(read_stats(spark, data_dir))
 
 
+def area_production_fit_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.area_production_fit_band(read_stats(spark, data_dir))
+
+
 def area_production_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.area_production_correlation(read_stats(spark, data_dir))
 

@@ -203,6 +203,37 @@ def area_production_fit(stats: DataFrame, crops: Sequence[str] = SCATTER_CROPS)
     return moments.select(F.inline(F.array(*rows)))
 
 
+def area_production_fit_band(
+    stats: DataFrame,
+    crops: Sequence[str] = SCATTER_CROPS,
+    points: int = 100,
+    replicates: int = S.DEFAULT_REPLICATES,
+    seed: int = S.DEFAULT_SEED,
+) -> DataFrame:
+    """The fitted line of production on area per crop with its 95% bootstrap band.
+
+    Rows are the complete rows of ``area_production_fit``; the band is
+    evaluated on ``points`` area values spanning each crop's range.
+    """
+    complete = _complete_pairs(stats, crops)
+    pairs = complete.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("crop"),
+                        F.col(measure(c, "area")).alias("area"),
+                        F.col(measure(c, "production")).alias("production"),
+                    )
+                    for c in crops
+                ]
+            )
+        )
+    )
+    band = S.linear_fit_band(pairs, ["crop"], "area", "production", points, replicates, seed)
+    return band.withColumnRenamed("x", "area")
+
+
 def area_production_correlation(stats: DataFrame, crops: Sequence[str] = SCATTER_CROPS) -> DataFrame:
     """Pearson r between area and production per crop over complete rows."""
     complete = _complete_pairs(stats, crops)

@@ -94,3 +94,29 @@ def test_load_skips_nan_lines_under_any_plan(spark, scratch_dir):
         assert result.rejected.count() == 0
     finally:
         spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+
+
+def test_run_sql_with_parameters(spark):
+    from croppanel.sources.sql import run_sql
+
+    stats = stats_rows(spark, [{"year": 2000, "rice_production": 5}, {"year": 2001, "rice_production": 7}])
+    out = run_sql(spark, stats, "SELECT SUM(rice_production) AS s FROM agri WHERE year >= :since", args={"since": 2001})
+    assert out.first().s == 7
+
+
+def test_read_delivery_csv_maps_headers_and_missing_tokens(spark, scratch_dir):
+    from croppanel.sources.csv import read_delivery_csv
+
+    # A made-up delivered file with raw headers, a padded header and missing-value tokens.
+    path = scratch_dir + "/delivery.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("Dist Code,Year, State Name ,RICE AREA (1000 ha),WHEAT PRODUCTION (1000 tons)\n")
+        f.write("1,2000,Punjab,2.5,NA\n")
+        f.write("2,2001,Bihar,N/A,3\n")
+        f.write("3,2002,Assam,-1,\n")
+    df = read_delivery_csv(spark, path, numeric=["dist_code", "year", "rice_area", "wheat_production"])
+    assert df.columns == ["dist_code", "year", "state_name", "rice_area", "wheat_production"]
+    rows = sorted(df.collect())
+    assert rows[0].rice_area == 2.5 and rows[0].wheat_production is None
+    assert rows[1].rice_area is None and rows[1].wheat_production == 3.0
+    assert rows[2].rice_area == -1.0 and rows[2].wheat_production is None

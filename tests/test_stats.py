@@ -76,3 +76,19 @@ def test_bootstrap_treats_copies_as_separate_rows(spark):
     b = bootstrap_mean(doubled, ["year"], ["rice_production"], replicates=500).first()
     assert a.mean == b.mean == 4.5
     assert (b.ci_high - b.ci_low) < (a.ci_high - a.ci_low)
+
+
+def test_fit_band_brackets_the_line(spark):
+    from croppanel.operators.stats import linear_fit_band
+
+    rows = [("a", float(x), 2.0 * x + 1 + ((x * 7) % 5 - 2)) for x in range(60)] + [("flat", 3.0, 1.0), ("flat", 3.0, 2.0)]
+    pairs = spark.createDataFrame(rows, "g string, x double, y double")
+    out = linear_fit_band(pairs, ["g"], "x", "y", points=11, replicates=300).collect()
+    a = sorted((r for r in out if r.g == "a"), key=lambda r: r.x)
+    assert len(a) == 11 and a[0].x == 0.0 and a[-1].x == 59.0
+    for r in a:
+        assert r.ci_low <= r.fit <= r.ci_high
+        assert abs(r.fit - (2.0 * r.x + 1)) < 2.0
+    assert all(r.fit is None for r in out if r.g == "flat")
+    again = sorted((r for r in linear_fit_band(pairs, ["g"], "x", "y", points=11, replicates=300).collect() if r.g == "a"), key=lambda r: r.x)
+    assert [r.ci_low for r in again] == [r.ci_low for r in a]
