@@ -189,27 +189,62 @@ def _one_row_per_column(spark_df: DataFrame, columns: Sequence[str]) -> DataFram
     return spark_df.sparkSession.createDataFrame(list(enumerate(columns)), "_pos int, column string")
 
 
-def exact_quartiles(df: DataFrame, columns: Sequence[str], probabilities=(0.25, 0.5, 0.75)) -> DataFrame:
+VALUE_BUCKETS = 1024
+
+
+def exact_quartiles(
+    df: DataFrame, columns: Sequence[str], probabilities=(0.25, 0.5, 0.75), buckets: int = VALUE_BUCKETS
+) -> DataFrame:
     """count, mean, sample std, min, max and linear-interpolation quantiles per column, exactly.
 
-    Values are reduced to (column, value, multiplicity) first, then ranked
-    by a running count within each column; the value at 0-based rank
-    ``(count - 1) * p`` is interpolated between its neighbours.  The mean
-    and the squared deviations come from the same table, so everything is
-    one scan and one shuffle of distinct values.  The window holds a
-    column's distinct values, not its rows.
+    Values are reduced to (column, value, multiplicity).  Each column's
+    range is cut into ``buckets``
+    equal-width buckets; values are ranked by a running count inside their
+    (column, bucket) in parallel, and each bucket's offset comes from a
+    running sum over that column's bucket sizes (a table of at most
+    columns x buckets rows).  The value at 0-based rank ``(count - 1) * p``
+    is then interpolated between its neighbours.  No task holds more than
+    one bucket of one column's distinct values.
     """
+    width = F.col("_hi") - F.col("_lo")
+    bucket = F.when(
+        width > 0, F.least(F.floor((F.col("v") - F.col("_lo")) / width * buckets), F.lit(buckets - 1))
+    ).otherwise(F.lit(0))
     distinct = _long_numbers(df, columns).groupBy("_pos", "v").agg(F.count(F.lit(1)).alias("_m"))
-    by_value = Window.partitionBy("_pos").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("_pos")
-    ranked = distinct.select(
+    ranges = distinct.groupBy("_pos").agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"))
+    # ``ranges`` has one row per column, so broadcasting it is bounded by the column count.
+    placed = distinct.join(F.broadcast(ranges), "_pos").select("_pos", "v", "_m", bucket.cast("int").alias("_b"))
+
+    in_bucket = Window.partitionBy("_pos", "_b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_bucket = Window.partitionBy("_pos", "_b")
+    local = placed.select(
+        "_pos",
+        "_b",
+        "v",
+        "_m",
+        (F.sum("_m").over(in_bucket) - F.col("_m")).alias("_before"),
+        F.sum("_m").over(whole_bucket).alias("_size"),
+        F.sum(F.col("v") * F.col("_m")).over(whole_bucket).alias("_vsum"),
+    )
+    # At most columns x buckets rows: bucket offsets, column counts and means.
+    per_bucket = local.groupBy("_pos", "_b").agg(F.first("_size").alias("_size"), F.first("_vsum").alias("_vsum"))
+    before_bucket = Window.partitionBy("_pos").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    column = Window.partitionBy("_pos")
+    offsets = per_bucket.select(
+        "_pos",
+        "_b",
+        F.coalesce(F.sum("_size").over(before_bucket), F.lit(0)).alias("_off"),
+        F.sum("_size").over(column).alias("_n"),
+        (F.sum("_vsum").over(column) / F.sum("_size").over(column)).alias("_mean"),
+    )
+    ranked = local.join(F.broadcast(offsets), ["_pos", "_b"]).select(
         "_pos",
         "v",
         "_m",
-        (F.sum("_m").over(by_value) - F.col("_m")).alias("_first"),
-        (F.sum("_m").over(by_value) - 1).alias("_last"),
-        F.sum("_m").over(whole).alias("_n"),
-        (F.sum(F.col("v") * F.col("_m")).over(whole) / F.sum("_m").over(whole)).alias("_mean"),
+        "_n",
+        "_mean",
+        (F.col("_off") + F.col("_before")).alias("_first"),
+        (F.col("_off") + F.col("_before") + F.col("_m") - 1).alias("_last"),
     )
     aggs = [
         F.first("_n").alias("count"),

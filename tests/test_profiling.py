@@ -90,3 +90,15 @@ def test_approx_describe_agrees_with_exact(spark, sf001):
             lo = values.index(q)
             hi = n - 1 - values[::-1].index(q)
             assert lo - 0.01 * n <= p * n <= hi + 1 + 0.01 * n, (name, p)
+
+
+def test_quartiles_do_not_depend_on_bucket_count(spark, sf001):
+    from croppanel.sources.tables import read_raw
+
+    raw = read_raw(spark, sf001)
+    cols = profiling.numeric_columns(raw)
+    one = {r._pos: r for r in profiling.exact_quartiles(raw, cols, buckets=1).collect()}
+    many = {r._pos: r for r in profiling.exact_quartiles(raw, cols, buckets=37).collect()}
+    for k, r in one.items():
+        for f in ("count", "min", "max", "_q0", "_q1", "_q2"):
+            assert r[f] == many[k][f], (k, f)
