@@ -198,20 +198,23 @@ def exact_quartiles(
     """count, mean, sample std, min, max and linear-interpolation quantiles per column, exactly.
 
     Values are reduced to (column, value, multiplicity).  Each column's
-    range is cut into ``buckets``
-    equal-width buckets; values are ranked by a running count inside their
-    (column, bucket) in parallel, and each bucket's offset comes from a
+    range is cut into ``buckets`` equal-width buckets of
+    ``sign(v) * ln(1 + |v|)``; values are ranked by a running count inside
+    their (column, bucket) in parallel, and each bucket's offset comes from a
     running sum over that column's bucket sizes (a table of at most
     columns x buckets rows).  The value at 0-based rank ``(count - 1) * p``
     is then interpolated between its neighbours.  No task holds more than
     one bucket of one column's distinct values.
     """
+    # Buckets are equal-width on a signed log scale, which is monotone in the
+    # value and spreads heavy-tailed measures far better than the raw scale.
+    scaled = F.signum(F.col("v")) * F.log1p(F.abs(F.col("v")))
     width = F.col("_hi") - F.col("_lo")
     bucket = F.when(
-        width > 0, F.least(F.floor((F.col("v") - F.col("_lo")) / width * buckets), F.lit(buckets - 1))
+        width > 0, F.least(F.floor((scaled - F.col("_lo")) / width * buckets), F.lit(buckets - 1))
     ).otherwise(F.lit(0))
     distinct = _long_numbers(df, columns).groupBy("_pos", "v").agg(F.count(F.lit(1)).alias("_m"))
-    ranges = distinct.groupBy("_pos").agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"))
+    ranges = distinct.groupBy("_pos").agg(F.min(scaled).alias("_lo"), F.max(scaled).alias("_hi"))
     # ``ranges`` has one row per column, so broadcasting it is bounded by the column count.
     placed = distinct.join(F.broadcast(ranges), "_pos").select("_pos", "v", "_m", bucket.cast("int").alias("_b"))
 
