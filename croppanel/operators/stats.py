@@ -108,6 +108,15 @@ def _replicate_sums(replicates: int, group_cols: list[str], value_cols: list[str
     return run
 
 
+def _cpu_partitions(df: DataFrame) -> int:
+    """Partitions for a CPU-heavy stage: the session's shuffle partition count."""
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    try:
+        return max(1, int(value))
+    except ValueError:
+        return max(1, df.sparkSession.sparkContext.defaultParallelism)
+
+
 def replicate_moments(
     rows: DataFrame, group_by: Sequence[str], values: Sequence[str], replicates: int, seed: int
 ) -> DataFrame:
@@ -120,7 +129,9 @@ def replicate_moments(
     """
     keys, vals = list(group_by), list(values)
     distinct = collapse_copies(rows.select(*keys, *vals), [*keys, *vals])
-    numbered = repeat_rows(distinct, COPIES).select(
+    # Every row costs ``replicates`` draws, so the rows are spread over the
+    # session's shuffle partitions rather than coalesced by size.
+    numbered = repeat_rows(distinct, COPIES, num_partitions=_cpu_partitions(rows)).select(
         *keys,
         *vals,
         F.xxhash64(F.lit(seed), *[F.col(c) for c in (*keys, *vals)], F.col(COPY_INDEX)).alias("_id"),
