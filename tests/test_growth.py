@@ -74,3 +74,24 @@ def test_row_positions_are_consecutive_in_file_order(spark, sf001):
         (F.row_number().over(w) - 1).alias("row_index"), "dist_code", "year", "source_file", "line_no"
     )
     assert pos.exceptAll(expected).count() == 0
+
+
+def test_a_hot_group_of_copies_is_regenerated_in_blocks(spark):
+    from croppanel.operators.ordering import COPY_INDEX, repeat_rows
+
+    counts = spark.createDataFrame([("hot", 120), ("cold", 2), ("none", 0)], "k string, n long")
+    out = repeat_rows(counts, "n", block_rows=50, num_partitions=4)
+    got = sorted((r.k, r[COPY_INDEX]) for r in out.collect())
+    assert got == sorted([("hot", i) for i in range(120)] + [("cold", 0), ("cold", 1)])
+    # The 120 copies came from three blocks, spread by hash over the partitions.
+    per_partition = out.where("k = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in per_partition) <= 100
+
+
+def test_positions_of_a_hot_copy_group(spark):
+    lines = raw_rows(spark, [{"dist_code": 1, "line_no": 2}] * 130 + [{"dist_code": 2, "line_no": 3}])
+    clean = cleaning.clean_lines(lines, keep=("source_file", "line_no"))
+    pos = sorted((r.row_index, r.dist_code) for r in row_positions(clean, chunk_lines=1).collect())
+    assert pos == [(i, 1) for i in range(130)] + [(130, 2)]
+    grown = add_growth(clean, FILE_ORDER, chunk_lines=1)
+    assert grown.count() == 131 and grown.where("rice_growth <> 0").count() == 0
