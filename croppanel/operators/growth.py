@@ -45,6 +45,10 @@ from croppanel.schema import CROPS, GROWTH_COLUMNS, MEASURES, METRICS, PANEL_COL
 
 FILE_ORDER = "file"
 DISTRICT_ORDER = "district"
+# Years per chunk of a district's history: a district's rows spread over
+# about seven parallel chunks, and the carry table is several times smaller
+# than the panel.
+YEARS_PER_CHUNK = 8
 
 
 def crop_growth(crop: str) -> Column:
@@ -88,10 +92,10 @@ def add_growth(
         )
     else:
         lagged = lag_in_order(
-            lines,
+            lines.withColumn("_chunk", F.floor(F.col("year") / YEARS_PER_CHUNK).cast("int")),
             values=list(MEASURES),
-            order_by=["loaded_at", "source_file", "line_no", *PANEL_COLUMNS[2:]],
-            chunk_by=["year"],
+            order_by=["year", "loaded_at", "source_file", "line_no", *PANEL_COLUMNS[2:]],
+            chunk_by=["_chunk"],
             partition_by=["dist_code"],
         )
 

@@ -95,3 +95,17 @@ def test_positions_of_a_hot_copy_group(spark):
     assert pos == [(i, 1) for i in range(130)] + [(130, 2)]
     grown = add_growth(clean, FILE_ORDER, chunk_lines=1)
     assert grown.count() == 131 and grown.where("rice_growth <> 0").count() == 0
+
+
+def test_district_order_does_not_depend_on_chunking(spark, sf001):
+    import croppanel.operators.growth as growth_module
+
+    clean = cleaning.clean_lines(read_raw(spark, sf001), keep=("loaded_at", "source_file", "line_no"))
+    default = add_growth(clean, DISTRICT_ORDER)
+    saved = growth_module.YEARS_PER_CHUNK
+    try:
+        growth_module.YEARS_PER_CHUNK = 1
+        fine = add_growth(clean, DISTRICT_ORDER)
+        assert default.exceptAll(fine).count() == 0 and fine.exceptAll(default).count() == 0
+    finally:
+        growth_module.YEARS_PER_CHUNK = saved
