@@ -1,11 +1,12 @@
 """Profiling and data-quality reports over any table.
 
-Most reports need one statistic per column.  They are computed as one wide
-aggregate over the table (a single scan, one partial aggregate per task,
-a handful of rows to merge) and then turned into one row per column with
-``stack``, rather than by unpivoting every cell first.  Only reports that
-need every distinct value (distinct values, exact quartiles) unpivot, and
-they keep a column's position instead of its name on the shuffle.
+Counting reports (nulls, negatives, distinct estimates) need one statistic
+per column.  They are computed as one wide aggregate over the table (a
+single scan, one partial aggregate per task, a handful of rows to merge)
+and the single result row is then turned into one row per column.  Reports
+that need the values themselves (distinct values, quartiles, summaries)
+work on a long (column position, value) form, which keeps a column's
+position rather than its name on the shuffle.
 """
 
 from __future__ import annotations
