@@ -4,8 +4,9 @@ Spark's ``lag`` and ``row_number`` need a window partition, and a window
 with no partition runs as a single task.  The helpers here split a global
 order into bounded *chunks* (for file order: ``source_file`` plus a range of
 line numbers), work inside each chunk in parallel, and then carry a small
-per-chunk summary (the last row, or the row count) across chunk boundaries.
-Only that summary, one row per chunk, is ordered globally.
+per-chunk summary (the last row, or the row count) across chunk boundaries:
+first within each file in parallel, then across files.  Only one row per
+file is ordered globally.
 
 Identical repeated lines are first collapsed into one row with a copy
 count.  A group of copies, however large, then costs one row in every
@@ -125,8 +126,25 @@ def lag_in_order(
     last = lagged.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.struct(*full_order)).alias("_last")
     )
-    across = Window.partitionBy(*partition_by).orderBy(*chunk_by) if partition_by else Window.orderBy(*chunk_by)
-    carry = last.select(*keys, F.lag("_last").over(across).alias("_carry"))
+    if partition_by or len(chunk_by) == 1:
+        across = Window.partitionBy(*partition_by).orderBy(*chunk_by) if partition_by else Window.orderBy(*chunk_by)
+        carry = last.select(*keys, F.lag("_last").over(across).alias("_carry"))
+    else:
+        # Two levels: chunks are carried within their outer group (a file) in
+        # parallel, and only one row per outer group is ordered globally.
+        outer, inner = list(chunk_by[:-1]), chunk_by[-1]
+        in_outer = Window.partitionBy(*outer).orderBy(inner)
+        steps = last.select(
+            *keys,
+            F.lag("_last").over(in_outer).alias("_carry_in"),
+            (F.row_number().over(in_outer) == 1).alias("_opens"),
+        )
+        outer_last = last.groupBy(*outer).agg(F.max_by("_last", F.col(inner)).alias("_outer_last"))
+        outer_prev = outer_last.select(*outer, F.lag("_outer_last").over(Window.orderBy(*outer)).alias("_outer_prev"))
+        carry = steps.join(outer_prev, _null_safe_join_on(steps, outer_prev, outer), "inner").select(
+            *[steps[k] for k in keys],
+            F.when(F.col("_opens"), F.col("_outer_prev")).otherwise(F.col("_carry_in")).alias("_carry"),
+        )
 
     joined = lagged.join(carry, _null_safe_join_on(lagged, carry, keys), "inner").select(
         lagged["*"], carry["_carry"]
@@ -161,13 +179,34 @@ def position_in_order(
     )
     running = df.withColumn("_before", F.sum(w).over(within) - w)
     sizes = running.groupBy(*chunk_by).agg(F.sum(w).alias("_size"))
-    offsets = sizes.select(
-        *chunk_by,
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy(*chunk_by).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast("bigint"),
-        ).alias("_offset"),
-    )
+    before = Window.unboundedPreceding
+    if len(chunk_by) == 1:
+        offsets = sizes.select(
+            *chunk_by,
+            F.coalesce(F.sum("_size").over(Window.orderBy(*chunk_by).rowsBetween(before, -1)), F.lit(0)).alias(
+                "_offset"
+            ),
+        )
+    else:
+        # Two levels, as in ``lag_in_order``: offsets within each outer group
+        # in parallel, then one running sum over the outer groups.
+        outer, inner = list(chunk_by[:-1]), chunk_by[-1]
+        within = sizes.select(
+            *chunk_by,
+            F.coalesce(
+                F.sum("_size").over(Window.partitionBy(*outer).orderBy(inner).rowsBetween(before, -1)), F.lit(0)
+            ).alias("_in_outer"),
+        )
+        outer_sizes = sizes.groupBy(*outer).agg(F.sum("_size").alias("_outer_size"))
+        outer_offsets = outer_sizes.select(
+            *outer,
+            F.coalesce(F.sum("_outer_size").over(Window.orderBy(*outer).rowsBetween(before, -1)), F.lit(0)).alias(
+                "_outer_offset"
+            ),
+        )
+        offsets = within.join(outer_offsets, _null_safe_join_on(within, outer_offsets, outer), "inner").select(
+            *[within[c] for c in chunk_by], (F.col("_outer_offset") + F.col("_in_outer")).alias("_offset")
+        )
     joined = running.join(offsets, _null_safe_join_on(running, offsets, chunk_by), "inner").select(
         running["*"], offsets["_offset"]
     )
