@@ -80,10 +80,9 @@ def stats_load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def upsert_late_deliveries(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge every delivery into a stored current panel and return it."""
-    base = run_dir(spark, "current_panel")
-    target = store or f"{base}/store"
+    target = store or run_dir(spark, "current_panel")
     clean = cleaning.clean_lines(read_raw(spark, data_dir), keep=deliveries.VERSION_COLUMNS)
-    merge_into_store(spark, clean, target, f"{base}/staging")
+    merge_into_store(spark, clean, target)
     return read_store(spark, target).select(*PANEL_COLUMNS, "loaded_at")
 
 

@@ -52,11 +52,12 @@ def reject_reason(df: DataFrame) -> Column:
 def load_stats_table(spark: SparkSession, panel: DataFrame, table: str, location: str, rejects: str) -> LoadResult:
     """Create ``table`` and append the rows of ``panel`` that fit its limits.
 
-    Rows that break a limit are written to ``rejects`` with a ``reason``.
+    Rows that break a limit are written to ``rejects``, a folder that must
+    not exist yet, with a ``reason``.
     """
     create_stats_table(spark, table, location)
     checked = panel.select(*PANEL_COLUMNS).withColumn("reason", reject_reason(panel))
-    checked.where(F.col("reason") != "").write.mode("overwrite").parquet(rejects)
+    checked.where(F.col("reason") != "").write.mode("errorifexists").parquet(rejects)
     fitting = checked.where(F.col("reason") == "").select(
         *[F.col(c).cast("int" if c not in NAME_COLUMNS else "string").alias(c) for c in PANEL_COLUMNS]
     )

@@ -1,17 +1,22 @@
 """A stored current panel, updated by district-year.
 
-The store is a Parquet table partitioned by ``year`` that holds, for every
-``(dist_code, year)``, the latest clean line delivered so far together with
-its ``loaded_at``, ``source_file`` and ``line_no``.  Merging a batch of
-clean lines rewrites only the year partitions the batch touches: those
-partitions are read (the year list is pruned at the scan), combined with
-the batch, reduced to the latest version per key, staged in the shared
-folder to cut the lineage back to the store, and then swapped in with a
-dynamic partition overwrite.
+The store is an append-only Parquet table partitioned by ``version`` and
+``year``.  It holds, for every ``(dist_code, year)``, the latest clean line
+delivered so far together with its ``loaded_at``, ``source_file`` and
+``line_no``.
+
+Merging a batch of clean lines reads the current rows of the years the
+batch touches, combines them with the batch, reduces them to the latest
+version per key and writes those years as one new version.  Nothing is
+overwritten or deleted: the current panel is, for every year, the rows of
+the newest version that wrote that year.  Readers find those versions from
+the partition values alone and dynamic partition pruning skips the rest.
+A merge whose job fails commits no files, so the store keeps its previous
+state.
 
 Merging is idempotent, and merging files one at a time in load order gives
-the same store as merging them all at once, because "latest version per
-key" is associative.
+the same current panel as merging them all at once, because "latest version
+per key" is associative.
 """
 
 from __future__ import annotations
@@ -24,38 +29,46 @@ from croppanel.operators.deliveries import VERSION_COLUMNS, latest_versions
 from croppanel.schema import PANEL_COLUMNS, clean_panel_schema
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _stored(spark: SparkSession, store: str) -> DataFrame | None:
     try:
-        spark.read.parquet(path).schema
+        return spark.read.parquet(store)
     except AnalysisException:
-        return False
-    return True
+        return None
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The stored panel: the 46 panel columns and the version columns."""
-    df = spark.read.parquet(store)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in clean_panel_schema().fields], *VERSION_COLUMNS)
+    """The current panel: the 46 panel columns and the version columns."""
+    stored = spark.read.parquet(store)
+    # One row per year, bounded by the calendar.
+    newest = stored.groupBy("year").agg(F.max("version").alias("version"))
+    current = stored.join(F.broadcast(newest), ["year", "version"], "left_semi")
+    return current.select(
+        *[F.col(f.name).cast(f.dataType) for f in clean_panel_schema().fields], *VERSION_COLUMNS
+    )
+
 
+def merge_into_store(spark: SparkSession, lines: DataFrame, store: str) -> int:
+    """Update or insert the latest clean line of every district-year in ``lines``.
 
-def merge_into_store(spark: SparkSession, lines: DataFrame, store: str, staging: str) -> None:
-    """Update or insert the latest clean line of every district-year in ``lines``."""
+    Returns the version number written.
+    """
     incoming = latest_versions(lines.select(*PANEL_COLUMNS, *VERSION_COLUMNS))
-    if _exists(spark, store):
+    stored = _stored(spark, store)
+    if stored is None:
+        version, merged = 0, incoming
+    else:
+        version = stored.agg(F.max("version")).first()[0] + 1
         # The distinct years of a batch are bounded by the calendar, so the list is broadcast.
         years = F.broadcast(incoming.select("year").distinct())
         current = read_store(spark, store).join(years, "year", "left_semi")
         merged = latest_versions(current.unionByName(incoming))
-    else:
-        merged = incoming
-    merged.write.mode("overwrite").parquet(staging)
     # Rebalancing by year lets adaptive execution size the files of each year
     # and split a year that holds much of the batch.
     (
-        spark.read.parquet(staging)
+        merged.withColumn("version", F.lit(version))
         .hint("rebalance", "year")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
+        .write.mode("append")
+        .partitionBy("version", "year")
         .parquet(store)
     )
+    return version

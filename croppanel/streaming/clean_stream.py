@@ -12,8 +12,9 @@ late.
 
 National yearly totals are kept by a streaming aggregation whose state (one
 row per year) lives in the checkpoint.  After every micro-batch the full
-set of totals replaces the totals table, which makes a replayed batch
-harmless.
+set of totals is written under that batch's id; readers take the newest
+batch.  A replayed batch rewrites only its own folder with the same rows,
+and no earlier totals are ever deleted.
 """
 
 from __future__ import annotations
@@ -61,14 +62,21 @@ def yearly_totals_stream(clean: DataFrame) -> DataFrame:
 
 
 def start_totals_sink(totals: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the Parquet folder ``table`` equal to the current totals after every batch."""
+    """Write the complete current totals under ``table/batch=<id>`` after every batch."""
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # The folder belongs to this batch id; a replay of the batch rewrites the same rows.
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.foreachBatch(replace).start()
+    return writer.foreachBatch(publish).start()
+
+
+def read_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The newest published totals."""
+    published = spark.read.parquet(table)
+    return published.where(F.col("batch") == published.select(F.max("batch")).scalar()).drop("batch")
 
 
 def run_clean_stream(
@@ -98,4 +106,4 @@ def run_totals_stream(
     clean = clean_line_stream(delivered_lines(spark, landing, schema, max_files_per_trigger))
     query = start_totals_sink(yearly_totals_stream(clean), table, checkpoint)
     query.awaitTermination()
-    return spark.read.parquet(table)
+    return read_totals(spark, table)
