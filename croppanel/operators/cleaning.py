@@ -45,8 +45,13 @@ def missing_condition(df: DataFrame, columns: Sequence[str] = NUMERIC_PANEL_COLU
 
 
 def truncate_measures(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Cast floating measures to bigint, truncating toward zero (2.7 -> 2, 0.9 -> 0)."""
-    return df.withColumns({m: F.col(m).cast("bigint") for m in measures})
+    """Cast floating measures to bigint, truncating toward zero (2.7 -> 2, 0.9 -> 0).
+
+    ``try_cast`` equals ``cast`` on clean values.  The optimizer may evaluate
+    these casts before the keep test when a later filter refers to them, and
+    then a NaN on a line about to be dropped must not fail the job.
+    """
+    return df.withColumns({m: F.col(m).try_cast("bigint") for m in measures})
 
 
 def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -59,20 +64,16 @@ def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def project_clean(kept: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Project lines that passed the keep test to the panel, truncating measures.
-
-    ``try_cast`` equals ``cast`` on kept lines.  The optimizer may evaluate
-    these casts before the keep test when a later filter refers to them, and
-    then a NaN on a line about to be dropped must not fail the job.
-    """
-    return kept.select(
+    """Project lines that passed the keep test to the panel, truncating measures."""
+    projected = kept.select(
         F.col("dist_code").cast("bigint").alias("dist_code"),
         F.col("year").cast("int").alias("year"),
         "state_name",
         "dist_name",
-        *[F.col(m).try_cast("bigint").alias(m) for m in MEASURES],
+        *MEASURES,
         *keep,
     )
+    return truncate_measures(projected)
 
 
 def clean_panel(raw: DataFrame) -> DataFrame:

@@ -44,9 +44,6 @@ PANEL_COLUMNS: tuple[str, ...] = ID_COLUMNS + MEASURES
 # The 44 numeric panel columns that decide whether a raw row is clean.
 NUMERIC_PANEL_COLUMNS: tuple[str, ...] = ("dist_code", "year") + MEASURES
 
-# Delivery bookkeeping carried by raw lines.
-LINE_COLUMNS: tuple[str, ...] = ("source_file", "line_no", "loaded_at")
-
 GROWTH_COLUMNS: tuple[str, ...] = tuple(f"{crop}_growth" for crop in CROPS)
 
 # Largest text length the statistics table accepts for a name.
@@ -81,14 +78,3 @@ def stats_table_ddl() -> str:
     parts = ["dist_code INT", "year INT", "state_name VARCHAR(255)", "dist_name VARCHAR(255)"]
     parts += [f"{m} INT" for m in MEASURES]
     return ", ".join(parts)
-
-
-def stats_table_schema() -> T.StructType:
-    fields = [
-        T.StructField("dist_code", T.IntegerType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("state_name", T.StringType()),
-        T.StructField("dist_name", T.StringType()),
-    ]
-    fields += [T.StructField(m, T.IntegerType()) for m in MEASURES]
-    return T.StructType(fields)
