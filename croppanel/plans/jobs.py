@@ -95,10 +95,12 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_source_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw header of each delivered file with its panel column name."""
     return headers.normalize_headers(read_headers(spark, data_dir))
 
 
 def check_source_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: header count, missing panel columns, colliding names and validity."""
     return headers.check_headers(read_headers(spark, data_dir))
 
 
@@ -106,46 +108,57 @@ def check_source_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of the raw deliveries."""
     return profiling.table_shape(read_raw(spark, data_dir))
 
 
 def raw_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, name and SQL type of every raw column."""
     return profiling.schema_report(read_raw(spark, data_dir))
 
 
 def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that repeat an earlier row in every column."""
     return profiling.duplicate_count(read_raw(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null or NaN cells per raw column, and in total."""
     return profiling.null_counts(read_raw(spark, data_dir))
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct value of every raw column as text, with its row count."""
     return profiling.distinct_values(read_raw(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact summary statistics of every numeric raw column."""
     return profiling.describe(read_raw(spark, data_dir))
 
 
 def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of every numeric raw column with sketched quartiles."""
     return profiling.approx_describe(read_raw(spark, data_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null cells and estimated distinct values of every raw column."""
     return profiling.approx_distinct_counts(read_raw(spark, data_dir))
 
 
 def negative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative cells per numeric panel column, and in total."""
     return profiling.negative_counts(read_raw(spark, data_dir), NUMERIC_PANEL_COLUMNS)
 
 
 def negative_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct panel rows holding at least one negative value."""
     return profiling.negative_row_count(read_raw(spark, data_dir), PANEL_COLUMNS, NUMERIC_PANEL_COLUMNS)
 
 
 def negative_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric panel columns holding any negative value."""
     return profiling.negative_columns(read_raw(spark, data_dir), NUMERIC_PANEL_COLUMNS)
 
 
@@ -153,30 +166,37 @@ def negative_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics table with one row per row and crop measure."""
     return R.panel_long_form(read_stats(spark, data_dir))
 
 
 def fill_missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics table with missing measures set to 0."""
     return cleaning.fill_missing_measures(read_stats(spark, data_dir))
 
 
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics rows with no missing column."""
     return cleaning.complete_rows(read_stats(spark, data_dir))
 
 
 def distinct_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics table with exact repeats removed."""
     return R.distinct_panel_rows(read_stats(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five statistics rows in a fixed order."""
     return R.preview_rows(read_stats(spark, data_dir))
 
 
 def global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, year range and each crop's production over the whole table."""
     return R.global_totals(read_stats(spark, data_dir))
 
 
 def district_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct district codes and names per state, with row counts."""
     return R.district_counts_by_state(read_stats(spark, data_dir))
 
 
@@ -184,114 +204,142 @@ def district_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_rice_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven largest rice-producing states."""
     return R.top_rice_states(read_stats(spark, data_dir))
 
 
 def top_rice_states_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven largest rice-producing states with chart labels."""
     return R.top_rice_states_labelled(read_stats(spark, data_dir))
 
 
 def top_wheat_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest wheat-producing states."""
     return R.top_wheat_states(read_stats(spark, data_dir))
 
 
 def top_wheat_states_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest wheat states with their shares of the national and shown totals."""
     return R.top_wheat_states_share(read_stats(spark, data_dir))
 
 
 def top_oilseed_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest oilseed-producing states."""
     return R.top_oilseed_states(read_stats(spark, data_dir))
 
 
 def top_sunflower_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven largest sunflower-producing states."""
     return R.top_sunflower_states(read_stats(spark, data_dir))
 
 
 def top_groundnut_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven largest groundnut-producing states."""
     return R.top_groundnut_states(read_stats(spark, data_dir))
 
 
 def sugarcane_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National sugarcane production per year."""
     return R.sugarcane_trend(read_stats(spark, data_dir))
 
 
 def rice_wheat_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National rice and wheat production per year."""
     return R.rice_wheat_trend(read_stats(spark, data_dir))
 
 
 def millet_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National pearl and finger millet production per year."""
     return R.millet_trend(read_stats(spark, data_dir))
 
 
 def sorghum_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National kharif and rabi sorghum production per year."""
     return R.sorghum_season_trend(read_stats(spark, data_dir))
 
 
 def state_rice_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rice production of every West Bengal district name."""
     return R.state_rice_by_district(read_stats(spark, data_dir))
 
 
 def top_wheat_years_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest national wheat years since 1990."""
     return R.top_wheat_years_since(read_stats(spark, data_dir))
 
 
 def top_wheat_years_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest wheat years in Uttar Pradesh."""
     return R.top_wheat_years_in_state(read_stats(spark, data_dir))
 
 
 def soybean_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top soybean states with area and production per unit area."""
     return R.soybean_efficiency(read_stats(spark, data_dir))
 
 
 def oilseed_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top oilseed states with area and production per unit area."""
     return R.oilseed_efficiency(read_stats(spark, data_dir))
 
 
 def area_production_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area and production of rice, wheat and maize for every row."""
     return R.area_production_points(read_stats(spark, data_dir))
 
 
 def area_production_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares lines of production on area for rice, wheat and maize."""
     return R.area_production_fit(read_stats(spark, data_dir))
 
 
 def area_production_fit_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those lines with 95% bootstrap bands on a grid of areas."""
     return R.area_production_fit_band(read_stats(spark, data_dir))
 
 
 def area_production_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of area and production for rice, wheat and maize."""
     return R.area_production_correlation(read_stats(spark, data_dir))
 
 
 def state_yield_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rice and wheat yield per state."""
     return R.state_yield_comparison(read_stats(spark, data_dir))
 
 
 def state_yield_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rice and wheat yield per state, one row per crop."""
     return R.state_yield_long(read_stats(spark, data_dir))
 
 
 def sugarcane_mean_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean district sugarcane production per year with bootstrap intervals."""
     return R.sugarcane_mean_trend(read_stats(spark, data_dir))
 
 
 def rice_wheat_mean_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean district rice and wheat production per year with bootstrap intervals."""
     return R.rice_wheat_mean_trend(read_stats(spark, data_dir))
 
 
 def millet_mean_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean district millet production per year with bootstrap intervals."""
     return R.millet_mean_trend(read_stats(spark, data_dir))
 
 
 def sorghum_season_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean district sorghum production per year and season with bootstrap intervals."""
     return R.sorghum_season_mean(read_stats(spark, data_dir))
 
 
 def area_yield_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of area and yield for every crop."""
     return R.area_yield_correlation(read_stats(spark, data_dir))
 
 
 def crop_area_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total area, mean area and mean yield of every crop."""
     return R.crop_area_comparison(read_stats(spark, data_dir))
 
 
@@ -299,76 +347,95 @@ def crop_area_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rice_top_states_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the states ranked up to 3 by rice production."""
     return R.rice_top_states_per_year(read_stats(spark, data_dir))
 
 
 def wheat_yield_increase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Districts whose wheat yield rose most over the latest five years."""
     return R.wheat_yield_increase(read_stats(spark, data_dir))
 
 
 def oilseed_growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States with the highest oilseed growth over the latest five years."""
     return R.oilseed_growth_rate(read_stats(spark, data_dir))
 
 
 def district_area_production_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean area and production of the first ten districts by code."""
     return R.district_area_production_avg(read_stats(spark, data_dir))
 
 
 def district_area_production_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total area and production of the first ten districts by code."""
     return R.district_area_production_sum(read_stats(spark, data_dir))
 
 
 def cotton_top_state_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest state-year cotton totals."""
     return R.cotton_top_state_years(read_stats(spark, data_dir))
 
 
 def groundnut_top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten district names with the most groundnut in 1996."""
     return R.groundnut_top_districts(read_stats(spark, data_dir))
 
 
 def groundnut_all_districts(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    """Groundnut production of every district name in one year."""
     return R.groundnut_all_districts(read_stats(spark, data_dir), year)
 
 
 def groundnut_years_available(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years with a reported groundnut production value."""
     return R.groundnut_years_available(read_stats(spark, data_dir))
 
 
 def maize_yield_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean maize yield of the ten latest years."""
     return R.maize_yield_by_year(read_stats(spark, data_dir))
 
 
 def oilseed_area_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten states with the most oilseed area."""
     return R.oilseed_area_by_state(read_stats(spark, data_dir))
 
 
 def rice_yield_top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten district names with the largest summed rice yield."""
     return R.rice_yield_top_districts(read_stats(spark, data_dir))
 
 
 def wheat_rice_top_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly wheat and rice totals of the five top rice states."""
     return R.wheat_rice_top_states(read_stats(spark, data_dir))
 
 
 def wheat_rice_listed_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly wheat and rice totals of five named states."""
     return R.wheat_rice_listed_states(read_stats(spark, data_dir))
 
 
 def district_area_production_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district, correlation of area and production by crop."""
     return R.district_area_production_correlation(read_stats(spark, data_dir))
 
 
 def cotton_top_states_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year cotton growth in the five top cotton states."""
     return R.cotton_top_states_yearly_growth(read_stats(spark, data_dir))
 
 
 def wheat_rice_top_states_last_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly wheat and rice totals over the latest decade for its top rice states."""
     return R.wheat_rice_top_states_last_decade(read_stats(spark, data_dir))
 
 
 def district_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district and crop, the least-squares change of yield per year."""
     return R.district_yield_trend(read_stats(spark, data_dir))
 
 
 def sorghum_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kharif and rabi sorghum production per state and year."""
     return R.sorghum_by_state(read_stats(spark, data_dir))
