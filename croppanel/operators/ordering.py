@@ -118,8 +118,9 @@ def lag_in_order(
     full_order = [*order_by, *[v for v in values if v not in order_by]]
     pos = "_pos"
     within = Window.partitionBy(*keys).orderBy(*full_order)
-    lagged = df.withColumn(pos, F.row_number().over(within)).withColumns(
-        {previous_name(v): F.lag(v).over(within) for v in values}
+    # One lag of a struct instead of one lag per value keeps the window small.
+    lagged = df.withColumn(pos, F.row_number().over(within)).withColumn(
+        "_prev_row", F.lag(F.struct(*values)).over(within)
     )
 
     # One row per chunk: its last row, then the last row of the chunk before.
@@ -150,10 +151,12 @@ def lag_in_order(
         lagged["*"], carry["_carry"]
     )
     first = F.col(pos) == 1
-    return joined.withColumns(
-        {previous_name(v): F.when(first, F.col("_carry")[v]).otherwise(F.col(previous_name(v))) for v in values}
-    ).withColumn(HAS_PREVIOUS, F.when(first, F.col("_carry").isNotNull()).otherwise(F.lit(True))).drop(
-        pos, "_carry"
+    previous = F.when(first, F.col("_carry")).otherwise(F.col("_prev_row"))
+    return (
+        joined.withColumn("_prev_row", previous)
+        .withColumns({previous_name(v): F.col("_prev_row")[v] for v in values})
+        .withColumn(HAS_PREVIOUS, F.when(first, F.col("_carry").isNotNull()).otherwise(F.lit(True)))
+        .drop(pos, "_carry", "_prev_row")
     )
 
 
