@@ -86,6 +86,12 @@ def upsert_late_deliveries(spark: SparkSession, data_dir: str, store: str | None
     return read_store(spark, target).select(*PANEL_COLUMNS, "loaded_at")
 
 
+def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures that changed between consecutive clean deliveries of each district-year."""
+    clean = cleaning.clean_lines(read_raw(spark, data_dir), keep=deliveries.VERSION_COLUMNS)
+    return deliveries.revision_changes(clean)
+
+
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: lines, clean lines, new and repeated district-years."""
     return deliveries.delivery_audit(read_raw(spark, data_dir))
