@@ -191,10 +191,16 @@ def _one_row_per_column(spark_df: DataFrame, columns: Sequence[str]) -> DataFram
 
 
 VALUE_BUCKETS = 1024
+# Distinct values a bucket may hold before it is split again by its own range.
+BUCKET_CAPACITY = 1_000_000
 
 
 def exact_quartiles(
-    df: DataFrame, columns: Sequence[str], probabilities=(0.25, 0.5, 0.75), buckets: int = VALUE_BUCKETS
+    df: DataFrame,
+    columns: Sequence[str],
+    probabilities=(0.25, 0.5, 0.75),
+    buckets: int = VALUE_BUCKETS,
+    capacity: int = BUCKET_CAPACITY,
 ) -> DataFrame:
     """count, mean, sample std, min, max and linear-interpolation quantiles per column, exactly.
 
@@ -204,8 +210,9 @@ def exact_quartiles(
     their (column, bucket) in parallel, and each bucket's offset comes from a
     running sum over that column's bucket sizes (a table of at most
     columns x buckets rows).  The value at 0-based rank ``(count - 1) * p``
-    is then interpolated between its neighbours.  No task holds more than
-    one bucket of one column's distinct values.
+    is then interpolated between its neighbours.  A bucket holding more than
+    ``capacity`` distinct values is split again into equal-width parts of its
+    own range, so crowded ranges are spread over several tasks too.
     """
     # Buckets are equal-width on a signed log scale, which is monotone in the
     # value and spreads heavy-tailed measures far better than the raw scale.
@@ -217,31 +224,53 @@ def exact_quartiles(
     distinct = _long_numbers(df, columns).groupBy("_pos", "v").agg(F.count(F.lit(1)).alias("_m"))
     ranges = distinct.groupBy("_pos").agg(F.min(scaled).alias("_lo"), F.max(scaled).alias("_hi"))
     # ``ranges`` has one row per column, so broadcasting it is bounded by the column count.
-    placed = distinct.join(F.broadcast(ranges), "_pos").select("_pos", "v", "_m", bucket.cast("int").alias("_b"))
+    first_level = distinct.join(F.broadcast(ranges), "_pos").select(
+        "_pos", "v", "_m", bucket.cast("int").alias("_b")
+    )
+    # Per first-level bucket: distinct values and range; at most columns x buckets rows.
+    crowding = first_level.groupBy("_pos", "_b").agg(
+        F.count(F.lit(1)).alias("_nd"), F.min("v").alias("_bmin"), F.max("v").alias("_bmax")
+    )
+    parts = F.ceil(F.col("_nd") / capacity)
+    split = F.when(
+        (parts > 1) & (F.col("_bmax") > F.col("_bmin")),
+        F.least(F.floor((F.col("v") - F.col("_bmin")) / (F.col("_bmax") - F.col("_bmin")) * parts), parts - 1),
+    ).otherwise(F.lit(0))
+    placed = first_level.join(F.broadcast(crowding), ["_pos", "_b"]).select(
+        "_pos", "v", "_m", "_b", split.cast("bigint").alias("_s")
+    )
 
-    in_bucket = Window.partitionBy("_pos", "_b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_bucket = Window.partitionBy("_pos", "_b")
+    in_bucket = (
+        Window.partitionBy("_pos", "_b", "_s").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    whole_bucket = Window.partitionBy("_pos", "_b", "_s")
     local = placed.select(
         "_pos",
         "_b",
+        "_s",
         "v",
         "_m",
         (F.sum("_m").over(in_bucket) - F.col("_m")).alias("_before"),
         F.sum("_m").over(whole_bucket).alias("_size"),
         F.sum(F.col("v") * F.col("_m")).over(whole_bucket).alias("_vsum"),
     )
-    # At most columns x buckets rows: bucket offsets, column counts and means.
-    per_bucket = local.groupBy("_pos", "_b").agg(F.first("_size").alias("_size"), F.first("_vsum").alias("_vsum"))
-    before_bucket = Window.partitionBy("_pos").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (split) bucket: bucket offsets, column counts and means.
+    per_bucket = local.groupBy("_pos", "_b", "_s").agg(
+        F.first("_size").alias("_size"), F.first("_vsum").alias("_vsum")
+    )
+    before_bucket = Window.partitionBy("_pos").orderBy("_b", "_s").rowsBetween(Window.unboundedPreceding, -1)
     column = Window.partitionBy("_pos")
     offsets = per_bucket.select(
         "_pos",
         "_b",
+        "_s",
         F.coalesce(F.sum("_size").over(before_bucket), F.lit(0)).alias("_off"),
         F.sum("_size").over(column).alias("_n"),
         (F.sum("_vsum").over(column) / F.sum("_size").over(column)).alias("_mean"),
     )
-    ranked = local.join(F.broadcast(offsets), ["_pos", "_b"]).select(
+    # The offsets table grows with the number of split buckets, so its join
+    # strategy is left to adaptive execution, which measures it.
+    ranked = local.join(offsets, ["_pos", "_b", "_s"]).select(
         "_pos",
         "v",
         "_m",

@@ -102,3 +102,15 @@ def test_quartiles_do_not_depend_on_bucket_count(spark, sf001):
     for k, r in one.items():
         for f in ("count", "min", "max", "_q0", "_q1", "_q2"):
             assert r[f] == many[k][f], (k, f)
+
+
+def test_quartiles_with_crowded_buckets_split_again(spark, sf001):
+    from croppanel.sources.tables import read_raw
+
+    raw = read_raw(spark, sf001)
+    cols = profiling.numeric_columns(raw)
+    plain = {r._pos: r for r in profiling.exact_quartiles(raw, cols).collect()}
+    split = {r._pos: r for r in profiling.exact_quartiles(raw, cols, buckets=4, capacity=25).collect()}
+    for k, r in plain.items():
+        for f in ("count", "min", "max", "_q0", "_q1", "_q2"):
+            assert r[f] == split[k][f], (k, f)
