@@ -59,6 +59,7 @@ def exact_duplicates(docs: DataFrame, identifier_bits: int = 64) -> DataFrame:
         .count()
         .where("count > 1")
         .select(F.col("recipe").alias("identifier"))
+        .checkpoint()
     )
     unclear = (
         recipes.select("doc_id", F.explode(F.array_distinct("recipe")).alias("identifier"))

@@ -20,6 +20,7 @@ _MIX_1, _MIX_2 = _U64(0xFF51AFD7ED558CCD), _U64(0xC4CEB9FE1A85EC53)
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+IS_PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[65:91] += 32
 
@@ -56,10 +57,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((total[ends] - total[starts]) * down[starts])
 
 
-def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end offsets of the words in a byte array."""
+def word_spans(data: np.ndarray, separates: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end offsets of the runs of bytes that ``separates`` does not mark."""
     edge = np.ones(len(data) + 2, bool)
-    edge[1:-1] = IS_SPACE[data]
+    edge[1:-1] = separates[data]
     change = np.flatnonzero(edge[1:] != edge[:-1])
     return change[::2], change[1::2]
 
