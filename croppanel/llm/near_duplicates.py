@@ -96,9 +96,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Rec
     for batch in batches:
         ids, groups = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         values = np.frombuffer(b"".join(batch.column(3).to_pylist()), ">u2").reshape(-1, VALUES).astype(np.uint16)
-        prefix = np.column_stack([batch.column(2).to_numpy().astype(np.uint16), values[:, :MIN_DEPTH]])
+        orders = batch.column(2).to_numpy()
+        prefix = np.column_stack([orders.astype(np.uint16), values[:, :MIN_DEPTH]])
         starts = np.flatnonzero(np.r_[True, (prefix[1:] != prefix[:-1]).any(1)])
-        left, right = [ids[:0]], [ids[:0]]
+        left, right, block = [ids[:0]], [ids[:0]], [ids[:0]]
         for start, end in zip(starts, np.r_[starts[1:], len(ids)], strict=True):
             if kept is None or region != tuple(prefix[start]):
                 region, kept = tuple(prefix[start]), (ids[:0], groups[:0], values[:0], np.zeros(0, np.int64))
@@ -110,18 +111,22 @@ def _neighbours(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Rec
                 a, b, degree = _partners(*joined, len(kept[0]), most)
                 left.append(a)
                 right.append(b)
+                block.append(np.full(len(a), ids[at] * ORDERS + orders[at]))
                 degree[: len(kept[0])] += kept[3]
                 _, component, members = np.unique(joined[1], return_inverse=True, return_counts=True)
                 hubs = np.lexsort((-degree, members[component]))[:HUBS]
                 keep = np.union1d(hubs, np.arange(max(0, len(degree) - HUBS), len(degree)))
                 kept = (*(x[keep] for x in joined), degree[keep])
         a, b = np.concatenate(left), np.concatenate(right)
-        pairs = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        pairs = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b), np.concatenate(block)]), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in pairs.T.copy()], ["a", "b", "block"])
 
 
 def _candidates(signatures: DataFrame, most: int) -> DataFrame:
-    """Pairs of neighbours in the sorted orders of (doc_id, component_id, signature) that lie in different components."""
+    """Pairs of neighbours in the sorted orders of (doc_id, component_id, signature) that lie in different components.
+
+    ``block`` names a small group of documents among which the pair was found.
+    """
     step = 2 * VALUES // ORDERS
     return (
         signatures.withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))))
@@ -134,9 +139,10 @@ def _candidates(signatures: DataFrame, most: int) -> DataFrame:
             ).alias("signature"),
         )
         .repartitionByRange("order", "signature")
-        .sortWithinPartitions("order", "signature")
-        .mapInArrow(lambda batches: _neighbours(batches, most), "a long, b long")
-        .distinct()
+        .sortWithinPartitions("order", "signature", "doc_id")
+        .mapInArrow(lambda batches: _neighbours(batches, most), "a long, b long, block long")
+        .groupBy("a", "b")
+        .agg(F.min("block").alias("block"))
         .checkpoint()
     )
 
@@ -150,21 +156,31 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Linked pairs from rows sorted by block, each block's shingle sets before its pairs."""
+    current, sets = None, {}
     for batch in batches:
-        linked = []
-        for x, y in zip(text_bytes(batch.column(2)), text_bytes(batch.column(3)), strict=True):
-            x, y = np.frombuffer(x.tobytes(), np.uint64), np.frombuffer(y.tobytes(), np.uint64)
-            at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-            common = int((y[at] == x).sum())
-            linked.append(100 * common >= MIN_PERCENT * (len(x) + len(y) - common))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+        linked = np.zeros(len(batch), bool)
+        blocks, left, right = (batch.column(k).to_pylist() for k in range(3))
+        for k, data in enumerate(text_bytes(batch.column(3))):
+            if blocks[k] != current:
+                current, sets = blocks[k], {}
+            if right[k] is None:
+                sets[left[k]] = np.frombuffer(data.tobytes(), np.uint64)
+                continue
+            x, y = sets[left[k]], sets[right[k]]
+            common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+            linked[k] = 100 * common >= MIN_PERCENT * (len(x) + len(y) - common)
+        yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2)], ["a", "b"]).filter(pa.array(linked))
 
 
 def _links(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """The candidate pairs that are similar enough; each set travels once for a block, not once for a pair."""
+    members = candidates.select("block", F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(sets, "doc_id")
     return (
-        candidates.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-        .select("a", "b", "set_a", "set_b")
+        members.select("block", F.col("doc_id").alias("a"), F.lit(None).cast("long").alias("b"), "shingles")
+        .union(candidates.select("block", "a", "b", F.lit(None).cast("binary")))
+        .repartition("block")
+        .sortWithinPartitions("block", F.col("b").asc_nulls_first())
         .mapInArrow(_confirm, "a long, b long")
     )
 

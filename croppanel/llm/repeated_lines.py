@@ -95,8 +95,9 @@ def _near_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     near = ends.join(crowded, "end", "left_semi").select("line_id").distinct()
     found = firsts.join(near, "line_id").select("line_id", "first")
     texts = (
-        lines.select("line_id", F.struct("doc_id", "line_no").alias("first"), F.split("line", " ").alias("words"))
+        lines.select("line_id", F.struct("doc_id", "line_no").alias("first"), "line")
         .join(found.hint("shuffle_hash"), ["line_id", "first"])
+        .select("line_id", "first", F.split("line", " ").alias("words"))
         .checkpoint()
     )
     variants = _variants(texts).checkpoint()
