@@ -10,7 +10,7 @@ calibrates the probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -154,28 +154,28 @@ def train(docs: DataFrame, labelled: Column | None = None) -> LanguageModel:
     return model
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and the probability ``score`` of every document.
+def predict(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, and ``lang_pred`` with its probability ``score``, of every document.
 
     A null text, one without letters, and any text when nothing could be
     learned get ``und`` and score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double")
+    def guess(texts: pd.Series) -> pd.DataFrame:
         model = shared.value
-        for frame in frames:
-            rows = []
-            for text in frame.text:
-                counts = ngram_counts(text) if model.languages else None
-                if counts is None:
-                    rows.append((UNKNOWN, 0.0))
-                else:
-                    chances = model.probabilities(counts)
-                    rows.append((model.languages[int(chances.argmax())], float(chances.max())))
-            yield pd.DataFrame(rows, columns=["lang_pred", "score"]).assign(doc_id=frame.doc_id)[["doc_id", "lang_pred", "score"]]
-
-    return docs.select("doc_id", "text").mapInPandas(scored, "doc_id long, lang_pred string, score double")
+        rows = []
+        for text in texts:
+            counts = ngram_counts(text) if model.languages else None
+            if counts is None:
+                rows.append((UNKNOWN, 0.0))
+            else:
+                chances = model.probabilities(counts)
+                rows.append((model.languages[int(chances.argmax())], float(chances.max())))
+        return pd.DataFrame(rows, columns=["lang_pred", "score"])
+
+    return docs.select(*keep, guess("text").alias("guess")).select(*keep, "guess.lang_pred", "guess.score")
 
 
 def held_out(doc_id: Column) -> Column:

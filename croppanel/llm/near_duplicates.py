@@ -33,8 +33,8 @@ VALUES = 64
 #: Sorted orders, and the values that neighbours must share at the start of one.
 ORDERS, MIN_DEPTH = 16, 3
 #: Rows compared with each other at a time, hubs carried on within a region,
-#: and candidate partners kept for each row and order.
-BLOCK, HUBS, PARTNERS = 128, 16, 4
+#: and candidate partners kept for each row and order in the first and second search.
+BLOCK, HUBS, PARTNERS, MORE_PARTNERS = 128, 16, 4, 16
 #: Agreeing values that make a candidate: four standard deviations below 75 %.
 MIN_AGREE = 34
 
@@ -196,8 +196,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     The first search confirms the best few partners of each document, which
     joins most of every component.  The second one takes the documents that had
-    any partner and confirms all neighbours that are still in different
-    components, so no partner is left out for being one of many.
+    any partner and confirms the best neighbours that are still in different
+    components, so that a partner is not left out for being one of many.
     """
     texts = docs.select("doc_id", "text")
     sketches = texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_key binary, signature binary").checkpoint()
@@ -211,7 +211,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     component = F.coalesce("component_id", "doc_id").alias("component_id")
     apart = distinct.join(involved, "doc_id").join(components, "doc_id", "left").select("doc_id", component, "signature")
-    more = _links(_candidates(apart, BLOCK + 2 * HUBS), sets)
+    more = _links(_candidates(apart, MORE_PARTNERS), sets)
     components = connected_components(more.union(components.select("doc_id", "component_id")))
 
     groups = distinct.join(components, "doc_id", "left").select("set_key", component)

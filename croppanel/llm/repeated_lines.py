@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MIN_WORDS = 8
+#: Rows of 40 bytes that may be sent to every executor; beyond that, the lines are shuffled.
+MAX_BROADCAST = 500_000
 REPLACED, SHORTER, WHOLE = range(3)
 
 
@@ -93,15 +95,16 @@ def _near_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     ends = firsts.where(F.size("ends") > 0).select("line_id", F.explode("ends").alias("end"))
     crowded = ends.groupBy("end").count().where("count > 1").select("end").checkpoint()
     near = ends.join(crowded, "end", "left_semi").select("line_id").distinct()
-    found = firsts.join(near, "line_id").select("line_id", "first")
+    found = firsts.join(near, "line_id").select("line_id", "first").checkpoint()
+    found = F.broadcast(found) if found.count() <= MAX_BROADCAST else found.hint("shuffle_hash")
     texts = (
         lines.select("line_id", F.struct("doc_id", "line_no").alias("first"), "line")
-        .join(found.hint("shuffle_hash"), ["line_id", "first"])
+        .join(found, ["line_id", "first"])
         .select("line_id", "first", F.split("line", " ").alias("words"))
         .checkpoint()
     )
-    variants = _variants(texts).checkpoint()
-    repeated = variants.groupBy("key").count().where("count > 1").select("key").checkpoint()
+    variants = _variants(texts)
+    repeated = variants.groupBy("key").count().where("count > 1").select("key")
     variants = variants.join(repeated, "key", "left_semi").checkpoint()
     earliest = [F.min(F.when(F.col("kind") == kind, F.struct("first", "line_id"))).alias(f"kind_{kind}") for kind in (REPLACED, SHORTER, WHOLE)]
     shared = variants.groupBy("key").agg(*earliest).checkpoint()
