@@ -44,14 +44,20 @@ def missing_condition(df: DataFrame, columns: Sequence[str] = NUMERIC_PANEL_COLU
     return any_of(is_missing(c, _is_floating(df, c)) for c in columns)
 
 
+#: The largest double below 2**63.
+LARGEST_WHOLE = 9223372036854774784.0
+
+
 def truncate_measures(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Cast floating measures to bigint, truncating toward zero (2.7 -> 2, 0.9 -> 0).
 
     ``try_cast`` equals ``cast`` on clean values.  The optimizer may evaluate
     these casts before the keep test when a later filter refers to them, and
-    then a NaN on a line about to be dropped must not fail the job.
+    then a NaN on a line about to be dropped must not fail the job.  A value
+    beyond the bigint range becomes the largest one, so that it stays present
+    and later range checks can reject it.
     """
-    return df.withColumns({m: F.col(m).try_cast("bigint") for m in measures})
+    return df.withColumns({m: F.least(F.col(m), F.lit(LARGEST_WHOLE)).try_cast("bigint") for m in measures})
 
 
 def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

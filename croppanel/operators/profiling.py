@@ -369,8 +369,8 @@ def approx_describe(df: DataFrame, columns: Sequence[str] | None = None, accurac
 def _sketch_input(df: DataFrame, name: str) -> Column:
     """A column in a type the HLL sketch accepts, one value per distinct value.
 
-    Doubles become a 64-bit hash of their value (NaN is one value, -0.0
-    counts as 0.0) and timestamps their microseconds since the epoch.
+    Strings become a 64-bit hash, since the sketch ignores empty ones.  So do
+    doubles (NaN is one value, -0.0 counts as 0.0), and timestamps their microseconds since the epoch.
     """
     dt = df.schema[name].dataType
     c = F.col(name)
@@ -378,9 +378,9 @@ def _sketch_input(df: DataFrame, name: str) -> Column:
         return F.when(c.isNotNull(), F.xxhash64(F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))))
     if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
         return F.unix_micros(c.cast("timestamp"))
-    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return c
-    return c.cast("string")
+    return F.when(c.isNotNull(), F.xxhash64(c.cast("string")))
 
 
 def approx_distinct_counts(df: DataFrame, lg_config_k: int = 12) -> DataFrame:

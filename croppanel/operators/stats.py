@@ -149,12 +149,21 @@ def replicate_moments(
 
 
 def pair_moments(x: str, y: str, prefix: str) -> list[Column]:
-    """Count, co-moments and means of the pairs where both values are present."""
+    """Count, co-moments and means of the pairs where both values are present.
+
+    The spread of a constant side is exactly 0: partial moments that are merged
+    can leave a tiny remainder, which would pass for a slope or correlation.
+    """
+
+    def spread(value: str, other: str, moment: Column) -> Column:
+        paired = F.when(F.col(other).isNotNull(), F.col(value))
+        return F.when(F.min(paired) == F.max(paired), F.lit(0.0)).otherwise(moment)
+
     return [
         F.regr_count(F.col(y), F.col(x)).alias(f"{prefix}n"),
         F.regr_sxy(F.col(y), F.col(x)).alias(f"{prefix}sxy"),
-        F.regr_sxx(F.col(y), F.col(x)).alias(f"{prefix}sxx"),
-        F.regr_syy(F.col(y), F.col(x)).alias(f"{prefix}syy"),
+        spread(x, y, F.regr_sxx(F.col(y), F.col(x))).alias(f"{prefix}sxx"),
+        spread(y, x, F.regr_syy(F.col(y), F.col(x))).alias(f"{prefix}syy"),
         F.regr_avgx(F.col(y), F.col(x)).alias(f"{prefix}avgx"),
         F.regr_avgy(F.col(y), F.col(x)).alias(f"{prefix}avgy"),
     ]
@@ -272,7 +281,7 @@ def linear_fit_band(
 
     tail = (1.0 - confidence) / 2
     band = (
-        lines.join(F.broadcast(bounds), keys)
+        lines.join(F.broadcast(bounds.where("_lo < _hi")), keys)
         .select(*keys, "_a", "_b", "_lo", "_hi", grid_point)
         .groupBy(*keys, "_g")
         .agg(F.percentile(F.col("_a") + F.col("_b") * at, [tail, 1.0 - tail]).alias("_ci"))

@@ -12,13 +12,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from croppanel.operators import cleaning, deliveries, growth, headers, profiling
 from croppanel.operators.ordering import DEFAULT_CHUNK_LINES
 from croppanel.plans import reports as R
 from croppanel.plans.pipelines import export_enriched_panel, write_clean_panel
 from croppanel.schema import NUMERIC_PANEL_COLUMNS, PANEL_COLUMNS
-from croppanel.sources.catalog import load_stats_table
+from croppanel.sources.catalog import load_stats_table, reject_reason
 from croppanel.sources.panel_store import merge_into_store, read_store
 from croppanel.sources.tables import read_headers, read_raw, read_stats
 from croppanel.workspace import run_dir
@@ -70,12 +71,10 @@ def load_crop_stats_table(
     return result.loaded
 
 
-def stats_load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stats_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows the typed statistics table cannot hold, with the reason."""
-    base = out_dir or run_dir(spark, "stats_table")
-    name = f"crop_stats_{uuid.uuid4().hex[:12]}"
     clean = cleaning.clean_panel(read_raw(spark, data_dir))
-    return load_stats_table(spark, clean, name, f"{base}/table", f"{base}/rejected").rejected
+    return clean.select(*PANEL_COLUMNS, reject_reason(clean).alias("reason")).where(F.col("reason") != "")
 
 
 def upsert_late_deliveries(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

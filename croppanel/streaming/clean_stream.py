@@ -27,13 +27,15 @@ from pyspark.sql.streaming import StreamingQuery
 from croppanel.operators.cleaning import clean_lines
 
 STREAM_LINE_COLUMNS = ("source_file", "loaded_at")
+#: The file source skips files this much older than the newest one; no delivery is ever that late.
+MAX_FILE_AGE = "36500d"
 
 
 def delivered_lines(
     spark: SparkSession, landing: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A stream of raw lines from the Parquet files arriving under ``landing``."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing)
