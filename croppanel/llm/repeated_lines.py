@@ -55,10 +55,10 @@ def _variants(lines: DataFrame) -> DataFrame:
     REPLACED leaves out the word at one place, SHORTER also moves the later
     words up, and WHOLE is the line itself.
     """
-    line = Window.partitionBy("line_id")
+    line = Window.partitionBy("first")
     so_far = line.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    words = lines.select("line_id", "first", F.size("words").alias("n"), F.posexplode("words").alias("at", "word")).select(
-        "line_id", "first", "n", "at", F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved")
+    words = lines.repartition("first").select("first", F.size("words").alias("n"), F.posexplode("words").alias("at", "word")).select(
+        "first", "n", "at", F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved")
     )
     summed = words.select(
         "*",
@@ -76,7 +76,7 @@ def _variants(lines: DataFrame) -> DataFrame:
 
     own = F.when(F.col("at") == 0, F.array(variant(WHOLE, F.xxhash64("n", "all_here")))).otherwise(F.array())
     left_out = F.array(variant(REPLACED, F.xxhash64("n", "at", here)), variant(SHORTER, F.xxhash64(F.col("n") - 1, shorter)))
-    return summed.select("line_id", "first", F.explode(F.concat(left_out, own)).alias("v")).select("line_id", "first", "v.kind", "v.key")
+    return summed.select("first", F.explode(F.concat(left_out, own)).alias("v")).select("first", "v.kind", "v.key")
 
 
 def _common_start(a: Column, b: Column) -> Column:
@@ -106,21 +106,20 @@ def _near_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     variants = _variants(texts)
     repeated = variants.groupBy("key").count().where("count > 1").select("key")
     variants = variants.join(repeated, "key", "left_semi").checkpoint()
-    earliest = [F.min(F.when(F.col("kind") == kind, F.struct("first", "line_id"))).alias(f"kind_{kind}") for kind in (REPLACED, SHORTER, WHOLE)]
+    earliest = [F.min(F.when(F.col("kind") == kind, F.col("first"))).alias(f"kind_{kind}") for kind in (REPLACED, SHORTER, WHOLE)]
     shared = variants.groupBy("key").agg(*earliest).checkpoint()
     partner = F.when(F.col("kind") == REPLACED, F.col(f"kind_{REPLACED}")).when(F.col("kind") == SHORTER, F.col(f"kind_{WHOLE}"))
     partner = partner.otherwise(F.col(f"kind_{SHORTER}"))
     pairs = (
         variants.join(shared, "key")
-        .select("line_id", "first", partner.alias("partner"))
-        .where(F.col("partner.first") < F.col("first"))
-        .select("line_id", F.col("partner.line_id").alias("earlier_id"))
+        .select("first", partner.alias("earlier"))
+        .where(F.col("earlier") < F.col("first"))
         .distinct()
     )
     return (
-        pairs.join(texts.select("line_id", "words"), "line_id")
-        .join(texts.select(F.col("line_id").alias("earlier_id"), F.col("words").alias("earlier")), "earlier_id")
-        .where(within_one_word(F.col("words"), F.col("earlier")))
+        pairs.join(texts, "first")
+        .join(texts.select(F.col("first").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
+        .where(within_one_word(F.col("words"), F.col("earlier_words")))
         .select("line_id")
         .distinct()
     )
