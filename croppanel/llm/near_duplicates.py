@@ -16,7 +16,7 @@ confirmed on the full shingle sets.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,8 @@ VALUES = 64
 #: Sorted orders, and the values that neighbours must share at the start of one.
 ORDERS, MIN_DEPTH = 16, 3
 #: Rows compared with each other at a time, hubs carried on within a region,
-#: and candidate partners kept for each row and order in the first and second search.
-BLOCK, HUBS, PARTNERS, MORE_PARTNERS = 128, 16, 4, 16
+#: and candidate partners kept for each row and order in the second search.
+BLOCK, HUBS, PARTNERS = 128, 16, 16
 #: Agreeing values that make a candidate: four standard deviations below 75 %.
 MIN_AGREE = 34
 
@@ -69,23 +69,48 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _partners(
-    ids: np.ndarray, groups: np.ndarray, values: np.ndarray, new: int, most: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Candidate pairs of the rows from ``new`` on with rows of other groups, and how many candidates each row has."""
-    agree = np.zeros((len(ids) - new, len(ids)), np.uint8)
+def _agreement(groups: np.ndarray, values: np.ndarray, new: int) -> np.ndarray:
+    """How many values candidates share, for the rows from ``new`` on with all rows; 0 for other pairs and within a group."""
+    agree = np.zeros((len(groups) - new, len(groups)), np.uint8)
     for k in range(VALUES):
         agree += values[new:, None, k] == values[None, :, k]
-    agree[groups[new:, None] == groups[None, :]] = 0
-    degree = (agree >= MIN_AGREE).sum(0)
-    best = np.argsort(-agree.astype(np.int16), 1, kind="stable")[:, :most]
-    row = np.repeat(np.arange(new, len(ids)), best.shape[1])
-    good = agree[row - new, best.ravel()] >= MIN_AGREE
-    return ids[row[good]], ids[best.ravel()[good]], degree
+    agree[(agree < MIN_AGREE) | (groups[new:, None] == groups[None, :])] = 0
+    both = np.zeros((len(groups), len(groups)), np.int16)
+    both[new:], both[:, new:] = agree, agree.T
+    return both
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Candidates among sorted rows, at most ``most`` for each row and order.
+def _best_partners(agree: np.ndarray, members: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The most similar candidates of each row in components that are no rarer than its own.
+
+    ``found`` carries the similarity up to which a row has enough partners from
+    earlier blocks, so a row that is compared with a large component lists its
+    best members only.
+    """
+    agree = np.where((members[:, None] <= members[None, :]) & (agree > found[:, None]), agree, 0)
+    best = np.argsort(-agree, 1, kind="stable")[:, :PARTNERS]
+    row = np.repeat(np.arange(len(agree)), best.shape[1])
+    if best.shape[1] == PARTNERS:
+        np.maximum(found, agree[np.arange(len(agree)), best[:, -1]], out=found)
+    good = agree[row, best.ravel()] > 0
+    return row[good], best.ravel()[good]
+
+
+def _forest(agree: np.ndarray, members: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest pairs that join all rows which candidates connect, the most similar pairs first."""
+    best, source, pairs = np.where(agree.any(0), 0, -1), np.zeros(len(agree), np.int64), []
+    while best.max() >= 0:
+        k = int(best.argmax())
+        if best[k]:
+            pairs.append((k, source[k]))
+        closer = (agree[k] > best) & (best >= 0)
+        best[closer], source[closer] = agree[k, closer], k
+        best[k] = -1
+    return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], choose: Callable) -> Iterator[pa.RecordBatch]:
+    """The candidates among sorted rows that ``choose`` takes.
 
     Each region of rows with a common prefix is read block by block.  Some rows
     join the next block, so that a region of any size is searched in bounded
@@ -102,27 +127,31 @@ def _neighbours(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Rec
         left, right, block = [ids[:0]], [ids[:0]], [ids[:0]]
         for start, end in zip(starts, np.r_[starts[1:], len(ids)], strict=True):
             if kept is None or region != tuple(prefix[start]):
-                region, kept = tuple(prefix[start]), (ids[:0], groups[:0], values[:0], np.zeros(0, np.int64))
+                region, kept = tuple(prefix[start]), (ids[:0], groups[:0], values[:0], np.zeros(0, np.int64), np.zeros(0, np.int16))
             if end - start == 1 and end < len(ids) and not len(kept[0]):
                 continue
             for at in range(start, end, BLOCK):
                 rows = slice(at, min(end, at + BLOCK))
                 joined = [np.concatenate([old, new[rows]]) for old, new in zip(kept, (ids, groups, values), strict=False)]
-                a, b, degree = _partners(*joined, len(kept[0]), most)
-                left.append(a)
-                right.append(b)
-                block.append(np.full(len(a), ids[at] * ORDERS + orders[at]))
-                degree[: len(kept[0])] += kept[3]
+                new = len(kept[0])
                 _, component, members = np.unique(joined[1], return_inverse=True, return_counts=True)
-                hubs = np.lexsort((-degree, members[component]))[:HUBS]
+                members, found = members[component], np.r_[kept[4], np.zeros(len(joined[0]) - new, np.int16)]
+                agree = _agreement(*joined[1:], new)
+                a, b = choose(agree, members, found)
+                left.append(joined[0][a])
+                right.append(joined[0][b])
+                block.append(np.full(len(a), ids[at] * ORDERS + orders[at]))
+                degree = (agree > 0).sum(0)
+                degree[:new] += kept[3]
+                hubs = np.lexsort((-degree, members))[:HUBS]
                 keep = np.union1d(hubs, np.arange(max(0, len(degree) - HUBS), len(degree)))
-                kept = (*(x[keep] for x in joined), degree[keep])
+                kept = (*(x[keep] for x in joined), degree[keep], found[keep])
         a, b = np.concatenate(left), np.concatenate(right)
         pairs = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b), np.concatenate(block)]), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in pairs.T.copy()], ["a", "b", "block"])
 
 
-def _candidates(signatures: DataFrame, most: int) -> DataFrame:
+def _candidates(signatures: DataFrame, choose: Callable) -> DataFrame:
     """Pairs of neighbours in the sorted orders of (doc_id, component_id, signature) that lie in different components.
 
     ``block`` names a small group of documents among which the pair was found.
@@ -140,7 +169,7 @@ def _candidates(signatures: DataFrame, most: int) -> DataFrame:
         )
         .repartitionByRange("order", "signature")
         .sortWithinPartitions("order", "signature", "doc_id")
-        .mapInArrow(lambda batches: _neighbours(batches, most), "a long, b long, block long")
+        .mapInArrow(lambda batches: _neighbours(batches, choose), "a long, b long, block long")
         .groupBy("a", "b")
         .agg(F.min("block").alias("block"))
         .checkpoint()
@@ -194,24 +223,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     alone.  A text of fewer than five words is one shingle.  An empty table
     gives an empty result, and further columns of ``docs`` are ignored.
 
-    The first search confirms the best few partners of each document, which
-    joins most of every component.  The second one takes the documents that had
-    any partner and confirms the best neighbours that are still in different
-    components, so that a partner is not left out for being one of many.
+    The first search confirms just enough pairs to join the documents of each
+    neighbourhood, which makes up most of every component without listing the
+    pairs of a large group.  The second one takes the documents that had any
+    partner and confirms the best neighbours that are still in different
+    components.
     """
     texts = docs.select("doc_id", "text")
     sketches = texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_key binary, signature binary").checkpoint()
     distinct = (
         sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature"))
     )
-    candidates = _candidates(distinct.withColumn("component_id", F.col("doc_id")), PARTNERS)
+    candidates = _candidates(distinct.withColumn("component_id", F.col("doc_id")), _forest)
     involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = texts.join(involved, "doc_id").mapInArrow(_sets, "doc_id long, shingles binary").checkpoint()
     components = connected_components(_links(candidates, sets))
 
     component = F.coalesce("component_id", "doc_id").alias("component_id")
     apart = distinct.join(involved, "doc_id").join(components, "doc_id", "left").select("doc_id", component, "signature")
-    more = _links(_candidates(apart, MORE_PARTNERS), sets)
+    more = _links(_candidates(apart, _best_partners), sets)
     components = connected_components(more.union(components.select("doc_id", "component_id")))
 
     groups = distinct.join(components, "doc_id", "left").select("set_key", component)
