@@ -1,74 +1,42 @@
 """A stored current panel, updated by district-year.
 
-The store is an append-only Parquet table partitioned by ``version`` and
-``year``.  It holds, for every ``(dist_code, year)``, the latest clean line
-delivered so far together with its ``loaded_at``, ``source_file`` and
-``line_no``.
-
-Merging a batch of clean lines reads the current rows of the years the
-batch touches, combines them with the batch, reduces them to the latest
-version per key and writes those years as one new version.  Nothing is
-overwritten or deleted: the current panel is, for every year, the rows of
-the newest version that wrote that year.  Readers find those versions from
-the partition values alone and dynamic partition pruning skips the rest.
-A merge whose job fails commits no files, so the store keeps its previous
-state.
-
-Merging is idempotent, and merging files one at a time in load order gives
-the same current panel as merging them all at once, because "latest version
-per key" is associative.
+The store is a folder of batches.  A merge appends the latest clean line of
+every ``(dist_code, year)`` of its input as one new batch and reads nothing
+that is stored already, so a late file costs only its own rows.  Readers take
+the greatest version per key over all batches.
+
+That choice does not depend on the order or the number of merges.  Merges may
+run at once or be repeated after a failure, and a batch that is still being
+written never hides older rows.  To compact a store that has gathered many
+batches, merge what ``read_store`` returns into a new one.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from croppanel.operators.deliveries import VERSION_COLUMNS, latest_versions
 from croppanel.schema import PANEL_COLUMNS, clean_panel_schema
 
-
-def _stored(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(store)
-    except AnalysisException:
-        return None
+_VERSION_TYPES = (T.TimestampType(), T.StringType(), T.LongType())
+STORE_SCHEMA = T.StructType(
+    clean_panel_schema().fields + [T.StructField(n, t) for n, t in zip(VERSION_COLUMNS, _VERSION_TYPES, strict=True)]
+)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The current panel: the 46 panel columns and the version columns."""
-    stored = spark.read.parquet(store)
-    # One row per year, bounded by the calendar.
-    newest = stored.groupBy("year").agg(F.max("version").alias("version"))
-    current = stored.join(F.broadcast(newest), ["year", "version"], "left_semi")
-    return current.select(
-        *[F.col(f.name).cast(f.dataType) for f in clean_panel_schema().fields], *VERSION_COLUMNS
-    )
+    return latest_versions(spark.read.schema(STORE_SCHEMA).parquet(store))
 
 
-def merge_into_store(spark: SparkSession, lines: DataFrame, store: str) -> int:
+def merge_into_store(spark: SparkSession, lines: DataFrame, store: str) -> str:
     """Update or insert the latest clean line of every district-year in ``lines``.
 
-    Returns the version number written.
+    Returns the name of the batch written.
     """
-    incoming = latest_versions(lines.select(*PANEL_COLUMNS, *VERSION_COLUMNS))
-    stored = _stored(spark, store)
-    if stored is None:
-        version, merged = 0, incoming
-    else:
-        version = stored.agg(F.max("version")).first()[0] + 1
-        # The distinct years of a batch are bounded by the calendar, so the list is broadcast.
-        years = F.broadcast(incoming.select("year").distinct())
-        current = read_store(spark, store).join(years, "year", "left_semi")
-        merged = latest_versions(current.unionByName(incoming))
-    # Rebalancing by year lets adaptive execution size the files of each year
-    # and split a year that holds much of the batch.
-    (
-        merged.withColumn("version", F.lit(version))
-        .hint("rebalance", "year")
-        .write.mode("append")
-        .partitionBy("version", "year")
-        .parquet(store)
-    )
-    return version
+    batch = uuid.uuid4().hex
+    latest_versions(lines.select(*PANEL_COLUMNS, *VERSION_COLUMNS)).write.parquet(f"{store}/batch={batch}")
+    return batch
