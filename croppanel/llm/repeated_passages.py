@@ -7,21 +7,22 @@ they stand, and long repeats turn into a few repeated phrases.
 
 Phrases are compared as a whole first.  A phrase that occurs twice is repeated
 in full.  Only where phrases share the text at their trigger but differ around
-it, at the ends of a repeat, are their windows compared one by one, and of equal
-phrases only one takes part.
+it, at the ends of a repeat, are they cut into runs of windows and compared
+again, and what still shares a part but differs is cut into single windows.  Of
+equal phrases or runs only one goes on to the next comparison.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from croppanel.llm.words import mix, span_hashes, text_bytes
+from croppanel.llm.words import span_hashes, text_bytes
 from croppanel.workspace import run_dir
 
 LENGTH = 200
@@ -29,11 +30,13 @@ LENGTH = 200
 REACH = 128
 GRAM = LENGTH - REACH + 1
 BLOCK = 1 << 19
+#: Windows in a run when phrases that differ are compared in parts.
+RUN = 16
 _PLACE = np.uint64((1 << 20) - 1)
 
 
-def phrases(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """First and last window start, hash at the trigger, and hash of each phrase of a text."""
+def phrases(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """First and last window start, distance from the first to the trigger, hash at the trigger, and hash of each phrase of a text."""
     for offset in range(0, len(data) - LENGTH + 1, BLOCK):
         part = data[offset : offset + BLOCK + LENGTH - 1]
         starts = np.arange(len(part) - GRAM + 1)
@@ -46,33 +49,55 @@ def phrases(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
         trigger = (lowest & _PLACE).astype(np.int64)
         first = np.flatnonzero(np.r_[True, trigger[1:] != trigger[:-1]])
         last = np.r_[first[1:], len(trigger)] - 1
-        yield first + offset, last + offset, hashes[trigger[first]].view(np.int64), span_hashes(part, first, last + LENGTH).view(np.int64)
+        core, phrase = hashes[trigger[first]], span_hashes(part, first, last + LENGTH)
+        yield first + offset, last + offset, trigger[first] - first, core.view(np.int64), phrase.view(np.int64)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "first", "last", "core", "phrase"]
+    names = ["doc_id", "first", "last", "reach", "part", "whole"]
     for batch in batches:
         for doc_id, data in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
             for columns in phrases(data):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), doc_id)), *map(pa.array, columns)], names)
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of the listed phrases of each text: doc_id, start, hash and whether the phrase occurs once."""
+def _phrase_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the listed phrases of each text, one row for each phrase."""
     for batch in batches:
         for k, data in enumerate(text_bytes(batch.column(1))):
-            first, last, core, single = (np.array(batch.column(c)[k].as_py(), np.int64) for c in range(2, 6))
-            sizes = last - first + 1
-            starts = np.repeat(first - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum())
-            hashes = np.zeros(len(starts), np.uint64)
-            for offset in range(0, len(data), BLOCK):
-                here = (starts >= offset) & (starts < offset + BLOCK)
-                if here.any():
-                    at = starts[here] - offset
-                    hashes[here] = span_hashes(data[offset : offset + BLOCK + LENGTH], at, at + LENGTH)
-            hashes = mix(hashes + np.repeat(core, sizes).view(np.uint64))
-            columns = [np.full(len(starts), batch.column(0)[k].as_py()), starts, hashes.view(np.int64), np.repeat(single, sizes)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "first", "window", "single"])
+            columns = [batch.column(c)[k].values for c in range(2, 6)]
+            spans = zip(columns[0].to_numpy(), columns[1].to_numpy(), strict=True)
+            texts = pa.array([data[first : last + LENGTH].tobytes() for first, last in spans], pa.binary())
+            ids = pa.array(np.full(len(texts), batch.column(0)[k].as_py()))
+            yield pa.RecordBatch.from_arrays([ids, columns[0], *columns, texts], ["doc_id", "phrase", "first", "last", "reach", "single", "text"])
+
+
+def _cut(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut ranges of windows into runs of ``size``, counted from the trigger so that equal windows are in like runs.
+
+    ``part`` is the hash of the bytes that all windows of a full run share, and
+    ``whole`` the hash of all bytes of the run.  Rows have the columns of
+    ``_phrase_texts``, and ``text`` starts at the window ``phrase``.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_id, phrase, first, last, reach, single = (batch.column(c).to_numpy() for c in range(6))
+            texts = list(text_bytes(batch.column(6)))
+            data = np.concatenate(texts) if texts else np.zeros(0, np.uint8)
+            trigger = first + reach
+            nearest = (trigger - last) // size
+            runs = (trigger - first) // size - nearest + 1
+            row = np.repeat(np.arange(len(runs)), runs)
+            end = trigger[row] - size * (nearest[row] + np.arange(len(row)) - np.repeat(np.cumsum(runs) - runs, runs))
+            low, high = np.maximum(first[row], end - size + 1), np.minimum(last[row], end)
+            moved = (np.cumsum([0, *map(len, texts)])[:-1] - phrase)[row]
+            part = span_hashes(data, end + moved, end + moved - size + 1 + LENGTH)
+            whole = span_hashes(data, low + moved, high + moved + LENGTH)
+            columns = [doc_id[row], phrase[row], low, high, trigger[row] - low, single[row], part.view(np.int64), whole.view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "phrase", "first", "last", "reach", "single", "part", "whole"])
+
+    return cut
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,27 +123,38 @@ def _stored(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def _compare(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pieces that occur again as a whole, and one of each kind of those that share only their ``part`` with others.
+
+    ``single`` is 1 for pieces not yet known to be repeated.
+    """
+    place = F.struct(*(c for c in pieces.columns if c not in ("part", "whole")))
+    kinds = _stored(pieces.groupBy("part", "whole").agg(F.min(place).alias("place"), F.count("*").alias("n")))
+    again = pieces.where("single = 1").join(kinds.where("n > 1").select("part", "whole"), ["part", "whole"], "left_semi")
+    unlike = kinds.groupBy("part").count().where("count > 1").select("part")
+    open_ones = kinds.join(unlike, "part", "left_semi").select("place.*", "n").withColumn("single", F.when(F.col("n") == 1, F.col("single")).otherwise(F.lit(0).cast("long")))
+    return again.select("doc_id", "first", "last"), open_ones.drop("n")
+
+
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """The ranges of 200-byte windows that also start elsewhere: ``doc_id``, ``first`` and ``last`` start."""
     texts = docs.select("doc_id", "text")
-    parsed = texts.mapInArrow(_parse, "doc_id long, first long, last long, core long, phrase long")
-    shared = parsed.groupBy("core").count().where("count > 1").select("core")
-    parsed = _stored(parsed.join(shared, "core", "left_semi"))
-
-    dictionary = parsed.groupBy("core", "phrase").agg(F.min(F.struct("doc_id", "first", "last")).alias("place"), F.count("*").alias("n")).checkpoint()
-    whole = parsed.join(dictionary.where("n > 1").select("core", "phrase"), ["core", "phrase"], "left_semi").select("doc_id", "first", "last")
-
-    unlike = dictionary.groupBy("core").count().where("count > 1").select("core")
-    compared = (
-        dictionary.join(unlike, "core", "left_semi")
-        .select("place.*", "core", (F.col("n") == 1).cast("long").alias("single"))
-        .groupBy("doc_id")
-        .agg(*(F.collect_list(c).alias(c) for c in ("first", "last", "core", "single")))
-    )
-    windows = _stored(texts.join(compared, "doc_id").mapInArrow(_windows, "doc_id long, first long, window long, single long"))
-    again = windows.groupBy("window").count().where("count > 1").select("window")
-    ends = windows.where("single = 1").join(again, "window", "left_semi").select("doc_id", "first", F.col("first").alias("last"))
-    return whole.union(ends)
+    parsed = texts.mapInArrow(_parse, "doc_id long, first long, last long, reach long, part long, whole long")
+    shared = parsed.groupBy("part").count().where("count > 1").select("part")
+    parsed = _stored(parsed.join(shared, "part", "left_semi"))
+    phrases, unlike = _compare(parsed.withColumn("single", F.lit(1).cast("long")))
+
+    columns = ("first", "last", "reach", "single")
+    listed = unlike.groupBy("doc_id").agg(*(F.collect_list(c).alias(c) for c in columns))
+    ranges = "doc_id long, phrase long, first long, last long, reach long, single long"
+    unlike = _stored(texts.join(listed, "doc_id").mapInArrow(_phrase_texts, f"{ranges}, text binary"))
+    runs, parts = _compare(_stored(unlike.mapInArrow(_cut(RUN), f"{ranges}, part long, whole long")))
+
+    parts = parts.join(unlike.select("doc_id", "phrase", "text"), ["doc_id", "phrase"]).select(unlike.columns)
+    windows = _stored(parts.mapInArrow(_cut(1), f"{ranges}, part long, whole long").select("doc_id", "first", "single", "whole"))
+    again = windows.groupBy("whole").count().where("count > 1").select("whole")
+    ends = windows.where("single = 1").join(again, "whole", "left_semi").select("doc_id", "first", F.col("first").alias("last"))
+    return phrases.union(runs).union(ends)
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
