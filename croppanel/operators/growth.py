@@ -24,7 +24,7 @@ therefore collapsed before ordering and regenerated afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from croppanel.functions.expressions import pct_change_or_zero, round_half_even
@@ -138,3 +138,40 @@ def row_positions(clean: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> D
         "source_file",
         "line_no",
     )
+
+
+def growth_outliers(panel: DataFrame, spread: float = 3.0) -> DataFrame:
+    """Growths further than ``spread`` quartile ranges outside a district's quartiles.
+
+    ``panel`` holds one clean row per district-year with ``source_file`` and
+    ``line_no``.  Growth compares a row with the district's previous year in
+    the panel, across gaps.  Windows hold one district's history.
+    """
+    history = Window.partitionBy("dist_code").orderBy("year")
+    paired = panel.select(
+        "dist_code",
+        "year",
+        "source_file",
+        "line_no",
+        *MEASURES,
+        F.row_number().over(history).alias("_nth"),
+        *[F.lag(m).over(history).alias(previous_name(m)) for m in MEASURES],
+    ).where(F.col("_nth") > 1)
+    per_crop = F.array(*[F.struct(F.lit(c).alias("crop"), crop_growth(c).alias("growth")) for c in CROPS])
+    growths = paired.select("dist_code", "year", "source_file", "line_no", F.inline(per_crop))
+    quartiles = F.percentile("growth", F.array(F.lit(0.25), F.lit(0.75))).over(Window.partitionBy("dist_code", "crop"))
+    q1, q3 = F.col("_q")[0], F.col("_q")[1]
+    return (
+        growths.withColumn("_q", quartiles)
+        .select(
+            "dist_code",
+            "year",
+            "crop",
+            "growth",
+            (q1 - spread * (q3 - q1)).alias("low"),
+            (q3 + spread * (q3 - q1)).alias("high"),
+            "source_file",
+            "line_no",
+        )
+        .where((F.col("growth") < F.col("low")) | (F.col("growth") > F.col("high")))
+    )

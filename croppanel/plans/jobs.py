@@ -10,6 +10,7 @@ names one, and return what they wrote, read back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,26 @@ from pyspark.sql import functions as F
 from croppanel.operators import cleaning, deliveries, growth, headers, profiling
 from croppanel.operators.ordering import DEFAULT_CHUNK_LINES
 from croppanel.plans import reports as R
+from croppanel.plans.dashboard import DASHBOARD_EXTRACT, publish_dashboard
 from croppanel.plans.pipelines import export_enriched_panel, write_clean_panel
 from croppanel.schema import NUMERIC_PANEL_COLUMNS, PANEL_COLUMNS
 from croppanel.sources.catalog import load_stats_table, reject_reason
 from croppanel.sources.panel_store import merge_into_store, read_store
-from croppanel.sources.tables import read_headers, read_raw, read_stats
+from croppanel.sources.sql import run_sql
+from croppanel.sources.tables import STATS_TABLE, read_headers, read_raw, read_stats
 from croppanel.workspace import run_dir
 
+
+def _on_statistics(report: Callable[[DataFrame], DataFrame], purpose: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that runs ``report`` on the statistics table of a data folder."""
+
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return report(read_stats(spark, data_dir))
+
+    job.__name__, job.__doc__ = report.__name__, purpose
+    return job
+
+
 # --- cleaning and enrichment of raw deliveries -----------------------------
 
 
@@ -96,6 +110,22 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_audit(read_raw(spark, data_dir))
 
 
+def district_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One agreed spelling of the names of each district code."""
+    return deliveries.district_directory(read_raw(spark, data_dir))
+
+
+def district_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of years that a district lacks in the clean panel, to be requested again."""
+    return deliveries.year_gaps(read_raw(spark, data_dir))
+
+
+def district_growth_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District-years whose crop growth lies far outside the district's usual range."""
+    clean = cleaning.clean_lines(read_raw(spark, data_dir), keep=deliveries.VERSION_COLUMNS)
+    return growth.growth_outliers(deliveries.latest_versions(clean))
+
+
 # --- header checks ----------------------------------------------------------
 
 
@@ -170,9 +200,7 @@ def negative_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- row-level views of the statistics table -------------------------------
 
 
-def panel_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics table with one row per row and crop measure."""
-    return R.panel_long_form(read_stats(spark, data_dir))
+panel_long_form = _on_statistics(R.panel_long_form, "The statistics table with one row per row and crop measure.")
 
 
 def fill_missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,205 +213,55 @@ def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.complete_rows(read_stats(spark, data_dir))
 
 
-def distinct_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics table with exact repeats removed."""
-    return R.distinct_panel_rows(read_stats(spark, data_dir))
-
-
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five statistics rows in a fixed order."""
-    return R.preview_rows(read_stats(spark, data_dir))
-
-
-def global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count, year range and each crop's production over the whole table."""
-    return R.global_totals(read_stats(spark, data_dir))
-
-
-def district_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct district codes and names per state, with row counts."""
-    return R.district_counts_by_state(read_stats(spark, data_dir))
+distinct_panel_rows = _on_statistics(R.distinct_panel_rows, "The statistics table with exact repeats removed.")
+preview_rows = _on_statistics(R.preview_rows, "The first five statistics rows in a fixed order.")
+global_totals = _on_statistics(R.global_totals, "Row count, year range and each crop's production over the whole table.")
+district_counts_by_state = _on_statistics(R.district_counts_by_state, "Distinct district codes and names per state, with row counts.")
 
 
 # --- chart summaries --------------------------------------------------------
 
 
-def top_rice_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven largest rice-producing states."""
-    return R.top_rice_states(read_stats(spark, data_dir))
-
-
-def top_rice_states_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven largest rice-producing states with chart labels."""
-    return R.top_rice_states_labelled(read_stats(spark, data_dir))
-
-
-def top_wheat_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five largest wheat-producing states."""
-    return R.top_wheat_states(read_stats(spark, data_dir))
-
-
-def top_wheat_states_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five largest wheat states with their shares of the national and shown totals."""
-    return R.top_wheat_states_share(read_stats(spark, data_dir))
-
-
-def top_oilseed_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five largest oilseed-producing states."""
-    return R.top_oilseed_states(read_stats(spark, data_dir))
-
-
-def top_sunflower_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven largest sunflower-producing states."""
-    return R.top_sunflower_states(read_stats(spark, data_dir))
-
-
-def top_groundnut_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven largest groundnut-producing states."""
-    return R.top_groundnut_states(read_stats(spark, data_dir))
-
-
-def sugarcane_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National sugarcane production per year."""
-    return R.sugarcane_trend(read_stats(spark, data_dir))
-
-
-def rice_wheat_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National rice and wheat production per year."""
-    return R.rice_wheat_trend(read_stats(spark, data_dir))
-
-
-def millet_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National pearl and finger millet production per year."""
-    return R.millet_trend(read_stats(spark, data_dir))
-
-
-def sorghum_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National kharif and rabi sorghum production per year."""
-    return R.sorghum_season_trend(read_stats(spark, data_dir))
-
-
-def state_rice_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rice production of every West Bengal district name."""
-    return R.state_rice_by_district(read_stats(spark, data_dir))
-
-
-def top_wheat_years_since(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest national wheat years since 1990."""
-    return R.top_wheat_years_since(read_stats(spark, data_dir))
-
-
-def top_wheat_years_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest wheat years in Uttar Pradesh."""
-    return R.top_wheat_years_in_state(read_stats(spark, data_dir))
-
-
-def soybean_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top soybean states with area and production per unit area."""
-    return R.soybean_efficiency(read_stats(spark, data_dir))
-
-
-def oilseed_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top oilseed states with area and production per unit area."""
-    return R.oilseed_efficiency(read_stats(spark, data_dir))
-
-
-def area_production_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Area and production of rice, wheat and maize for every row."""
-    return R.area_production_points(read_stats(spark, data_dir))
-
-
-def area_production_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least-squares lines of production on area for rice, wheat and maize."""
-    return R.area_production_fit(read_stats(spark, data_dir))
-
-
-def area_production_fit_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those lines with 95% bootstrap bands on a grid of areas."""
-    return R.area_production_fit_band(read_stats(spark, data_dir))
-
-
-def area_production_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlation of area and production for rice, wheat and maize."""
-    return R.area_production_correlation(read_stats(spark, data_dir))
-
-
-def state_yield_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean rice and wheat yield per state."""
-    return R.state_yield_comparison(read_stats(spark, data_dir))
-
-
-def state_yield_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean rice and wheat yield per state, one row per crop."""
-    return R.state_yield_long(read_stats(spark, data_dir))
-
-
-def sugarcane_mean_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean district sugarcane production per year with bootstrap intervals."""
-    return R.sugarcane_mean_trend(read_stats(spark, data_dir))
-
-
-def rice_wheat_mean_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean district rice and wheat production per year with bootstrap intervals."""
-    return R.rice_wheat_mean_trend(read_stats(spark, data_dir))
-
-
-def millet_mean_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean district millet production per year with bootstrap intervals."""
-    return R.millet_mean_trend(read_stats(spark, data_dir))
-
-
-def sorghum_season_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean district sorghum production per year and season with bootstrap intervals."""
-    return R.sorghum_season_mean(read_stats(spark, data_dir))
-
-
-def area_yield_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlation of area and yield for every crop."""
-    return R.area_yield_correlation(read_stats(spark, data_dir))
-
-
-def crop_area_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total area, mean area and mean yield of every crop."""
-    return R.crop_area_comparison(read_stats(spark, data_dir))
+top_rice_states = _on_statistics(R.top_rice_states, "The seven largest rice-producing states.")
+top_rice_states_labelled = _on_statistics(R.top_rice_states_labelled, "The seven largest rice-producing states with chart labels.")
+top_wheat_states = _on_statistics(R.top_wheat_states, "The five largest wheat-producing states.")
+top_wheat_states_share = _on_statistics(R.top_wheat_states_share, "The five largest wheat states with their shares of the national and shown totals.")
+top_oilseed_states = _on_statistics(R.top_oilseed_states, "The five largest oilseed-producing states.")
+top_sunflower_states = _on_statistics(R.top_sunflower_states, "The seven largest sunflower-producing states.")
+top_groundnut_states = _on_statistics(R.top_groundnut_states, "The seven largest groundnut-producing states.")
+sugarcane_trend = _on_statistics(R.sugarcane_trend, "National sugarcane production per year.")
+rice_wheat_trend = _on_statistics(R.rice_wheat_trend, "National rice and wheat production per year.")
+millet_trend = _on_statistics(R.millet_trend, "National pearl and finger millet production per year.")
+sorghum_season_trend = _on_statistics(R.sorghum_season_trend, "National kharif and rabi sorghum production per year.")
+state_rice_by_district = _on_statistics(R.state_rice_by_district, "Rice production of every West Bengal district name.")
+top_wheat_years_since = _on_statistics(R.top_wheat_years_since, "The ten largest national wheat years since 1990.")
+top_wheat_years_in_state = _on_statistics(R.top_wheat_years_in_state, "The ten largest wheat years in Uttar Pradesh.")
+soybean_efficiency = _on_statistics(R.soybean_efficiency, "Top soybean states with area and production per unit area.")
+oilseed_efficiency = _on_statistics(R.oilseed_efficiency, "Top oilseed states with area and production per unit area.")
+area_production_points = _on_statistics(R.area_production_points, "Area and production of rice, wheat and maize for every row.")
+area_production_fit = _on_statistics(R.area_production_fit, "Least-squares lines of production on area for rice, wheat and maize.")
+area_production_fit_band = _on_statistics(R.area_production_fit_band, "Those lines with 95% bootstrap bands on a grid of areas.")
+area_production_correlation = _on_statistics(R.area_production_correlation, "Correlation of area and production for rice, wheat and maize.")
+state_yield_comparison = _on_statistics(R.state_yield_comparison, "Mean rice and wheat yield per state.")
+state_yield_long = _on_statistics(R.state_yield_long, "Mean rice and wheat yield per state, one row per crop.")
+sugarcane_mean_trend = _on_statistics(R.sugarcane_mean_trend, "Mean district sugarcane production per year with bootstrap intervals.")
+rice_wheat_mean_trend = _on_statistics(R.rice_wheat_mean_trend, "Mean district rice and wheat production per year with bootstrap intervals.")
+millet_mean_trend = _on_statistics(R.millet_mean_trend, "Mean district millet production per year with bootstrap intervals.")
+sorghum_season_mean = _on_statistics(R.sorghum_season_mean, "Mean district sorghum production per year and season with bootstrap intervals.")
+area_yield_correlation = _on_statistics(R.area_yield_correlation, "Correlation of area and yield for every crop.")
+crop_area_comparison = _on_statistics(R.crop_area_comparison, "Total area, mean area and mean yield of every crop.")
 
 
 # --- SQL summaries ----------------------------------------------------------
 
 
-def rice_top_states_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year, the states ranked up to 3 by rice production."""
-    return R.rice_top_states_per_year(read_stats(spark, data_dir))
-
-
-def wheat_yield_increase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Districts whose wheat yield rose most over the latest five years."""
-    return R.wheat_yield_increase(read_stats(spark, data_dir))
-
-
-def oilseed_growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """States with the highest oilseed growth over the latest five years."""
-    return R.oilseed_growth_rate(read_stats(spark, data_dir))
-
-
-def district_area_production_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean area and production of the first ten districts by code."""
-    return R.district_area_production_avg(read_stats(spark, data_dir))
-
-
-def district_area_production_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total area and production of the first ten districts by code."""
-    return R.district_area_production_sum(read_stats(spark, data_dir))
-
-
-def cotton_top_state_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five largest state-year cotton totals."""
-    return R.cotton_top_state_years(read_stats(spark, data_dir))
-
-
-def groundnut_top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten district names with the most groundnut in 1996."""
-    return R.groundnut_top_districts(read_stats(spark, data_dir))
+rice_top_states_per_year = _on_statistics(R.rice_top_states_per_year, "Per year, the states ranked up to 3 by rice production.")
+wheat_yield_increase = _on_statistics(R.wheat_yield_increase, "Districts whose wheat yield rose most over the latest five years.")
+oilseed_growth_rate = _on_statistics(R.oilseed_growth_rate, "States with the highest oilseed growth over the latest five years.")
+district_area_production_avg = _on_statistics(R.district_area_production_avg, "Mean area and production of the first ten districts by code.")
+district_area_production_sum = _on_statistics(R.district_area_production_sum, "Total area and production of the first ten districts by code.")
+cotton_top_state_years = _on_statistics(R.cotton_top_state_years, "The five largest state-year cotton totals.")
+groundnut_top_districts = _on_statistics(R.groundnut_top_districts, "The ten district names with the most groundnut in 1996.")
 
 
 def groundnut_all_districts(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
@@ -391,56 +269,29 @@ def groundnut_all_districts(spark: SparkSession, data_dir: str, year: int = 2020
     return R.groundnut_all_districts(read_stats(spark, data_dir), year)
 
 
-def groundnut_years_available(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Years with a reported groundnut production value."""
-    return R.groundnut_years_available(read_stats(spark, data_dir))
-
-
-def maize_yield_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean maize yield of the ten latest years."""
-    return R.maize_yield_by_year(read_stats(spark, data_dir))
-
-
-def oilseed_area_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten states with the most oilseed area."""
-    return R.oilseed_area_by_state(read_stats(spark, data_dir))
-
-
-def rice_yield_top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten district names with the largest summed rice yield."""
-    return R.rice_yield_top_districts(read_stats(spark, data_dir))
-
-
-def wheat_rice_top_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly wheat and rice totals of the five top rice states."""
-    return R.wheat_rice_top_states(read_stats(spark, data_dir))
-
-
-def wheat_rice_listed_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly wheat and rice totals of five named states."""
-    return R.wheat_rice_listed_states(read_stats(spark, data_dir))
-
-
-def district_area_production_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per district, correlation of area and production by crop."""
-    return R.district_area_production_correlation(read_stats(spark, data_dir))
-
-
-def cotton_top_states_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year-over-year cotton growth in the five top cotton states."""
-    return R.cotton_top_states_yearly_growth(read_stats(spark, data_dir))
+groundnut_years_available = _on_statistics(R.groundnut_years_available, "Years with a reported groundnut production value.")
+maize_yield_by_year = _on_statistics(R.maize_yield_by_year, "Mean maize yield of the ten latest years.")
+oilseed_area_by_state = _on_statistics(R.oilseed_area_by_state, "The ten states with the most oilseed area.")
+rice_yield_top_districts = _on_statistics(R.rice_yield_top_districts, "The ten district names with the largest summed rice yield.")
+wheat_rice_top_states = _on_statistics(R.wheat_rice_top_states, "Yearly wheat and rice totals of the five top rice states.")
+wheat_rice_listed_states = _on_statistics(R.wheat_rice_listed_states, "Yearly wheat and rice totals of five named states.")
+district_area_production_correlation = _on_statistics(R.district_area_production_correlation, "Per district, correlation of area and production by crop.")
+cotton_top_states_yearly_growth = _on_statistics(R.cotton_top_states_yearly_growth, "Year-over-year cotton growth in the five top cotton states.")
+wheat_rice_top_states_last_decade = _on_statistics(R.wheat_rice_top_states_last_decade, "Yearly wheat and rice totals over the latest decade for its top rice states.")
+district_yield_trend = _on_statistics(R.district_yield_trend, "Per district and crop, the least-squares change of yield per year.")
+sorghum_by_state = _on_statistics(R.sorghum_by_state, "Kharif and rabi sorghum production per state and year.")
+state_crop_share_by_year = _on_statistics(R.state_crop_share_by_year, "Each state's share of national production per crop and year.")
+district_crop_ranking = _on_statistics(R.district_crop_ranking, "Districts ranked within each crop by production and by yield.")
 
 
-def wheat_rice_top_states_last_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly wheat and rice totals over the latest decade for its top rice states."""
-    return R.wheat_rice_top_states_last_decade(read_stats(spark, data_dir))
+# --- the dashboard ----------------------------------------------------------
 
 
-def district_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per district and crop, the least-squares change of yield per year."""
-    return R.district_yield_trend(read_stats(spark, data_dir))
+def run_sql_text(spark: SparkSession, data_dir: str, query: str = DASHBOARD_EXTRACT) -> DataFrame:
+    """The result of a caller's SQL text, which sees the statistics table as ``district_crop_stats``."""
+    return run_sql(spark, read_stats(spark, data_dir), query, view=STATS_TABLE)
 
 
-def sorghum_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kharif and rabi sorghum production per state and year."""
-    return R.sorghum_by_state(read_stats(spark, data_dir))
+def dashboard_refresh(spark: SparkSession, data_dir: str, view: str = "dashboard", out_dir: str | None = None) -> DataFrame:
+    """Write all dashboard reports as one table and point ``view`` at it, in place of the previous one."""
+    return publish_dashboard(read_stats(spark, data_dir), view, out_dir or run_dir(spark, "dashboard"))

@@ -617,3 +617,57 @@ def distinct_panel_rows(stats: DataFrame) -> DataFrame:
 def preview_rows(stats: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows ordered by every column in table order, nulls first."""
     return first_k(stats.select(*PANEL_COLUMNS), n, list(PANEL_COLUMNS))
+
+
+def state_crop_share_by_year(stats: DataFrame, crops: Sequence[str] = CROPS) -> DataFrame:
+    """Each state's production and its percentage of the year's national total, per crop.
+
+    The national total includes rows whose state is null, which get no row of
+    their own.  The window holds one row per state of a year.
+    """
+    cols = {c: measure(c, "production") for c in crops}
+    totals = group_sums(stats.where(F.col("year").isNotNull()), ["year", "state_name"], cols, empty_as_zero=True)
+    national = Window.partitionBy("year")
+    rows = [
+        F.struct(
+            F.lit(c).alias("crop"),
+            F.col(c).alias("production"),
+            safe_divide(F.col(c).cast("double") * 100, F.col(f"_all_{c}")).alias("pct_of_total"),
+        )
+        for c in crops
+    ]
+    return (
+        totals.select("*", *[F.sum(c).over(national).alias(f"_all_{c}") for c in crops])
+        .where(F.col("state_name").isNotNull())
+        .select("year", "state_name", F.inline(F.array(*rows)))
+        .select("crop", "year", "state_name", "production", "pct_of_total")
+    )
+
+
+def district_crop_ranking(stats: DataFrame, crops: Sequence[str] = CROPS) -> DataFrame:
+    """Districts ranked within each crop by all-time production and by production per unit area.
+
+    Equal values share a rank and leave a gap.  A district without area has no
+    yield and no yield rank.  The windows hold one row per district.
+    """
+    cols = {measure(c, m): measure(c, m) for c in crops for m in ("area", "production")}
+    totals = group_sums(stats, ["dist_code"], cols, drop_null_keys=True, empty_as_zero=True)
+    rows = [
+        F.struct(F.lit(c).alias("crop"), F.col(measure(c, "production")).alias("production"), F.col(measure(c, "area")).alias("area"))
+        for c in crops
+    ]
+    by_yield = F.when(F.col("area") > 0, safe_divide(F.col("production"), F.col("area")))
+    ranked = totals.select(F.col("dist_code").cast("bigint"), F.inline(F.array(*rows))).withColumn("crop_yield", by_yield)
+
+    def rank(column: str):
+        return F.rank().over(Window.partitionBy("crop").orderBy(F.col(column).desc_nulls_last()))
+
+    return ranked.select(
+        "crop",
+        "dist_code",
+        "production",
+        "area",
+        "crop_yield",
+        rank("production").alias("production_rank"),
+        F.when(F.col("crop_yield").isNotNull(), rank("crop_yield")).alias("yield_rank"),
+    )

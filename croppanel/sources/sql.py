@@ -2,8 +2,8 @@
 
 The panel is registered as a temporary view (``agri`` by default) and the
 text goes through ``spark.sql`` with optional named parameters, so literal
-values never need to be spliced into the text.  Errors are raised, not
-turned into empty results.
+values never need to be spliced into the text.  A text that Spark rejects
+is reported together with its error, never turned into an empty result.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,4 +24,8 @@ def run_sql(
 ) -> DataFrame:
     """Register ``panel`` as ``view`` and run ``query`` with named ``args``."""
     panel.createOrReplaceTempView(view)
-    return spark.sql(query, args=dict(args) if args else None)
+    try:
+        return spark.sql(query, args=dict(args) if args else None)
+    except AnalysisException as error:
+        error.add_note(f"The query text was:\n{query}")
+        raise
