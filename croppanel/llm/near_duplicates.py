@@ -227,7 +227,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     neighbourhood, which makes up most of every component without listing the
     pairs of a large group.  The second one takes the documents that had any
     partner and confirms the best neighbours that are still in different
-    components.
+    components.  It is repeated until it finds no link, so partners that had no
+    place in a document's list get one once the better ones have joined it.
     """
     texts = docs.select("doc_id", "text")
     sketches = texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_key binary, signature binary").checkpoint()
@@ -240,9 +241,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     components = connected_components(_links(candidates, sets))
 
     component = F.coalesce("component_id", "doc_id").alias("component_id")
-    apart = distinct.join(involved, "doc_id").join(components, "doc_id", "left").select("doc_id", component, "signature")
-    more = _links(_candidates(apart, _best_partners), sets)
-    components = connected_components(more.union(components.select("doc_id", "component_id")))
+    while True:
+        apart = distinct.join(involved, "doc_id").join(components, "doc_id", "left").select("doc_id", component, "signature")
+        more = _links(_candidates(apart, _best_partners), sets).checkpoint()
+        if more.isEmpty():
+            break
+        components = connected_components(more.union(components.select("doc_id", "component_id")))
 
     groups = distinct.join(components, "doc_id", "left").select("set_key", component)
     return (
