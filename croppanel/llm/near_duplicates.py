@@ -11,12 +11,16 @@ the longest common prefix are neighbours whatever the length of that prefix: a
 crowded region is searched at a greater depth than a sparse one.  Neighbours
 whose signatures agree often enough are candidates, and every candidate pair is
 confirmed on the full shingle sets.
+
+What the neighbours do not join is compared in full: all rows that share a
+prefix meet in cells of bounded size, and every candidate pair that still lies
+in two components is confirmed once.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +36,12 @@ MIN_PERCENT = 75
 VALUES = 64
 #: Sorted orders, and the values that neighbours must share at the start of one.
 ORDERS, MIN_DEPTH = 16, 3
-#: Rows compared with each other at a time, hubs carried on within a region,
-#: and candidate partners kept for each row and order in the second search.
-BLOCK, HUBS, PARTNERS = 128, 16, 16
+#: Bytes of the signature between the starts of two orders.
+STEP = 2 * VALUES // ORDERS
+#: Rows compared with each other at a time in the first search, and hubs carried on within a region.
+BLOCK, HUBS = 128, 16
+#: Rows, and shingles of these rows, that one half of a cell holds in the second search, about.
+CELL_ROWS, CELL_SHINGLES = 4096, 1 << 23
 #: Agreeing values that make a candidate: four standard deviations below 75 %.
 MIN_AGREE = 34
 
@@ -69,34 +76,23 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _agreement(groups: np.ndarray, values: np.ndarray, new: int) -> np.ndarray:
-    """How many values candidates share, for the rows from ``new`` on with all rows; 0 for other pairs and within a group."""
-    agree = np.zeros((len(groups) - new, len(groups)), np.uint8)
+def _values(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), ">u2").reshape(-1, VALUES).astype(np.uint16)
+
+
+def _agreement(values: np.ndarray, new: int) -> np.ndarray:
+    """How many values candidates share, for the rows from ``new`` on with all rows; 0 for other pairs."""
+    agree = np.zeros((len(values) - new, len(values)), np.uint8)
     for k in range(VALUES):
         agree += values[new:, None, k] == values[None, :, k]
-    agree[(agree < MIN_AGREE) | (groups[new:, None] == groups[None, :])] = 0
-    both = np.zeros((len(groups), len(groups)), np.int16)
+    agree[agree < MIN_AGREE] = 0
+    agree[np.arange(len(agree)), np.arange(new, len(values))] = 0
+    both = np.zeros((len(values), len(values)), np.int16)
     both[new:], both[:, new:] = agree, agree.T
     return both
 
 
-def _best_partners(agree: np.ndarray, members: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The most similar candidates of each row in components that are no rarer than its own.
-
-    ``found`` carries the similarity up to which a row has enough partners from
-    earlier blocks, so a row that is compared with a large component lists its
-    best members only.
-    """
-    agree = np.where((members[:, None] <= members[None, :]) & (agree > found[:, None]), agree, 0)
-    best = np.argsort(-agree, 1, kind="stable")[:, :PARTNERS]
-    row = np.repeat(np.arange(len(agree)), best.shape[1])
-    if best.shape[1] == PARTNERS:
-        np.maximum(found, agree[np.arange(len(agree)), best[:, -1]], out=found)
-    good = agree[row, best.ravel()] > 0
-    return row[good], best.ravel()[good]
-
-
-def _forest(agree: np.ndarray, members: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _forest(agree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The fewest pairs that join all rows which candidates connect, the most similar pairs first."""
     best, source, pairs = np.where(agree.any(0), 0, -1), np.zeros(len(agree), np.int64), []
     while best.max() >= 0:
@@ -109,67 +105,61 @@ def _forest(agree: np.ndarray, members: np.ndarray, found: np.ndarray) -> tuple[
     return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], choose: Callable) -> Iterator[pa.RecordBatch]:
-    """The candidates among sorted rows that ``choose`` takes.
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The candidates among sorted rows that join each neighbourhood.
 
     Each region of rows with a common prefix is read block by block.  Some rows
     join the next block, so that a region of any size is searched in bounded
-    memory: the last ones, and the hubs, which are those of the rarest
-    components and, among these, the best connected.
+    memory: the last ones, and the hubs, which are the best connected.
     """
     region, kept = None, None
     for batch in batches:
-        ids, groups = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        values = np.frombuffer(b"".join(batch.column(3).to_pylist()), ">u2").reshape(-1, VALUES).astype(np.uint16)
-        orders = batch.column(2).to_numpy()
+        ids, orders = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        values = _values(batch.column(2))
         prefix = np.column_stack([orders.astype(np.uint16), values[:, :MIN_DEPTH]])
         starts = np.flatnonzero(np.r_[True, (prefix[1:] != prefix[:-1]).any(1)])
         left, right, block = [ids[:0]], [ids[:0]], [ids[:0]]
         for start, end in zip(starts, np.r_[starts[1:], len(ids)], strict=True):
             if kept is None or region != tuple(prefix[start]):
-                region, kept = tuple(prefix[start]), (ids[:0], groups[:0], values[:0], np.zeros(0, np.int64), np.zeros(0, np.int16))
+                region, kept = tuple(prefix[start]), (ids[:0], values[:0], np.zeros(0, np.int64))
             if end - start == 1 and end < len(ids) and not len(kept[0]):
                 continue
             for at in range(start, end, BLOCK):
                 rows = slice(at, min(end, at + BLOCK))
-                joined = [np.concatenate([old, new[rows]]) for old, new in zip(kept, (ids, groups, values), strict=False)]
+                joined = [np.concatenate([old, new[rows]]) for old, new in zip(kept, (ids, values), strict=False)]
                 new = len(kept[0])
-                _, component, members = np.unique(joined[1], return_inverse=True, return_counts=True)
-                members, found = members[component], np.r_[kept[4], np.zeros(len(joined[0]) - new, np.int16)]
-                agree = _agreement(*joined[1:], new)
-                a, b = choose(agree, members, found)
+                agree = _agreement(joined[1], new)
+                a, b = _forest(agree)
                 left.append(joined[0][a])
                 right.append(joined[0][b])
                 block.append(np.full(len(a), ids[at] * ORDERS + orders[at]))
                 degree = (agree > 0).sum(0)
-                degree[:new] += kept[3]
-                hubs = np.lexsort((-degree, members))[:HUBS]
+                degree[:new] += kept[2]
+                hubs = np.argsort(-degree, kind="stable")[:HUBS]
                 keep = np.union1d(hubs, np.arange(max(0, len(degree) - HUBS), len(degree)))
-                kept = (*(x[keep] for x in joined), degree[keep], found[keep])
+                kept = (*(x[keep] for x in joined), degree[keep])
         a, b = np.concatenate(left), np.concatenate(right)
         pairs = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b), np.concatenate(block)]), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in pairs.T.copy()], ["a", "b", "block"])
 
 
-def _candidates(signatures: DataFrame, choose: Callable) -> DataFrame:
-    """Pairs of neighbours in the sorted orders of (doc_id, component_id, signature) that lie in different components.
+def _candidates(signatures: DataFrame) -> DataFrame:
+    """Pairs of neighbours in the sorted orders of (doc_id, signature).
 
     ``block`` names a small group of documents among which the pair was found.
     """
-    step = 2 * VALUES // ORDERS
     return (
         signatures.withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))))
         .select(
             "doc_id",
-            "component_id",
             "order",
             F.concat(
-                F.expr(f"substring(signature, order * {step} + 1)"), F.expr(f"substring(signature, 1, order * {step})")
+                F.expr(f"substring(signature, order * {STEP} + 1)"), F.expr(f"substring(signature, 1, order * {STEP})")
             ).alias("signature"),
         )
         .repartitionByRange("order", "signature")
         .sortWithinPartitions("order", "signature", "doc_id")
-        .mapInArrow(lambda batches: _neighbours(batches, choose), "a long, b long, block long")
+        .mapInArrow(_neighbours, "a long, b long, block long")
         .groupBy("a", "b")
         .agg(F.min("block").alias("block"))
         .checkpoint()
@@ -184,6 +174,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingle sets of the documents that occur in ``wanted``."""
+    return texts.join(wanted.select("doc_id").distinct(), "doc_id").mapInArrow(_sets, "doc_id long, shingles binary")
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Linked pairs from rows sorted by block, each block's shingle sets before its pairs."""
     current, sets = None, {}
@@ -214,6 +209,125 @@ def _links(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _cells(signatures: DataFrame) -> DataFrame:
+    """The rows of (doc_id, component_id, n_shingles, signature) that share a prefix with another component, dealt to cells.
+
+    A region of any size is cut into parts, and each two parts meet in a cell.
+    Rows of a cell are to be compared when their ``side`` is opposite, or 0.
+    """
+    rows = signatures.withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1)))).select(
+        "doc_id",
+        "component_id",
+        "n_shingles",
+        "order",
+        F.xxhash64("order", F.expr(f"substring(signature, order * {STEP} + 1, {2 * MIN_DEPTH})")).alias("region"),
+    )
+    parts = F.ceil(F.greatest(F.count("*") / CELL_ROWS, F.sum("n_shingles") / CELL_SHINGLES))
+    regions = (
+        rows.groupBy("region")
+        .agg(parts.alias("parts"), F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+        .where("low < high")
+        .select("region", "parts")
+    )
+    return (
+        rows.join(regions, "region")
+        .withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
+        .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+        .select(
+            F.xxhash64("region", F.least("part", "other"), F.greatest("part", "other")).alias("cell"),
+            "doc_id",
+            "component_id",
+            "order",
+            F.signum(F.col("part") - F.col("other")).cast("int").alias("side"),
+        )
+        .join(signatures.select("doc_id", "signature"), "doc_id")
+        .select("cell", "doc_id", "component_id", "order", "side", "signature")
+    )
+
+
+def _by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each cell, from rows sorted by cell."""
+    rest = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        cells = batch.column(0).to_numpy()
+        starts = np.r_[0, np.flatnonzero(cells[1:] != cells[:-1]) + 1, len(cells)]
+        for start, end in zip(starts[:-1], starts[1:], strict=True):
+            if rest and rest[-1].column(0)[0].as_py() != cells[start]:
+                yield pa.Table.from_batches(rest)
+                rest = []
+            rest.append(batch.slice(start, end - start))
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+class _Cell:
+    """The rows of a cell as arrays."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.ids, self.components, self.orders, self.sides = (rows.column(k).to_numpy().copy() for k in range(1, 5))
+        self.values = _values(rows.column(5))
+
+    def open_pairs(self, row: int) -> np.ndarray:
+        """Later rows that are candidates for ``row`` in another component, unless an earlier order brings the two together."""
+        later = row + 1 + np.flatnonzero((self.components[row + 1 :] != self.components[row]) & (self.sides[row + 1 :] == -self.sides[row]))
+        same = self.values[later] == self.values[row]
+        often = np.count_nonzero(same, axis=1) >= MIN_AGREE
+        first = same[often].reshape(-1, ORDERS, VALUES // ORDERS)[:, :, :MIN_DEPTH].all(2).argmax(1)
+        return later[often][first == self.orders[row]]
+
+
+def _undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each cell that have a candidate in another component."""
+    for rows in _by_cell(batches):
+        cell, found = _Cell(rows), np.zeros(len(rows), bool)
+        for row in range(len(rows) - 1):
+            others = cell.open_pairs(row)
+            found[others] = True
+            found[row] |= len(others) > 0
+        if found.any():
+            yield from rows.filter(pa.array(found)).to_batches()
+
+
+def _join_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that join the components of each cell; every candidate pair is confirmed unless its components are joined already."""
+    for rows in _by_cell(batches):
+        cell, left, right = _Cell(rows), [], []
+        sets = [np.frombuffer(data.tobytes(), np.uint64) for data in text_bytes(rows.column(6))]
+        sizes = np.array([len(s) for s in sets])
+        names = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+        own = np.zeros(sizes.sum(), bool)
+        for row in range(len(rows) - 1):
+            others = cell.open_pairs(row)
+            if not len(others):
+                continue
+            own[names[row]] = True
+            shared = own[np.concatenate([names[k] for k in others])]
+            common = np.add.reduceat(shared, np.r_[0, np.cumsum(sizes[others])[:-1]], dtype=np.int64)
+            own[names[row]] = False
+            linked = others[100 * common >= MIN_PERCENT * (sizes[row] + sizes[others] - common)]
+            joined, first = np.unique(cell.components[linked], return_index=True)
+            left += [cell.ids[row]] * len(first)
+            right += cell.ids[linked[first]].tolist()
+            cell.components[np.isin(cell.components, joined)] = cell.components[row]
+        if left:
+            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+
+
+def _remaining_links(signatures: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between the components of (doc_id, component_id, n_shingles, signature), enough to join all that belong together."""
+    cells = _cells(signatures)
+    undecided = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_undecided, cells.schema).checkpoint()
+    return (
+        undecided.join(_shingle_sets(texts, undecided), "doc_id")
+        .select(*cells.columns, "shingles")
+        .repartition("cell")
+        .sortWithinPartitions("cell")
+        .mapInArrow(_join_cells, "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The component of every document.
 
@@ -225,28 +339,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     The first search confirms just enough pairs to join the documents of each
     neighbourhood, which makes up most of every component without listing the
-    pairs of a large group.  The second one takes the documents that had any
-    partner and confirms the best neighbours that are still in different
-    components.  It is repeated until it finds no link, so partners that had no
-    place in a document's list get one once the better ones have joined it.
+    pairs of a large group.  The second one confirms every candidate pair that
+    is still in different components, however many a document has.
     """
     texts = docs.select("doc_id", "text")
     sketches = texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_key binary, signature binary").checkpoint()
     distinct = (
-        sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature"))
+        sketches.where("n_shingles > 0")
+        .groupBy("set_key")
+        .agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature"))
     )
-    candidates = _candidates(distinct.withColumn("component_id", F.col("doc_id")), _forest)
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = texts.join(involved, "doc_id").mapInArrow(_sets, "doc_id long, shingles binary").checkpoint()
-    components = connected_components(_links(candidates, sets))
+    candidates = _candidates(distinct.select("doc_id", "signature"))
+    involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    components = connected_components(_links(candidates, _shingle_sets(texts, involved)))
 
     component = F.coalesce("component_id", "doc_id").alias("component_id")
-    while True:
-        apart = distinct.join(involved, "doc_id").join(components, "doc_id", "left").select("doc_id", component, "signature")
-        more = _links(_candidates(apart, _best_partners), sets).checkpoint()
-        if more.isEmpty():
-            break
-        components = connected_components(more.union(components.select("doc_id", "component_id")))
+    joined = distinct.join(components, "doc_id", "left").select("doc_id", component, "n_shingles", "signature")
+    components = connected_components(_remaining_links(joined, texts).union(components.select("doc_id", "component_id")))
 
     groups = distinct.join(components, "doc_id", "left").select("set_key", component)
     return (

@@ -79,6 +79,29 @@ def test_near_duplicates_match_all_pairs(docs):
     assert found == {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
 
 
+def test_near_duplicates_find_links_among_form_letters_that_just_miss_the_limit(docs):
+    form, chosen = words(7, 1200).split(), random.Random(3)
+    texts = []
+    for letter in range(300):
+        filled = list(form)
+        own, shared = chosen.sample(range(199), 21), 7 if letter < 60 else 0
+        if letter % 2 and shared:
+            own[:shared] = before[:shared]
+        for k, slot in enumerate(own):
+            filled[6 * slot + 2] = f"x{letter // 2 if k < shared else letter}y{k}" if shared else f"z{letter}y{k}"
+        before = own
+        texts.append(" ".join(filled))
+    sets = [shingle_set(t) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 200 < len(set(group)) < 280
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs(*texts)).collect()} == dict(enumerate(group))
+
+
 @pytest.mark.parametrize("bits", [64, 2])
 def test_exact_duplicates_group_equal_texts(docs, bits):
     long = ". ".join(words(s, 40) for s in range(60))
