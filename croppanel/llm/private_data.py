@@ -26,7 +26,22 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+_IBAN = re.compile(r"\b([A-Z]{2})[0-9]{2}")
+#: Characters of an account number by country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+#: What follows the first four characters, by country; None for one without a prescribed length.
+_IBAN_REST = {None: re.compile(r"(?: ?[A-Z0-9]){11,30}\b")} | {
+    country: re.compile(rf"(?: ?[A-Z0-9]){{{length - 4}}}\b") for country, length in _IBAN_LENGTHS.items()
+}
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 
@@ -68,6 +83,17 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(end, at + 1))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of account numbers as long as their country prescribes, so that a word in capitals after one is not part of it."""
+    at = 0
+    while start := _IBAN.search(text, at):
+        at = start.end()
+        rest = _IBAN_REST[start[1] if start[1] in _IBAN_LENGTHS else None].match(text, at)
+        if rest and mod97(text[start.start() : rest.end()].replace(" ", "")):
+            at = rest.end()
+            yield start.start(), at
+
+
 def _matches(pattern: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
     return (m.span() for m in pattern.finditer(text))
 
@@ -78,7 +104,7 @@ KINDS = {
     "ip": (lambda t: _matches(_IP, t), lambda s: all(len(p.lstrip("0")) <= 3 and int(p[-4:]) <= 255 for p in s.split(".")), 0.7, "ip address host server", "version release"),
     "card": (lambda t: _matches(_CARD, t), lambda s: 12 <= len(d := _digits(s)) <= 19 and luhn(d), 0.7, "card visa credit payment", "order isbn tracking"),
     "phone": (lambda t: _matches(_PHONE, t), lambda s: 9 <= len(_digits(s)) <= 15, 0.8, "phone call tel mobile fax", "sum total"),
-    "iban": (lambda t: _matches(_IBAN, t), lambda s: mod97(s.replace(" ", "")), 0.8, "iban account bank konto", ""),
+    "iban": (_accounts, lambda s: True, 0.8, "iban account bank konto", ""),
     "ssn": (lambda t: _matches(_SSN, t), lambda s: s[:3] not in ("000", "666") and s[0] != "9" and s[4:6] != "00" and s[7:] != "0000", 0.3, "ssn social security", "part order"),
 }
 #: Kinds that are always reported once confirmed; the others need MIN_SCORE.

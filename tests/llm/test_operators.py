@@ -189,6 +189,14 @@ def test_private_data_spans():
     assert private_data.find_spans(None) == [] and private_data.find_spans("a" * 200_000 + "1" * 200_000) == []
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Published sample numbers, not real accounts.
+    text = "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX, GB82 WEST 1234 5698 7654 32 12 March, XX12 DE89370400440532013000 GB82WEST12345698765432"
+    found = [text[s.start : s.end] for s in private_data.find_spans(text) if s.kind == "iban"]
+    assert found == ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "GB82WEST12345698765432"]
+    assert not [s for s in private_data.find_spans("DE89 3704 0044 0532 0130 01 and DE89370400440532013000X") if s.kind == "iban"]
+
+
 def test_main_text_leaves_page_furniture_out(spark):
     page = (
         "<html><body><nav><ul><li><a href=/>Home</a></ul></nav><div id=cookie-notice>We use cookies</div><article><h1>A &amp; B</h1>"
