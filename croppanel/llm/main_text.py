@@ -5,7 +5,8 @@ neighbours: depth, the share of its text in links, text for each tag below it,
 siblings of the same kind, and whether its name, class or id speaks of content
 or of page furniture.  Gradient-boosted trees turn this into the odds that the
 element belongs to the article.  They learn from a sample of the pages, in
-which elements that say what they are serve as examples.
+which elements that say what they are serve as examples.  Half of the examples
+hide their names, so that structure and text have to explain them too.
 
 The choice is made for the whole tree at once: an element can only be kept when
 everything around it is kept, and the best choice under that rule wins.
@@ -43,6 +44,7 @@ _FURNITURE = set(
     "consent notice alert popup modal newsletter subscribe share social related recommended breadcrumb breadcrumbs pagination comment comments reply replies "
     "respond disqus login signup search widget copyright legal toolbar".split()
 )
+_ALWAYS_FURNITURE = {"nav", "aside", "footer", "head", "menu", "button", "select"}
 
 
 @dataclass
@@ -50,26 +52,36 @@ class Element:
     tag: str
     parent: int
     depth: int
-    role: int
+    furniture: bool = False
+    content: bool = False
     chars: int = 0
     link_chars: int = 0
     tags: int = 1
     children: list[int] = field(default_factory=list)
 
 
-def _role(tag: str, attributes: str) -> int:
-    """1 for a name that speaks of content, -1 for page furniture, else 0."""
+def _names(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether the tag, class or id speaks of page furniture, and whether of content."""
     words = {tag}
     if "=" in attributes:
         for found in _NAMED.findall(attributes):
             words.update(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(found)).lower()))
-    return -1 if words & _FURNITURE else int(bool(words & _CONTENT) and tag != "body")
+    return tag != "body" and bool(words & _FURNITURE), tag != "body" and bool(words & _CONTENT)
+
+
+def _role(e: Element, whole: int) -> int:
+    """1 for content, -1 for page furniture, else 0.
+
+    A class such as ``has-sidebar`` on an element with most of the page's text
+    describes the page, so there only a tag that always means furniture counts.
+    """
+    return -1 if e.furniture and (2 * e.chars <= whole or e.tag in _ALWAYS_FURNITURE) else int(e.content)
 
 
 def parse(html: str | None) -> tuple[list[Element], list[tuple[int, str]]]:
     """The elements of a page and its pieces of text, each with the element that holds it; None marks a break between blocks."""
     html = html or ""
-    elements, pieces, stack = [Element("html", -1, 0, 0)], [], [0]
+    elements, pieces, stack = [Element("html", -1, 0)], [], [0]
     at = 0
     while True:
         tag = _TAG.search(html, at)
@@ -99,7 +111,7 @@ def parse(html: str | None) -> tuple[list[Element], list[tuple[int, str]]]:
                 if open_tag not in _INLINE:
                     break
             elements[stack[-1]].children.append(len(elements))
-            elements.append(Element(name, stack[-1], len(stack), _role(name, tag[3])))
+            elements.append(Element(name, stack[-1], len(stack), *_names(name, tag[3])))
             stack.append(len(elements) - 1)
     return elements, pieces
 
@@ -120,9 +132,10 @@ def features(elements: list[Element], pieces: list[tuple[int, str | None]]) -> n
     for k, e in enumerate(elements):
         siblings = elements[e.parent].children if k else [0]
         above = around[e.parent] if k else 0
-        around[k] = -1 if -1 in (above, e.role) else max(above, e.role)
+        role = _role(e, whole)
+        around[k] = -1 if -1 in (above, role) else max(above, role)
         rows.append(
-            (e.role, above, e.depth, np.log1p(e.chars), e.link_chars / max(1, e.chars), e.chars / e.tags, e.chars / whole, len(siblings),
+            (role, above, e.depth, np.log1p(e.chars), e.link_chars / max(1, e.chars), e.chars / e.tags, e.chars / whole, len(siblings),
              elements[e.parent].chars / max(1, len(siblings)), len(e.children), k / len(elements), e.tag in _INLINE)
         )
     return np.array(rows, np.float32)
@@ -224,6 +237,7 @@ def train(pages: DataFrame) -> Trees:
     sample = drawn.mapInPandas(_examples, "label int, row array<float>").toPandas()
     rows, labels = _known_examples()
     rows = np.array([*sample.row, *rows], np.float32)
+    rows[: len(sample) : 2, :2] = 0
     return fit(rows, np.array([*sample.label, *labels], float))
 
 

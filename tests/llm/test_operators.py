@@ -209,6 +209,20 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert found == {i: (expected, len(expected)) for i in range(50)} | {50: ("", 0), 51: ("", 0)}
 
 
+def article_page(i: int, article: str = "<article>", body: str = "<body>") -> str:
+    """A page with named parts around an article of two paragraphs."""
+    links = "".join(f"<li><a href=/{k}>{words(i + k, 2)}</a></li>" for k in range(8))
+    return f"{body}<nav><ul>{links}</ul></nav>{article}<p>{words(i, 60)}</p><p>{words(i + 1, 50)}</p></{article[1:].split()[0].strip('>')}><footer><a href=/>{words(i, 4)}</a></footer></body>"
+
+
+def test_main_text_learns_structure_and_reads_names_in_context(spark):
+    plain = article_page(900, "<div>").replace("<nav>", "<div>").replace("</nav>", "</div>").replace("footer", "div")
+    odd = [article_page(900, '<article class="post comments-open">', '<body class="single has-sidebar">'), plain]
+    pages = spark.createDataFrame([(i, None, html) for i, html in enumerate([*odd, *map(article_page, range(100))])], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text.main_text(pages, main_text.train(pages)).collect()}
+    assert found[0] == found[1] == f"{words(900, 60)} {words(901, 50)}"
+
+
 def test_mixing_reads_every_document_and_limits_repeats(docs):
     sources = ["big"] * 800 + ["small"] * 40 + [None] * 20
     table = docs(*(words(i, 50) for i in range(859)), None, source=sources)
