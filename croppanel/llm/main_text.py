@@ -8,6 +8,9 @@ element belongs to the article.  They learn from a sample of the pages, in
 which elements that say what they are serve as examples.  Half of the examples
 hide their names, so that structure and text have to explain them too.
 
+Text directly in the body, with the inline elements around it, is an element of
+its own without a name.
+
 The choice is made for the whole tree at once: an element can only be kept when
 everything around it is kept, and the best choice under that rule wins.
 """
@@ -44,6 +47,8 @@ _FURNITURE = set(
     "consent notice alert popup modal newsletter subscribe share social related recommended breadcrumb breadcrumbs pagination comment comments reply replies "
     "respond disqus login signup search widget copyright legal toolbar".split()
 )
+#: The tag of a run of text directly in one of ``_BODY``.
+_RUN, _BODY = "", {"html", "body"}
 _ALWAYS_FURNITURE = {"nav", "aside", "footer", "head", "menu", "button", "select"}
 
 
@@ -83,10 +88,18 @@ def parse(html: str | None) -> tuple[list[Element], list[tuple[int, str]]]:
     html = html or ""
     elements, pieces, stack = [Element("html", -1, 0)], [], [0]
     at = 0
+
+    def start(name: str, furniture: bool = False, content: bool = False) -> None:
+        elements[stack[-1]].children.append(len(elements))
+        elements.append(Element(name, stack[-1], len(stack), furniture, content))
+        stack.append(len(elements) - 1)
+
     while True:
         tag = _TAG.search(html, at)
         text = html[at : tag.start() if tag else len(html)]
         if text:
+            if elements[stack[-1]].tag in _BODY and not text.isspace():
+                start(_RUN)
             pieces.append((stack[-1], unescape(text)))
         if not tag:
             break
@@ -103,6 +116,10 @@ def parse(html: str | None) -> tuple[list[Element], list[tuple[int, str]]]:
             end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif name not in _VOID and name != "html":
+            if elements[stack[-1]].tag == _RUN and name not in _INLINE:
+                stack.pop()
+            elif elements[stack[-1]].tag in _BODY and name in _INLINE:
+                start(_RUN)
             for k in range(len(stack) - 1, 0, -1):
                 open_tag = elements[stack[k]].tag
                 if name in _ENDED_BY.get(open_tag, ()):
@@ -110,9 +127,7 @@ def parse(html: str | None) -> tuple[list[Element], list[tuple[int, str]]]:
                     break
                 if open_tag not in _INLINE:
                     break
-            elements[stack[-1]].children.append(len(elements))
-            elements.append(Element(name, stack[-1], len(stack), *_names(name, tag[3])))
-            stack.append(len(elements) - 1)
+            start(name, *_names(name, tag[3]))
     return elements, pieces
 
 
@@ -202,10 +217,12 @@ def choose(elements: list[Element], odds: np.ndarray) -> np.ndarray:
 def extract(html: str | None, model: Trees) -> str:
     """The main text of a page."""
     elements, pieces = parse(html)
-    kept = choose(elements, model.odds(features(elements, pieces)))
-    kept[0] = len(elements) == 1
-    in_body = [e.tag in ("body", "html") for e in elements]
-    text = "".join(" " if piece is None else piece for owner, piece in pieces if piece is None or (kept[owner] and not (in_body[owner] and len(elements) > 1)))
+    odds = model.odds(features(elements, pieces))
+    odds[[e.tag in _BODY for e in elements]] = 0
+    kept = choose(elements, odds)
+    if all(e.tag in (_RUN, "html") for e in elements):
+        kept[:] = True
+    text = "".join(" " if piece is None else piece for owner, piece in pieces if piece is None or kept[owner])
     return " ".join(text.split())
 
 
@@ -220,13 +237,17 @@ def _examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _known_examples() -> tuple[list[tuple], list[int]]:
-    """What names mean, for combinations that the sample may lack: furniture inside content is furniture."""
+    """What the sample may lack: furniture inside content is furniture, and text without links that fills a page is content."""
     rows, labels = [], []
     for role, above in ((-1, 0), (-1, 1), (1, -1), (0, -1), (-1, -1), (1, 0), (0, 1), (1, 1)):
         for chars in (2, 10, 40, 150, 600, 2000, 8000):
             for links in (0.0, 0.3, 1.0):
                 rows += 4 * [(role, above, 4, np.log1p(chars), links, chars / 2, chars / 10000, 4, 500, 1, 0.5, 0)]
                 labels += 4 * [int(-1 not in (role, above))]
+    for chars in (2, 10, 40, 150, 600, 2000, 8000):
+        for tags in (1, 2, 4):
+            rows += 4 * [(0, 0, 2, np.log1p(chars), 0.0, chars / tags, 1.0, 1, chars, tags - 1, 0.5, 0)]
+            labels += 4 * [1]
     return rows, labels
 
 

@@ -223,6 +223,21 @@ def test_main_text_learns_structure_and_reads_names_in_context(spark):
     assert found[0] == found[1] == f"{words(900, 60)} {words(901, 50)}"
 
 
+def test_main_text_keeps_text_directly_in_the_body(spark):
+    long = f"{words(901, 60)} <b>{words(902, 3)}</b> {words(903, 50)}"
+    bare = {
+        "<body>First part<br>second part</body>": "First part second part",
+        "one <b>two</b> three": "one two three",
+        "<b>one</b> two": "one two",
+        "only text": "only text",
+        article_page(900, "<article>").replace("<article>", f"{long}<article>"): f"{long} {words(900, 60)} {words(901, 50)}".replace("<b>", "").replace("</b>", ""),
+        "<body><nav><a href=/>Home</a></nav></body>": "",
+    }
+    pages = spark.createDataFrame([(i, None, html) for i, html in enumerate([*bare, *map(article_page, range(100))])], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text.main_text(pages, main_text.train(pages)).collect()}
+    assert [found[i] for i in range(len(bare))] == list(bare.values())
+
+
 def test_mixing_reads_every_document_and_limits_repeats(docs):
     sources = ["big"] * 800 + ["small"] * 40 + [None] * 20
     table = docs(*(words(i, 50) for i in range(859)), None, source=sources)
