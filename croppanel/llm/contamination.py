@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders,
 and all other words stay.  Windows of five template words are joined between
-documents and benchmark items by hash.  A copied question keeps its templates
+documents and benchmark items by hash, once with names as placeholders and once
+with names as words, since only capital letters tell a name.  A copied question keeps its templates
 when its values change, but each value must then change everywhere alike: along
 one alignment of document and item, every item value has to stand against a
 single document value.  A document contains an item when consistent alignments
@@ -48,9 +49,9 @@ def _sums(flags: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
 
 
-def template(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the template words of a text, and of the words themselves."""
-    templates, words = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+def template(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the template words of a text, of those with names left as words, and of the words themselves."""
+    templates, unnamed, words = ([np.zeros(0, np.uint64)] for _ in range(3))
     for block in blocks(data):
         lowered = ASCII_LOWER[block]
         starts, ends = word_spans(lowered, IS_PUNCTUATION)
@@ -61,19 +62,21 @@ def template(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inside = stops[starts] == stops[before]
         inside[:1] = False
         kinds = hashes.copy()
-        kinds[capital & inside] = _NAME
         kinds[_UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, hashes), len(_UNIT_HASHES) - 1)] == hashes] = _UNIT
         kinds[digits[ends] > digits[starts]] = _NUMBER
-        templates.append(kinds)
+        unnamed.append(kinds)
+        templates.append(np.where(capital & inside & (kinds == hashes), _NAME, kinds))
         words.append(hashes)
-    return np.concatenate(templates), np.concatenate(words)
+    return np.concatenate(templates), np.concatenate(unnamed), np.concatenate(words)
 
 
-def _windows(texts: DataFrame, may_match: np.ndarray | None = None) -> DataFrame:
+def _windows(texts: DataFrame, may_match: np.ndarray | None = None, short: tuple[int, ...] = ()) -> DataFrame:
     """The template windows of (id, text): ``window`` hash, ``at``, and the ``value`` of a first word that is a placeholder.
 
-    ``of`` is the number of windows of the text.  With ``may_match``, only
-    windows whose place in that table is set.
+    ``of`` is the number of windows of the text, and ``width`` their length.
+    With ``may_match``, only windows whose place in that table is set.  Runs of
+    unchanged words are added for each length in ``short``, and without
+    ``may_match`` for a text that is shorter than a window.
     """
     shared = texts.sparkSession.sparkContext.broadcast(may_match)
 
@@ -83,16 +86,22 @@ def _windows(texts: DataFrame, may_match: np.ndarray | None = None) -> DataFrame
             ids = batch.column(0).to_numpy()
             rows = []
             for doc_id, data in zip(ids, text_bytes(batch.column(1)), strict=True):
-                kinds, words = template(data)
-                hashes = shingles(kinds, WINDOW)
-                at = np.arange(len(hashes)) if keep is None else np.flatnonzero(keep[hashes % np.uint64(FILTER_SIZE)])
-                if len(at):
-                    values = np.where(kinds[at] <= _UNIT, words[at], np.uint64(0))
-                    rows.append((np.full(len(at), doc_id), hashes[at].view(np.int64), at, values.view(np.int64), np.full(len(at), len(hashes))))
+                named, unnamed, words = template(data)
+                width = min(WINDOW, len(words))
+                runs = short if keep is not None else (width,) if 0 < width < WINDOW else ()
+                windows, of = shingles(named, WINDOW), max(0, len(words) - width + 1)
+                for kinds, hashes in ((named, windows), (unnamed, shingles(unnamed, WINDOW)), *((words, shingles(words, n)) for n in runs if n <= len(words))):
+                    wanted = np.ones(len(hashes), bool) if keep is None else keep[hashes % np.uint64(FILTER_SIZE)]
+                    if kinds is unnamed:
+                        wanted = wanted & (hashes != windows)
+                    at = np.flatnonzero(wanted)
+                    if len(at):
+                        values = np.where(kinds[at] <= _UNIT, words[at], np.uint64(0))
+                        rows.append((np.full(len(at), doc_id), hashes[at].view(np.int64), at, values.view(np.int64), np.full(len(at), of), np.full(len(at), width)))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["id", "window", "at", "value", "of"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["id", "window", "at", "value", "of", "width"])
 
-    return texts.mapInArrow(found, "id long, window long, at long, value long, of long")
+    return texts.mapInArrow(found, "id long, window long, at long, value long, of long, width long")
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -101,17 +110,17 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, ``share`` (covered part of the item's
     windows) and ``exact`` (all values unchanged), one row for each pair.
     Null and empty texts contain nothing.  An item of fewer than five words is
-    one window, which only a document of the same length can match.  Empty
+    one window: a longer document has to hold its words unchanged.  Empty
     tables give an empty result, and further columns are ignored.
     """
     items = _windows(benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")).checkpoint()
-    places = items.select(F.expr(f"pmod(window, {FILTER_SIZE})").alias("place")).distinct().toPandas()
+    places = items.select(F.expr(f"pmod(window, {FILTER_SIZE})").alias("place"), "width").distinct().toPandas()
     may_match = np.zeros(FILTER_SIZE, bool)
     may_match[places["place"].to_numpy(np.int64)] = True
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     pairs = (
-        _windows(texts, may_match)
+        _windows(texts, may_match, tuple(n for n in range(1, WINDOW) if (places["width"] == n).any()))
         .select(F.col("id").alias("doc_id"), "window", F.col("at").alias("doc_at"), F.col("value").alias("doc_value"))
         .join(items.select(F.col("id").alias("item_id"), "window", "at", "value", "of"), "window")
     )

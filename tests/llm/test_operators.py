@@ -160,6 +160,14 @@ def test_contamination_finds_copied_and_changed_questions(docs, spark):
     assert {d for d, _ in found} <= {3, 4, 6, 7}
 
 
+def test_contamination_ignores_case_and_finds_short_items(docs, spark):
+    item = "Yesterday the merchant Omar sold nine baskets of figs to his neighbour Lena and then walked home along the river before the evening market closed its gates again"
+    bench = spark.createDataFrame([(1, item), (2, "Name the tallest mountain")], "item_id long, text string")
+    texts = [f"{words(1, 20)}. {t}. {words(2, 20)}" for t in (item, item.lower(), item.upper(), "name the tallest mountain", "name the tallest tree")]
+    found = {(r.doc_id, r.item_id) for r in contaminated_documents(docs(*texts), bench).collect()}
+    assert found == {(0, 1), (1, 1), (2, 1), (3, 2)}
+
+
 def test_toxicity_separates_held_out_documents(docs, spark):
     texts = [words(i, 80, 300) + (" you idiotic fool " + words(i, 5) if i % 3 == 0 else "") for i in range(600)] + [None, ""]
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(400)], "doc_id long, toxic int")
