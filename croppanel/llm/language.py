@@ -1,9 +1,10 @@
 """Language identification by sparse multinomial logistic regression.
 
 Features are TF-IDF weights of hashed character n-grams of one to three
-letters.  The document frequencies cover all documents; the weights are
-learned from a bounded sample of labelled ones with follow-the-regularised-
-leader updates and an elastic-net penalty, which leaves most weights at zero.
+letters.  The document frequencies cover all labelled documents that may be
+learned from; the weights are learned from a bounded sample of them with
+follow-the-regularised-leader updates and an elastic-net penalty, which leaves
+most weights at zero.
 A temperature, chosen on a part of the sample that the updates did not see,
 calibrates the probabilities.
 """
@@ -65,13 +66,14 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
-    def features(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.flatnonzero(counts)
-        values = np.log1p(counts[at]) * self.idf[at]
+    def features(self, at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Buckets and TF-IDF weights of a text whose n-grams fall ``counts`` times into the buckets ``at``."""
+        values = np.log1p(counts) * self.idf[at]
         return at, values / max(np.sqrt((values**2).sum()), 1e-9)
 
     def probabilities(self, counts: np.ndarray) -> np.ndarray:
-        at, values = self.features(counts)
+        filled = np.flatnonzero(counts)
+        at, values = self.features(filled, counts[filled])
         return softmax(values @ self.weights[at] / self.temperature)
 
 
@@ -96,14 +98,14 @@ def _sample_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, text in zip(frame.lang, frame.text, strict=True):
             if (counts := ngram_counts(text)) is not None:
                 at = np.flatnonzero(counts)
-                rows.append((lang, at.astype(np.uint16).tobytes(), np.minimum(counts[at], 65535).astype(np.uint16).tobytes()))
+                rows.append((lang, at.astype(np.uint16).tobytes(), counts[at].astype(np.uint32).tobytes()))
         yield pd.DataFrame(rows, columns=["lang", "buckets", "counts"])
 
 
-def _fit(model: LanguageModel, rows: list[np.ndarray], labels: np.ndarray) -> None:
+def _fit(model: LanguageModel, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> None:
     """Set the weights by follow-the-regularised-leader, then the temperature."""
     held = max(1, len(rows) // 5)
-    features = [model.features(r) for r in rows]
+    features = [model.features(at, counts) for at, counts in rows]
     z, n = np.zeros((BUCKETS, len(model.languages))), np.zeros((BUCKETS, len(model.languages)))
 
     def current(at: np.ndarray) -> np.ndarray:
@@ -128,14 +130,14 @@ def _fit(model: LanguageModel, rows: list[np.ndarray], labels: np.ndarray) -> No
 
 
 def train(docs: DataFrame, labelled: Column | None = None) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of the documents that ``labelled`` admits (all by default)."""
-    frequencies = docs.select("text").mapInPandas(_document_frequencies, "bucket int, docs long").groupBy("bucket").agg(F.sum("docs"))
+    """Learn from the documents with a ``lang`` that ``labelled`` admits (all by default); no other text has a say."""
+    known = docs.where(F.col("lang").isNotNull() & (labelled if labelled is not None else F.lit(True)))
+    frequencies = known.select("text").mapInPandas(_document_frequencies, "bucket int, docs long").groupBy("bucket").agg(F.sum("docs"))
     found = np.zeros(BUCKETS + 1)
     for bucket, count in frequencies.collect():
         found[bucket + 1] = count
     idf = np.log((1 + found[0]) / (1 + found[1:])) + 1
 
-    known = docs.where(F.col("lang").isNotNull() & (labelled if labelled is not None else F.lit(True)))
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     model = LanguageModel(sorted(sizes), idf, np.zeros((BUCKETS, max(1, len(sizes))), np.float32))
     if not sizes:
@@ -145,11 +147,7 @@ def train(docs: DataFrame, labelled: Column | None = None) -> LanguageModel:
     sample = known.where(drawn).select("lang", "text").mapInPandas(_sample_counts, "lang string, buckets binary, counts binary").toPandas()
     if len(sample):
         sample = sample.sort_values(["buckets", "counts", "lang"]).sample(frac=1, random_state=5)
-        rows = []
-        for buckets, counts in zip(sample.buckets, sample.counts, strict=True):
-            row = np.zeros(BUCKETS, np.uint16)
-            row[np.frombuffer(buckets, np.uint16)] = np.frombuffer(counts, np.uint16)
-            rows.append(row)
+        rows = [(np.frombuffer(b, np.uint16), np.frombuffer(c, np.uint32)) for b, c in zip(sample.buckets, sample.counts, strict=True)]
         _fit(model, rows, sample.lang.map(model.languages.index).to_numpy())
     return model
 
