@@ -118,8 +118,9 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.when(
         F.col("toxic") == 1, min(1.0, SAMPLE_PER_LABEL / max(1, sizes.get(1, 0)))
     ).otherwise(min(1.0, SAMPLE_PER_LABEL / max(1, sizes.get(0, 0)))) * (1 << 20)
+    drawn_labels = F.broadcast(known.where(drawn))  # about SAMPLE_PER_LABEL rows of each label at most
     sample = (
-        docs.select("doc_id", "text").join(known.where(drawn), "doc_id").select("toxic", "text").mapInArrow(_sample_terms, "toxic int, terms binary")
+        docs.select("doc_id", "text").join(drawn_labels, "doc_id").select("toxic", "text").mapInArrow(_sample_terms, "toxic int, terms binary")
     ).toPandas()
     if len(set(sample.toxic)) < 2:
         empty = np.zeros(0, np.float32)
