@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
+def _fingerprint(edges: DataFrame) -> Row:
+    """Tells two sets of distinct edges apart without joining them."""
+    return edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id.
 
@@ -18,6 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     any size.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = _fingerprint(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -31,8 +37,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
             .checkpoint()
         )
-        if small.exceptAll(edges).isEmpty() and edges.exceptAll(small).isEmpty():
+        after = _fingerprint(small)
+        if after == before:
             return small.select(F.col("a").alias("doc_id"), F.col("b").alias("component_id")).union(
                 small.select(F.col("b").alias("doc_id"), F.col("b").alias("component_id")).distinct()
             )
-        edges = small
+        edges, before = small, after
