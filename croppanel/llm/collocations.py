@@ -109,7 +109,7 @@ def _frequent(relation: DataFrame, frequent: np.ndarray | None, length: int, buc
                 *_, (_, keys) = _grow(lang, np.frombuffer(data.tobytes(), np.uint32), shared.value, length)
                 gathered.append(keys)
                 size += len(keys)
-                if size >= GATHERED:
+                if size >= 4 * GATHERED:
                     yield packed(gathered)
                     gathered, size = [], 0
         yield packed(gathered)
@@ -143,36 +143,60 @@ def _frequent(relation: DataFrame, frequent: np.ndarray | None, length: int, buc
     )
 
 
-def _spelled(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Exact counts ``n`` of the frequent phrases by ``lang`` and text."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def _words_of_phrases(relation: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Keys of the words that occur in a frequent phrase."""
+    shared = relation.sparkSession.sparkContext.broadcast(frequent)
 
-    def summed(langs: list[str], texts: list[np.ndarray], parts: list[np.ndarray]) -> pa.RecordBatch:
-        """One row for each language, phrase and number of words, from its first occurrence."""
-        keys, documents, lengths, firsts, lasts = np.concatenate([np.zeros((5, 0), np.uint64), *parts], axis=1)
-        _, one, n = np.unique(keys, return_index=True, return_counts=True)
-        spans = [x[one].astype(np.int64).tolist() for x in (documents, firsts, lasts)]
-        phrases = [_BLANKS.sub(" ", ASCII_LOWER[texts[d][s:e]].tobytes().decode("utf-8", "replace")) for d, s, e in zip(*spans, strict=True)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([langs[d] for d in spans[0]], pa.string()), pa.array(phrases, pa.string()), pa.array(lengths[one].astype(np.int32)), pa.array(n.astype(np.int64))],
-            ["lang", "phrase", "words", "n"],
-        )
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [np.zeros(0, np.uint64)]
+            for lang, data in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
+                (_, words), (positions, keys) = _grow(lang, np.frombuffer(data.tobytes(), np.uint32), shared.value, 2)
+                positions = positions[contains(shared.value, keys)]
+                kept.append(np.unique(words[np.r_[positions, positions + 1]]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(kept)).view(np.int64))], ["key"])
+
+    return relation.select("lang", "words").mapInArrow(found, "key long")
+
+
+def _merged(parts: list[np.ndarray]) -> np.ndarray:
+    """One column for each key in the first row, with the sum of the second one."""
+    joined = np.concatenate([np.zeros((6, 0), np.uint64), *parts], axis=1)
+    order = np.argsort(joined[0], kind="stable")
+    heads = np.flatnonzero(np.diff(joined[0][order], prepend=~joined[0][order[:1]]))
+    merged = joined[:, order[heads]]
+    if len(heads):
+        merged[1] = np.add.reduceat(joined[1][order], heads)
+    return merged
+
+
+def _spelled(docs: DataFrame, frequent: np.ndarray, words: np.ndarray) -> DataFrame:
+    """Exact counts ``n`` of the frequent phrases, and of the ``words`` in them, by ``lang`` and text."""
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, words))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, words = shared.value
         for batch in batches:
             langs, texts, parts, size = batch.column(0).to_pylist(), list(text_bytes(batch.column(1))), [], 0
             for document, (lang, data) in enumerate(zip(langs, texts, strict=True)):
                 hashes, starts, ends, opens = _words(data)
                 exact = np.full(len(hashes), _salt(lang))
-                for length, (positions, keys) in enumerate(_grow(lang, _packed(hashes, opens), shared.value, MAX_WORDS), 1):
-                    exact = mix(exact[: len(hashes) - length + 1] * _STEP + hashes[length - 1 :])
-                    positions = positions[contains(shared.value, keys)]
-                    parts.append(np.stack([exact[positions], *(np.full(len(positions), x, np.uint64) for x in (document, length)), *(x.astype(np.uint64) for x in (starts[positions], ends[positions + length - 1]))]))
+                for length, (positions, keys) in enumerate(_grow(lang, _packed(hashes, opens), frequent, MAX_WORDS), 1):
+                    exact = mix(exact[: max(0, len(hashes) - length + 1)] * _STEP + hashes[length - 1 :])
+                    positions = positions[contains(words if length == 1 else frequent, keys)]
+                    part = np.empty((6, len(positions)), np.uint64)
+                    part[:] = np.array([0, 1, document, length, 0, 0], np.uint64)[:, None]
+                    part[0], part[4], part[5] = exact[positions], starts[positions], ends[positions + length - 1]
+                    parts.append(part)
                     size += len(positions)
                 if size >= GATHERED:
-                    yield summed(langs, texts, parts)
-                    parts, size = [], 0
-            yield summed(langs, texts, parts)
+                    parts, size = [_merged(parts)], 0
+            _, n, document, length, start, end = _merged(parts).astype(np.int64)
+            phrases = [_BLANKS.sub(" ", ASCII_LOWER[texts[d][s:e]].tobytes().decode("utf-8", "replace")) for d, s, e in zip(document, start, end, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([langs[d] for d in document], pa.string()), pa.array(phrases, pa.string()), pa.array(length.astype(np.int32)), pa.array(n)],
+                ["lang", "phrase", "words", "n"],
+            )
 
     counts = docs.mapInArrow(found, "lang string, phrase string, words int, n long")
     return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
@@ -228,7 +252,7 @@ def collocations(docs: DataFrame) -> DataFrame:
         found = bitmap(_frequent(relation, frequent, length, buckets))
         frequent = found if frequent is None else frequent | found
 
-    phrases = _spelled(docs, frequent).checkpoint()
+    phrases = _spelled(docs, frequent, bitmap(_words_of_phrases(relation, frequent))).checkpoint()
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (
         _scored(phrases)

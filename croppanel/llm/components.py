@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
+#: Edges for each task of a round, at least; small tables are not worth many tasks.
+TASK_EDGES = 100_000
+
+
 def _fingerprint(edges: DataFrame) -> Row:
     """Tells two sets of distinct edges apart without joining them."""
-    return edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
+    return edges.agg(F.count("*").alias("edges"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,16 +29,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = _fingerprint(edges)
     while True:
-        both = edges.union(edges.select("b", "a"))
+        tasks = 1 + before.edges // TASK_EDGES
+        both = edges.union(edges.select("b", "a")).coalesce(tasks)
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        root = large.groupBy("a").agg(F.min("b").alias("m"))
+        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).coalesce(tasks).distinct()
+        root = large.coalesce(tasks).groupBy("a").agg(F.min("b").alias("m"))
         small = (
             large.join(root, "a")
             .select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
             .select("e.a", "e.b")
             .where("a <> b")
+            .coalesce(tasks)
             .distinct()
+            .coalesce(tasks)
             .checkpoint()
         )
         after = _fingerprint(small)
