@@ -18,8 +18,7 @@ Two notions of "previous row" are offered:
   growth.
 
 Identical repeated lines are adjacent in both orders, so every copy after
-the first compares with an identical row and gets growth 0.  The copies are
-therefore collapsed before ordering and regenerated afterwards.
+the first compares with an identical row and gets growth 0.
 """
 
 from __future__ import annotations
@@ -28,27 +27,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from croppanel.functions.expressions import pct_change_or_zero, round_half_even
-from croppanel.operators.ordering import (
-    COPIES,
-    COPY_INDEX,
-    DEFAULT_CHUNK_LINES,
-    HAS_PREVIOUS,
-    collapse_copies,
-    lag_in_order,
-    line_chunk,
-    materialize,
-    position_in_order,
-    previous_name,
-    repeat_rows,
-)
+from croppanel.operators.ordering import HAS_PREVIOUS, lag_in_order, position_in_order, previous_name
 from croppanel.schema import CROPS, GROWTH_COLUMNS, MEASURES, METRICS, PANEL_COLUMNS, measure
 
 FILE_ORDER = "file"
 DISTRICT_ORDER = "district"
-# Years per chunk of a district's history: a district's rows spread over
-# about seven parallel chunks, and the carry table is several times smaller
-# than the panel.
-YEARS_PER_CHUNK = 8
 
 
 def crop_growth(crop: str) -> Column:
@@ -60,84 +43,41 @@ def crop_growth(crop: str) -> Column:
     return round_half_even(round_half_even(mean, 2)).cast("bigint")
 
 
-def add_growth(
-    clean: DataFrame,
-    order: str = FILE_ORDER,
-    chunk_lines: int = DEFAULT_CHUNK_LINES,
-) -> DataFrame:
+def add_growth(clean: DataFrame, order: str = FILE_ORDER, parts: int | None = None) -> DataFrame:
     """The 46 clean columns plus one ``{crop}_growth`` column per crop.
 
     ``clean`` holds clean panel rows with ``source_file`` and ``line_no``
-    (and ``loaded_at`` for district order).
+    (and ``loaded_at`` for district order).  Different lines that share a
+    position are ordered by their content.  The rows are sorted in ``parts``
+    parts, which has no influence on the result.
     """
     if order == FILE_ORDER:
-        line_cols = ["source_file", "line_no"]
+        sequence, line = [], ["source_file", "line_no", *PANEL_COLUMNS]
     elif order == DISTRICT_ORDER:
-        line_cols = ["loaded_at", "source_file", "line_no"]
+        sequence, line = ["dist_code"], ["year", "loaded_at", "source_file", "line_no", *PANEL_COLUMNS[2:]]
     else:
         raise ValueError(f"unknown order {order!r}; use {FILE_ORDER!r} or {DISTRICT_ORDER!r}")
 
-    # The windowed rows, the per-chunk carry and the regenerated copies all read these lines.
-    lines = materialize(
-        collapse_copies(clean.select(*PANEL_COLUMNS, *line_cols), [*PANEL_COLUMNS, *line_cols]), "growth_lines"
-    )
-
-    # Different lines that share a position are ordered by their content.
-    if order == FILE_ORDER:
-        lagged = lag_in_order(
-            lines.withColumn("_chunk", line_chunk("line_no", chunk_lines)),
-            values=list(MEASURES),
-            order_by=["line_no", *PANEL_COLUMNS],
-            chunk_by=["source_file", "_chunk"],
-        )
-    else:
-        lagged = lag_in_order(
-            lines.withColumn("_chunk", F.floor(F.col("year") / YEARS_PER_CHUNK).cast("int")),
-            values=list(MEASURES),
-            order_by=["year", "loaded_at", "source_file", "line_no", *PANEL_COLUMNS[2:]],
-            chunk_by=["_chunk"],
-            partition_by=["dist_code"],
-        )
-
-    first_copies = lagged.select(
+    lines = clean.select(*dict.fromkeys([*sequence, *line]))
+    lagged = lag_in_order(lines, list(MEASURES), line, partition_by=sequence, parts=parts)
+    return lagged.select(
         *PANEL_COLUMNS,
         *[
             F.when(F.col(HAS_PREVIOUS), crop_growth(crop)).otherwise(F.lit(0).cast("bigint")).alias(g)
             for crop, g in zip(CROPS, GROWTH_COLUMNS)
         ],
     )
-    # Later copies of a line follow an identical row, so their growth is 0.
-    later_copies = repeat_rows(
-        lines.where(F.col(COPIES) > 1).select(*PANEL_COLUMNS, (F.col(COPIES) - 1).alias(COPIES)),
-        COPIES,
-    ).select(*PANEL_COLUMNS, *[F.lit(0).cast("bigint").alias(g) for g in GROWTH_COLUMNS])
-    return first_copies.unionByName(later_copies)
 
 
-def row_positions(clean: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def row_positions(clean: DataFrame, parts: int | None = None) -> DataFrame:
     """Number clean rows 0, 1, 2, ... in ``(source_file, line_no)`` order.
 
     Output columns: ``row_index, dist_code, year, source_file, line_no``.
     Copies of a line get consecutive positions.
     """
     keys = ["source_file", "line_no", "dist_code", "year"]
-    lines = materialize(collapse_copies(clean.select(*keys), keys), "position_lines").withColumn(
-        "_chunk", line_chunk("line_no", chunk_lines)
-    )
-    placed = position_in_order(
-        lines,
-        order_by=["line_no", "dist_code", "year"],
-        chunk_by=["source_file", "_chunk"],
-        weight=COPIES,
-    )
-    expanded = repeat_rows(placed.select(*keys, COPIES, "_start"), COPIES)
-    return expanded.select(
-        (F.col("_start") + F.col(COPY_INDEX)).alias("row_index"),
-        "dist_code",
-        "year",
-        "source_file",
-        "line_no",
-    )
+    placed = position_in_order(clean.select(*keys), keys, "row_index", parts)
+    return placed.select("row_index", "dist_code", "year", "source_file", "line_no")
 
 
 def growth_outliers(panel: DataFrame, spread: float = 3.0) -> DataFrame:

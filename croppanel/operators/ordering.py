@@ -1,17 +1,12 @@
 """Row order over a whole table without funnelling it through one task.
 
 Spark's ``lag`` and ``row_number`` need a window partition, and a window
-with no partition runs as a single task.  The helpers here split a global
-order into bounded *chunks* (for file order: ``source_file`` plus a range of
-line numbers), work inside each chunk in parallel, and then carry a small
-per-chunk summary (the last row, or the row count) across chunk boundaries:
-first within each file in parallel, then across files.  Only one row per
-file is ordered globally.
-
-Identical repeated lines are first collapsed into one row with a copy
-count.  A group of copies, however large, then costs one row in every
-window, and its copies are regenerated afterwards in bounded blocks that
-are spread over tasks.
+with no partition runs as a single task.  Here a table is dealt by range into
+sorted parts instead, and what a part needs to know of the rows before it (their
+number, or the last of them) comes from a prefix scan over one row for each
+part.  The scan climbs a tree: parts are summed up in groups of ``FAN_OUT``,
+these groups in groups again, so no step looks at more than ``FAN_OUT`` rows at
+once.  Files, districts and repeated lines of any size are split between parts.
 """
 
 from __future__ import annotations
@@ -19,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from croppanel.workspace import run_dir
@@ -28,9 +23,8 @@ COPIES = "_copies"
 COPY_INDEX = "_copy"
 HAS_PREVIOUS = "_has_prev"
 
-# Lines per chunk of a delivered file; the global order is kept only for the
-# per-chunk summaries, so their number is the row count divided by this.
-DEFAULT_CHUNK_LINES = 100_000
+# Parts, or groups of parts, that one step of the prefix scan sums up.
+FAN_OUT = 256
 # Most copies of one row regenerated by a single task.
 DEFAULT_COPY_BLOCK = 50_000
 
@@ -39,11 +33,6 @@ def previous_name(column: str) -> str:
     return f"_prev_{column}"
 
 
-def line_chunk(line_no: str = "line_no", chunk_lines: int = DEFAULT_CHUNK_LINES) -> Column:
-    """Chunk number of a line within its file."""
-    return F.floor(F.col(line_no) / F.lit(chunk_lines)).cast("bigint")
-
-
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
@@ -92,125 +81,76 @@ def repeat_rows(
     return spread.withColumn(index, F.explode(F.sequence(first, last))).drop(blk)
 
 
-def _null_safe_join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    conds = [left[k].eqNullSafe(right[k]) for k in keys]
-    return reduce(lambda a, b: a & b, conds)
+def sorted_parts(df: DataFrame, order_by: Sequence[str], parts: int | None = None) -> DataFrame:
+    """``df`` in sorted parts, each before the next, with ``_part`` and the place ``_at`` of a row in it.
 
+    Rows that tie on ``order_by`` are interchangeable and may be split between
+    parts.  ``parts`` is the number of parts, by default the session's number
+    of shuffle partitions.
+    """
+    tie = "_tie"
+    keys = [*order_by, tie]
+    spread = df.withColumn(tie, F.monotonically_increasing_id())
+    dealt = spread.repartitionByRange(parts, *keys) if parts else spread.repartitionByRange(*keys)
+    # The id counts the rows of each partition from 0 and holds the partition's number above 33 bits.
+    numbered = dealt.sortWithinPartitions(*keys).withColumn("_id", F.monotonically_increasing_id())
+    place = {"_part": F.shiftright("_id", 33), "_at": F.col("_id").bitwiseAND((1 << 33) - 1)}
+    return materialize(numbered.withColumns(place).drop(tie, "_id"), "sorted_parts")
 
-def lag_in_order(
-    df: DataFrame,
-    values: Sequence[str],
-    order_by: Sequence[str],
-    chunk_by: Sequence[str],
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Add the previous row's ``values`` in a global order, as ``_prev_<v>``.
 
-    The order is ``partition_by`` (independent sequences), then ``chunk_by``,
-    then ``order_by`` within a chunk.  ``chunk_by`` must be a coarsening of the
-    order, e.g. ``(source_file, line_chunk)`` for ``(source_file, line_no)``.
-    ``_has_prev`` is false only on the first row of each partition.
+def scan_parts(parts: DataFrame, fan_out: int = FAN_OUT) -> DataFrame:
+    """What comes before each part: the number of rows ``_before``, and the last row ``_carry``.
 
-    ``values`` also break ties in ``order_by``, so rows that tie on the order
-    get a deterministic sequence.
+    ``parts`` has a row for each part that is not empty: ``_part``, its number
+    of rows ``_rows`` and its last row ``_last``.
     """
-    keys = [*partition_by, *chunk_by]
-    full_order = [*order_by, *[v for v in values if v not in order_by]]
-    pos = "_pos"
-    within = Window.partitionBy(*keys).orderBy(*full_order)
-    # One lag of a struct instead of one lag per value keeps the window small.
-    lagged = df.withColumn(pos, F.row_number().over(within)).withColumn(
-        "_prev_row", F.lag(F.struct(*values)).over(within)
+    group = F.floor(F.col("_part") / fan_out)
+    earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    within = parts.withColumn("_group", group).select(
+        "_part",
+        "_group",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+        F.last("_last").over(earlier).alias("_carry"),
     )
-
-    # One row per chunk: its last row, then the last row of the chunk before.
-    last = lagged.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.struct(*full_order)).alias("_last")
+    if not (parts.agg(F.max("_part")).first()[0] or 0) >= fan_out:
+        return within.drop("_group")
+    groups = parts.groupBy(group.alias("_part")).agg(F.sum("_rows").alias("_rows"), F.max_by("_last", "_part").alias("_last"))
+    above = scan_parts(groups, fan_out).select(
+        F.col("_part").alias("_group"), F.col("_before").alias("_before_group"), F.col("_carry").alias("_carry_group")
     )
-    if partition_by or len(chunk_by) == 1:
-        across = Window.partitionBy(*partition_by).orderBy(*chunk_by) if partition_by else Window.orderBy(*chunk_by)
-        carry = last.select(*keys, F.lag("_last").over(across).alias("_carry"))
-    else:
-        # Two levels: chunks are carried within their outer group (a file) in
-        # parallel, and only one row per outer group is ordered globally.
-        outer, inner = list(chunk_by[:-1]), chunk_by[-1]
-        in_outer = Window.partitionBy(*outer).orderBy(inner)
-        steps = last.select(
-            *keys,
-            F.lag("_last").over(in_outer).alias("_carry_in"),
-            (F.row_number().over(in_outer) == 1).alias("_opens"),
-        )
-        outer_last = last.groupBy(*outer).agg(F.max_by("_last", F.col(inner)).alias("_outer_last"))
-        outer_prev = outer_last.select(*outer, F.lag("_outer_last").over(Window.orderBy(*outer)).alias("_outer_prev"))
-        carry = steps.join(outer_prev, _null_safe_join_on(steps, outer_prev, outer), "inner").select(
-            *[steps[k] for k in keys],
-            F.when(F.col("_opens"), F.col("_outer_prev")).otherwise(F.col("_carry_in")).alias("_carry"),
-        )
-
-    joined = lagged.join(carry, _null_safe_join_on(lagged, carry, keys), "inner").select(
-        lagged["*"], carry["_carry"]
-    )
-    first = F.col(pos) == 1
-    previous = F.when(first, F.col("_carry")).otherwise(F.col("_prev_row"))
-    return (
-        joined.withColumn("_prev_row", previous)
-        .withColumns({previous_name(v): F.col("_prev_row")[v] for v in values})
-        .withColumn(HAS_PREVIOUS, F.when(first, F.col("_carry").isNotNull()).otherwise(F.lit(True)))
-        .drop(pos, "_carry", "_prev_row")
+    return within.join(above, "_group").select(
+        "_part", (F.col("_before") + F.col("_before_group")).alias("_before"), F.coalesce("_carry", "_carry_group").alias("_carry")
     )
 
 
-def position_in_order(
+def lag_in_order(
     df: DataFrame,
+    values: Sequence[str],
     order_by: Sequence[str],
-    chunk_by: Sequence[str],
-    weight: str | None = None,
-    name: str = "_start",
+    partition_by: Sequence[str] = (),
+    parts: int | None = None,
 ) -> DataFrame:
-    """Add the 0-based global position of each row in ``chunk_by, order_by`` order.
+    """Add the previous row's ``values`` in the order of ``partition_by`` and ``order_by``, as ``_prev_<v>``.
 
-    With ``weight`` each row stands for that many consecutive positions and
-    ``name`` is the first of them.  ``order_by`` should be unique within a
-    chunk; rows that tie still get distinct, consecutive positions.  Chunk
-    offsets come from a running sum over the one-row-per-chunk table.
+    ``_has_prev`` is false on the first row of each sequence, that is, of each
+    combination of ``partition_by``.
     """
-    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
-    within = (
-        Window.partitionBy(*chunk_by)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = df.withColumn("_before", F.sum(w).over(within) - w)
-    sizes = running.groupBy(*chunk_by).agg(F.sum(w).alias("_size"))
-    before = Window.unboundedPreceding
-    if len(chunk_by) == 1:
-        offsets = sizes.select(
-            *chunk_by,
-            F.coalesce(F.sum("_size").over(Window.orderBy(*chunk_by).rowsBetween(before, -1)), F.lit(0)).alias(
-                "_offset"
-            ),
-        )
-    else:
-        # Two levels, as in ``lag_in_order``: offsets within each outer group
-        # in parallel, then one running sum over the outer groups.
-        outer, inner = list(chunk_by[:-1]), chunk_by[-1]
-        within = sizes.select(
-            *chunk_by,
-            F.coalesce(
-                F.sum("_size").over(Window.partitionBy(*outer).orderBy(inner).rowsBetween(before, -1)), F.lit(0)
-            ).alias("_in_outer"),
-        )
-        outer_sizes = sizes.groupBy(*outer).agg(F.sum("_size").alias("_outer_size"))
-        outer_offsets = outer_sizes.select(
-            *outer,
-            F.coalesce(F.sum("_outer_size").over(Window.orderBy(*outer).rowsBetween(before, -1)), F.lit(0)).alias(
-                "_outer_offset"
-            ),
-        )
-        offsets = within.join(outer_offsets, _null_safe_join_on(within, outer_offsets, outer), "inner").select(
-            *[within[c] for c in chunk_by], (F.col("_outer_offset") + F.col("_in_outer")).alias("_offset")
-        )
-    joined = running.join(offsets, _null_safe_join_on(running, offsets, chunk_by), "inner").select(
-        running["*"], offsets["_offset"]
+    rows = sorted_parts(df, [*partition_by, *order_by], parts)
+    kept = F.struct(*dict.fromkeys([*partition_by, *values]))
+    last = materialize(rows.groupBy("_part").agg(F.count("*").alias("_rows"), F.max_by(kept, "_at").alias("_last")), "part_ends")
+    before = F.coalesce(F.lag(kept).over(Window.partitionBy("_part").orderBy("_at")), F.col("_carry"))
+    same = reduce(lambda a, b: a & b, [F.col("_previous")[k].eqNullSafe(F.col(k)) for k in partition_by], F.lit(True))
+    return (
+        rows.join(scan_parts(last).select("_part", "_carry"), "_part")
+        .withColumn("_previous", before)
+        .withColumn(HAS_PREVIOUS, F.col("_previous").isNotNull() & same)
+        .withColumns({previous_name(v): F.when(F.col(HAS_PREVIOUS), F.col("_previous")[v]) for v in values})
+        .drop("_part", "_at", "_carry", "_previous")
     )
-    return joined.withColumn(name, F.col("_offset") + F.col("_before")).drop("_offset", "_before")
+
+
+def position_in_order(df: DataFrame, order_by: Sequence[str], name: str, parts: int | None = None) -> DataFrame:
+    """Add the 0-based position of each row in the order of ``order_by``; rows that tie get consecutive ones."""
+    rows = sorted_parts(df, order_by, parts)
+    sizes = materialize(rows.groupBy("_part").agg(F.count("*").alias("_rows"), F.lit(None).cast("int").alias("_last")), "part_sizes")
+    return rows.join(scan_parts(sizes), "_part").withColumn(name, F.col("_before") + F.col("_at")).drop("_part", "_at", "_before", "_carry")

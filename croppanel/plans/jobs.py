@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from croppanel.operators import cleaning, deliveries, growth, headers, profiling
-from croppanel.operators.ordering import DEFAULT_CHUNK_LINES
 from croppanel.plans import reports as R
 from croppanel.plans.dashboard import DASHBOARD_EXTRACT, publish_dashboard
 from croppanel.plans.pipelines import export_enriched_panel, write_clean_panel
@@ -53,13 +52,11 @@ def clean_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.row_accounting(read_raw(spark, data_dir))
 
 
-def enrich_panel_growth(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, chunk_lines: int = DEFAULT_CHUNK_LINES
-) -> DataFrame:
+def enrich_panel_growth(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Growth against the previous clean line in file order, exported as CSV."""
     clean = cleaning.clean_lines(read_raw(spark, data_dir), keep=("source_file", "line_no"))
     path = out_dir or run_dir(spark, "enriched_panel_csv")
-    return export_enriched_panel(spark, clean, path, growth.FILE_ORDER, chunk_lines)
+    return export_enriched_panel(spark, clean, path, growth.FILE_ORDER)
 
 
 def enrich_panel_growth_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +65,10 @@ def enrich_panel_growth_by_district(spark: SparkSession, data_dir: str) -> DataF
     return growth.add_growth(clean, growth.DISTRICT_ORDER)
 
 
-def clean_row_positions(spark: SparkSession, data_dir: str, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def clean_row_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive 0-based positions of clean lines in file order."""
     clean = cleaning.clean_lines(read_raw(spark, data_dir), keep=("source_file", "line_no"))
-    return growth.row_positions(clean, chunk_lines)
+    return growth.row_positions(clean)
 
 
 def load_crop_stats_table(
