@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from croppanel.functions.expressions import any_of, is_missing, is_negative
+from croppanel.operators.ordering import materialize
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
@@ -190,128 +191,71 @@ def _one_row_per_column(spark_df: DataFrame, columns: Sequence[str]) -> DataFram
     return spark_df.sparkSession.createDataFrame(list(enumerate(columns)), "_pos int, column string")
 
 
-VALUE_BUCKETS = 1024
-# Distinct values a bucket may hold before it is split again by its own range.
-BUCKET_CAPACITY = 1_000_000
+QUARTILES = (0.25, 0.5, 0.75)
 
 
-def exact_quartiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probabilities=(0.25, 0.5, 0.75),
-    buckets: int = VALUE_BUCKETS,
-    capacity: int = BUCKET_CAPACITY,
-) -> DataFrame:
+def _sketched(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], accuracy: int) -> DataFrame:
+    """count, mean, std, min, max of each column, and ``q``: sketched values whose rank is off by ``1 / accuracy`` at most."""
+    return _long_numbers(df, columns).groupBy("_pos").agg(
+        F.count("v").alias("count"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+        F.percentile_approx("v", list(probabilities), accuracy).alias("q"),
+    )
+
+
+def exact_quartiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = QUARTILES, accuracy: int = 20_000) -> DataFrame:
     """count, mean, sample std, min, max and linear-interpolation quantiles per column, exactly.
 
-    Values are reduced to (column, value, multiplicity).  Each column's
-    range is cut into ``buckets`` equal-width buckets of
-    ``sign(v) * ln(1 + |v|)``; values are ranked by a running count inside
-    their (column, bucket) in parallel, and each bucket's offset comes from a
-    running sum over that column's bucket sizes (a table of at most
-    columns x buckets rows).  The value at 0-based rank ``(count - 1) * p``
-    is then interpolated between its neighbours.  A bucket holding more than
-    ``capacity`` distinct values is split again into equal-width parts of its
-    own range, so crowded ranges are spread over several tasks too.
+    A first pass sketches every column.  The sketch knows ranks within
+    ``1 / accuracy``, which brackets each quantile between two values.  A second
+    pass counts what lies below a bracket and keeps the values inside it, about
+    ``4 / accuracy`` of all; only these are sorted.  The quantile lies between
+    the values at the 0-based ranks around ``(count - 1) * p``.
     """
-    # Buckets are equal-width on a signed log scale, which is monotone in the
-    # value and spreads heavy-tailed measures far better than the raw scale.
-    scaled = F.signum(F.col("v")) * F.log1p(F.abs(F.col("v")))
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(
-        width > 0, F.least(F.floor((scaled - F.col("_lo")) / width * buckets), F.lit(buckets - 1))
-    ).otherwise(F.lit(0))
-    distinct = _long_numbers(df, columns).groupBy("_pos", "v").agg(F.count(F.lit(1)).alias("_m"))
-    ranges = distinct.groupBy("_pos").agg(F.min(scaled).alias("_lo"), F.max(scaled).alias("_hi"))
-    # ``ranges`` has one row per column, so broadcasting it is bounded by the column count.
-    first_level = distinct.join(F.broadcast(ranges), "_pos").select(
-        "_pos", "v", "_m", bucket.cast("int").alias("_b")
+    margin = 2 / accuracy
+    around = [min(1.0, max(0.0, p + side)) for p in probabilities for side in (-margin, margin)]
+    sketched = materialize(_sketched(df, columns, around, accuracy), "column_sketches")
+    # Fewer values than that have brackets narrower than one rank, and are few enough to keep.
+    few = F.col("count") <= accuracy
+    brackets = F.array(
+        *[
+            F.struct(
+                F.lit(k).alias("k"),
+                F.when(few, F.col("min")).otherwise(F.col("q")[2 * k]).alias("low"),
+                F.when(few, F.col("max")).otherwise(F.col("q")[2 * k + 1]).alias("high"),
+            )
+            for k in range(len(probabilities))
+        ]
     )
-    # Per first-level bucket: distinct values and range; at most columns x buckets rows.
-    crowding = first_level.groupBy("_pos", "_b").agg(
-        F.count(F.lit(1)).alias("_nd"), F.min("v").alias("_bmin"), F.max("v").alias("_bmax")
+    # One row per column, so broadcasting it is bounded by the column count.
+    bounds = F.broadcast(sketched.select("_pos", brackets.alias("_brackets")))
+    inside = (
+        _long_numbers(df, columns)
+        .join(bounds, "_pos")
+        .select("_pos", "v", F.explode(F.filter("_brackets", lambda b: F.col("v") <= b["high"])).alias("b"))
+        # A null value stands for all that lie below the bracket.
+        .groupBy("_pos", "b.k", F.when(F.col("v") >= F.col("b.low"), F.col("v")).alias("v"))
+        .agg(F.count("*").alias("_m"))
     )
-    parts = F.ceil(F.col("_nd") / capacity)
-    split = F.when(
-        (parts > 1) & (F.col("_bmax") > F.col("_bmin")),
-        F.least(F.floor((F.col("v") - F.col("_bmin")) / (F.col("_bmax") - F.col("_bmin")) * parts), parts - 1),
-    ).otherwise(F.lit(0))
-    placed = first_level.join(F.broadcast(crowding), ["_pos", "_b"]).select(
-        "_pos", "v", "_m", "_b", split.cast("bigint").alias("_s")
+    up_to = Window.partitionBy("_pos", "k").orderBy(F.col("v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place = (F.col("count") - 1) * F.element_at(F.array(*map(F.lit, probabilities)), F.col("k") + 1)
+    ranked = (
+        inside.withColumn("_end", F.sum("_m").over(up_to))
+        .join(F.broadcast(sketched.select("_pos", "count")), "_pos")
+        .select("_pos", "k", "v", (F.col("_end") - F.col("_m")).alias("_first"), "_end", place.alias("_place"))
     )
 
-    in_bucket = (
-        Window.partitionBy("_pos", "_b", "_s").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    whole_bucket = Window.partitionBy("_pos", "_b", "_s")
-    local = placed.select(
-        "_pos",
-        "_b",
-        "_s",
-        "v",
-        "_m",
-        (F.sum("_m").over(in_bucket) - F.col("_m")).alias("_before"),
-        F.sum("_m").over(whole_bucket).alias("_size"),
-        F.sum(F.col("v") * F.col("_m")).over(whole_bucket).alias("_vsum"),
-    )
-    # One row per (split) bucket: bucket offsets, column counts and means.
-    per_bucket = local.groupBy("_pos", "_b", "_s").agg(
-        F.first("_size").alias("_size"), F.first("_vsum").alias("_vsum")
-    )
-    before_bucket = Window.partitionBy("_pos").orderBy("_b", "_s").rowsBetween(Window.unboundedPreceding, -1)
-    column = Window.partitionBy("_pos")
-    offsets = per_bucket.select(
-        "_pos",
-        "_b",
-        "_s",
-        F.coalesce(F.sum("_size").over(before_bucket), F.lit(0)).alias("_off"),
-        F.sum("_size").over(column).alias("_n"),
-        (F.sum("_vsum").over(column) / F.sum("_size").over(column)).alias("_mean"),
-    )
-    # The offsets table grows with the number of split buckets, so its join
-    # strategy is left to adaptive execution, which measures it.
-    ranked = local.join(offsets, ["_pos", "_b", "_s"]).select(
-        "_pos",
-        "v",
-        "_m",
-        "_n",
-        "_mean",
-        (F.col("_off") + F.col("_before")).alias("_first"),
-        (F.col("_off") + F.col("_before") + F.col("_m") - 1).alias("_last"),
-    )
-    aggs = [
-        F.first("_n").alias("count"),
-        F.first("_mean").alias("mean"),
-        F.sqrt(
-            F.try_divide(F.sum(F.col("_m") * (F.col("v") - F.col("_mean")) ** 2), F.first("_n") - 1)
-        ).alias("std"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-    ]
-    for k, p in enumerate(probabilities):
-        pos = (F.col("_n") - 1) * F.lit(p)
-        lo = F.floor(pos)
-        hi = F.ceil(pos)
-        covers_lo = (F.col("_first") <= lo) & (lo <= F.col("_last"))
-        covers_hi = (F.col("_first") <= hi) & (hi <= F.col("_last"))
-        aggs += [
-            F.max(F.when(covers_lo, F.col("v"))).alias(f"_lo{k}"),
-            F.max(F.when(covers_hi, F.col("v"))).alias(f"_hi{k}"),
-            F.max(pos - lo).alias(f"_frac{k}"),
-        ]
-    picked = ranked.groupBy("_pos").agg(*aggs)
-    return picked.select(
-        "_pos",
-        "count",
-        "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        "min",
-        "max",
-        *[
-            (F.col(f"_lo{k}") + (F.col(f"_hi{k}") - F.col(f"_lo{k}")) * F.col(f"_frac{k}")).alias(f"_q{k}")
-            for k in range(len(probabilities))
-        ],
-    )
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_first") <= rank) & (rank < F.col("_end")), F.col("v")))
+
+    low, high = value_at(F.floor("_place")), value_at(F.ceil("_place"))
+    share = F.max(F.col("_place") - F.floor("_place"))
+    quantiles = ranked.groupBy("_pos", "k").agg((low + (high - low) * share).alias("q"))
+    wide = quantiles.groupBy("_pos").agg(*[F.max(F.when(F.col("k") == k, F.col("q"))).alias(f"_q{k}") for k in range(len(probabilities))])
+    return sketched.drop("q").join(F.broadcast(wide), "_pos")
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -344,14 +288,7 @@ def approx_describe(df: DataFrame, columns: Sequence[str] | None = None, accurac
     sketch per column, and the columns are merged in parallel.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
-    stats = _long_numbers(df, columns).groupBy("_pos").agg(
-        F.count("v").alias("count"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-        F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("q"),
-    )
+    stats = _sketched(df, columns, QUARTILES, accuracy)
     joined = _one_row_per_column(df, columns).join(F.broadcast(stats), "_pos", "left")
     return joined.orderBy("_pos").select(
         "column",

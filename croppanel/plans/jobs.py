@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from croppanel.operators import cleaning, deliveries, growth, headers, profiling
+from croppanel.plans import pipelines
 from croppanel.plans import reports as R
 from croppanel.plans.dashboard import DASHBOARD_EXTRACT, publish_dashboard
 from croppanel.plans.pipelines import export_enriched_panel, write_clean_panel
-from croppanel.schema import NUMERIC_PANEL_COLUMNS, PANEL_COLUMNS
+from croppanel.schema import NUMERIC_PANEL_COLUMNS, PANEL_COLUMNS, clean_panel_schema
 from croppanel.sources.catalog import load_stats_table, reject_reason
+from croppanel.sources.csv import read_csv
 from croppanel.sources.panel_store import merge_into_store, read_store
 from croppanel.sources.sql import run_sql
 from croppanel.sources.tables import STATS_TABLE, read_headers, read_raw, read_stats
@@ -59,6 +61,14 @@ def enrich_panel_growth(spark: SparkSession, data_dir: str, out_dir: str | None
     return export_enriched_panel(spark, clean, path, growth.FILE_ORDER)
 
 
+def publish_state_extracts(spark: SparkSession, data_dir: str, place: str | None = None) -> DataFrame:
+    """The current panel as one CSV extract per state, published twice: before and after the deliveries since 2019."""
+    place, raw = place or run_dir(spark, "state_extracts"), read_raw(spark, data_dir)
+    pipelines.publish_state_extracts(raw.where("loaded_at < timestamp '2019-01-01 00:00:00 UTC'"), place)
+    pipelines.publish_state_extracts(raw, place)
+    return read_csv(spark, place, clean_panel_schema())
+
+
 def enrich_panel_growth_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth against the same district's previous clean line."""
     clean = cleaning.clean_lines(read_raw(spark, data_dir), keep=("loaded_at", "source_file", "line_no"))

@@ -92,25 +92,21 @@ def test_approx_describe_agrees_with_exact(spark, sf001):
             assert lo - 0.01 * n <= p * n <= hi + 1 + 0.01 * n, (name, p)
 
 
-def test_quartiles_do_not_depend_on_bucket_count(spark, sf001):
+def test_quartiles_do_not_depend_on_the_sketch(spark, sf001):
     from croppanel.sources.tables import read_raw
 
     raw = read_raw(spark, sf001)
     cols = profiling.numeric_columns(raw)
-    one = {r._pos: r for r in profiling.exact_quartiles(raw, cols, buckets=1).collect()}
-    many = {r._pos: r for r in profiling.exact_quartiles(raw, cols, buckets=37).collect()}
-    for k, r in one.items():
-        for f in ("count", "min", "max", "_q0", "_q1", "_q2"):
-            assert r[f] == many[k][f], (k, f)
-
-
-def test_quartiles_with_crowded_buckets_split_again(spark, sf001):
-    from croppanel.sources.tables import read_raw
-
-    raw = read_raw(spark, sf001)
-    cols = profiling.numeric_columns(raw)
-    plain = {r._pos: r for r in profiling.exact_quartiles(raw, cols).collect()}
-    split = {r._pos: r for r in profiling.exact_quartiles(raw, cols, buckets=4, capacity=25).collect()}
-    for k, r in plain.items():
-        for f in ("count", "min", "max", "_q0", "_q1", "_q2"):
-            assert r[f] == split[k][f], (k, f)
+    every_value = {r._pos: r for r in profiling.exact_quartiles(raw, cols, accuracy=10**6).collect()}
+    for accuracy in (20, 700):
+        bracketed = {r._pos: r for r in profiling.exact_quartiles(raw, cols, accuracy=accuracy).collect()}
+        for k, r in every_value.items():
+            for f in ("count", "min", "max", "_q0", "_q1", "_q2"):
+                assert r[f] == bracketed[k][f], (k, f)
+
+
+def test_quartiles_of_values_that_mostly_tie(spark):
+    values = [0.0] * 700 + [float(k) for k in range(1, 300)] + [1e300]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    row = profiling.exact_quartiles(df, ["v"], accuracy=25).first()
+    assert (row._q0, row._q1, row._q2) == (0.0, 0.0, 50.25)
