@@ -1,7 +1,11 @@
 """The corpus pipeline: from raw documents to the order in which training reads them.
 
 Each stage is a function of ``(spark, docs, data_dir)`` and works on all
-documents that the stage before it kept.  ``run`` writes every stage's result
+documents that the stage before it kept.  Null texts have no language and go
+in the first stage; a row that is repeated counts as one document with the same
+``doc_id``, so its copies are kept or dropped together; an empty table passes
+through all stages; and further columns are kept until the last one, whatever
+their names.  ``run`` writes every stage's result
 as Parquet below the shared folder and reads it again for the next stage, so a
 lost executor never costs more than one stage.
 """
@@ -9,7 +13,6 @@ lost executor never costs more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from croppanel.llm import language
 from croppanel.llm.contamination import contaminated_documents
@@ -24,8 +27,7 @@ MIN_LANGUAGE_SCORE = 0.4
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language cannot be told."""
-    found = language.predict(docs, language.train(docs), keep=docs.columns)
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
+    return language.with_known_language(docs, language.train(docs), MIN_LANGUAGE_SCORE)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def _frequent(relation: DataFrame, frequent: np.ndarray | None, length: int, buc
         keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *gathered]), return_counts=True)
         owners = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
         names, starts = np.unique(owners, return_index=True)
-        ends = np.r_[starts[1:], len(keys)]
+        ends = np.r_[starts[1:], len(keys)][: len(starts)]
         counts = counts.astype(np.uint32)
         return pa.RecordBatch.from_arrays(
             [pa.array(names.astype(np.int32))] + [pa.array([x[s:e].tobytes() for s, e in zip(starts, ends, strict=True)], pa.binary()) for x in (keys, counts)],

@@ -73,7 +73,8 @@ def template(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _windows(texts: DataFrame, may_match: np.ndarray | None = None, short: tuple[int, ...] = ()) -> DataFrame:
     """The template windows of (id, text): ``window`` hash, ``at``, and the ``value`` of a first word that is a placeholder.
 
-    ``of`` is the number of windows of the text, and ``width`` their length.
+    ``of`` is the number of windows of the text, ``width`` their length, and
+    ``plain`` a hash of the window's own words.
     With ``may_match``, only windows whose place in that table is set.  Runs of
     unchanged words are added for each length in ``short``, and without
     ``may_match`` for a text that is shorter than a window.
@@ -90,6 +91,7 @@ def _windows(texts: DataFrame, may_match: np.ndarray | None = None, short: tuple
                 width = min(WINDOW, len(words))
                 runs = short if keep is not None else (width,) if 0 < width < WINDOW else ()
                 windows, of = shingles(named, WINDOW), max(0, len(words) - width + 1)
+                plain = shingles(words, WINDOW)
                 for kinds, hashes in ((named, windows), (unnamed, shingles(unnamed, WINDOW)), *((words, shingles(words, n)) for n in runs if n <= len(words))):
                     wanted = np.ones(len(hashes), bool) if keep is None else keep[hashes % np.uint64(FILTER_SIZE)]
                     if kinds is unnamed:
@@ -97,18 +99,19 @@ def _windows(texts: DataFrame, may_match: np.ndarray | None = None, short: tuple
                     at = np.flatnonzero(wanted)
                     if len(at):
                         values = np.where(kinds[at] <= _UNIT, words[at], np.uint64(0))
-                        rows.append((np.full(len(at), doc_id), hashes[at].view(np.int64), at, values.view(np.int64), np.full(len(at), of), np.full(len(at), width)))
+                        own = (hashes if kinds is words else plain)[at].view(np.int64)
+                        rows.append((np.full(len(at), doc_id), hashes[at].view(np.int64), at, values.view(np.int64), np.full(len(at), of), np.full(len(at), width), own))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["id", "window", "at", "value", "of", "width"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["id", "window", "at", "value", "of", "width", "plain"])
 
-    return texts.mapInArrow(found, "id long, window long, at long, value long, of long, width long")
+    return texts.mapInArrow(found, "id long, window long, at long, value long, of long, width long, plain long")
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items that each document contains.
 
     Returns ``doc_id``, ``item_id``, ``share`` (covered part of the item's
-    windows) and ``exact`` (all values unchanged), one row for each pair.
+    windows) and ``exact`` (all words of these unchanged), one row for each pair.
     Null and empty texts contain nothing.  An item of fewer than five words is
     one window: a longer document has to hold its words unchanged.  Empty
     tables give an empty result, and further columns are ignored.
@@ -121,8 +124,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     pairs = (
         _windows(texts, may_match, tuple(n for n in range(1, WINDOW) if (places["width"] == n).any()))
-        .select(F.col("id").alias("doc_id"), "window", F.col("at").alias("doc_at"), F.col("value").alias("doc_value"))
-        .join(items.select(F.col("id").alias("item_id"), "window", "at", "value", "of"), "window")
+        .select(F.col("id").alias("doc_id"), "window", F.col("at").alias("doc_at"), F.col("value").alias("doc_value"), F.col("plain").alias("doc_plain"))
+        .join(items.select(F.col("id").alias("item_id"), "window", "at", "value", "of", "plain"), "window")
     )
     aligned = (
         pairs.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("at")).alias("shift"))
@@ -130,13 +133,14 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.collect_set("at").alias("covered"),
             F.collect_set(F.when(F.col("value") != 0, F.struct("value", "doc_value"))).alias("values"),
             F.max("of").alias("of"),
+            F.bool_and(F.col("plain") == F.col("doc_plain")).alias("unchanged"),
         )
         .where(F.size(F.array_distinct("values.value")) >= MIN_CONSISTENT * F.size("values"))
     )
     share = F.size(F.array_distinct(F.flatten(F.collect_list("covered")))) / F.max("of")
     return (
         aligned.groupBy("doc_id", "item_id")
-        .agg(share.alias("share"), F.bool_and(F.forall("values", lambda v: v["value"] == v["doc_value"])).alias("exact"))
+        .agg(share.alias("share"), F.bool_and("unchanged").alias("exact"))
         .where(F.col("share") >= MIN_SHARE)
     )
 

@@ -11,7 +11,7 @@ calibrates the probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -152,13 +152,9 @@ def train(docs: DataFrame, labelled: Column | None = None) -> LanguageModel:
     return model
 
 
-def predict(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep``, and ``lang_pred`` with its probability ``score``, of every document.
-
-    A null text, one without letters, and any text when nothing could be
-    learned get ``und`` and score 0.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _guess(spark: SparkSession, model: LanguageModel) -> Column:
+    """``lang_pred`` and ``score`` of the column ``text``."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def guess(texts: pd.Series) -> pd.DataFrame:
@@ -173,7 +169,23 @@ def predict(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_i
                 rows.append((model.languages[int(chances.argmax())], float(chances.max())))
         return pd.DataFrame(rows, columns=["lang_pred", "score"])
 
-    return docs.select(*keep, guess("text").alias("guess")).select(*keep, "guess.lang_pred", "guess.score")
+    return guess("text")
+
+
+def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id``, and ``lang_pred`` with its probability ``score``, of every document.
+
+    A null text, one without letters, and any text when nothing could be
+    learned get ``und`` and score 0.  Repeated rows give repeated results, an
+    empty table an empty one, and further columns of ``docs`` are ignored.
+    """
+    return docs.select("doc_id", _guess(docs.sparkSession, model).alias("guess")).select("doc_id", "guess.lang_pred", "guess.score")
+
+
+def with_known_language(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose language has a probability of ``min_score`` or more."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), _guess(docs.sparkSession, model).alias("guess"))
+    return rows.where((F.col("guess.lang_pred") != UNKNOWN) & (F.col("guess.score") >= min_score)).select("doc.*")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -35,7 +35,7 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe"}
 _VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "col", "area", "base", "embed", "track", "param"}
-_INLINE = {"a", "abbr", "b", "bdi", "cite", "code", "em", "font", "i", "kbd", "mark", "q", "s", "small", "span", "strong", "sub", "sup", "time", "u", "wbr"}
+_INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: An element of the first kind ends when one of the second kind starts.
 _ENDED_BY = {
     "p": {"p", "div", "ul", "ol", "table", "section", "article", "aside", "footer", "header", "nav", "form", "blockquote", "pre", "h1", "h2", "h3", "h4", "h5", "h6"},

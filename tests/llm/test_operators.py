@@ -7,16 +7,21 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from croppanel.llm import language, main_text, mixing, private_data, repeated_passages, toxicity
+from croppanel.llm import language, main_text, mixing, ngram_join, private_data, repeated_passages, toxicity
+from croppanel.llm.collocations import collocations
 from croppanel.llm.contamination import contaminated_documents
+from croppanel.llm.divergence import source_divergence
 from croppanel.llm.exact_duplicates import exact_duplicates
 from croppanel.llm.near_duplicates import near_duplicates
 from croppanel.llm.repeated_lines import remove_repeated_lines, repeated_lines
 
+LOWER = {c: c + 32 for c in range(65, 91)}
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component_id long, first long, score double"
 
 
@@ -255,3 +260,114 @@ def test_mixing_reads_every_document_and_limits_repeats(docs):
     assert mix.groupby("block").n_tokens.sum().std() < 1500
     tokens = mixing.mix_sources(table, min_entropy=0.9).toPandas().groupby("source", dropna=False).weight.first()
     assert len(tokens) == 3 and abs(tokens.sum() - 1) < 1e-9
+
+
+def _pieces(text):
+    return [re.findall("[^\x20\x09]+", p) for p in re.split("[.,;:!?\x0a-\x0d]", (text or "").translate(LOWER))]
+
+
+def test_collocations_match_counting_all_phrases(docs):
+    chosen = random.Random(5)
+    texts = [None, "", " .,"]
+    for _ in range(400):
+        words_of = [chosen.choice(["red", "green", "blue", "É", "tall"]) for _ in range(12)]
+        at = chosen.randrange(10)
+        words_of[at : at + 2] = ["New", "York", "city"][: chosen.choice([2, 3, 3, 3])]
+        texts.append(chosen.choice([" ", "  ", "\t"]).join(words_of) + chosen.choice([".", "\n", "!"]) + " end of it")
+    langs = [None if k % 3 else "en" for k in range(len(texts))]
+    count, total = Counter(), Counter()
+    for lang, text in zip(langs, texts, strict=True):
+        for piece in _pieces(text):
+            total[lang or "und"] += len(piece)
+            count.update((lang or "und", *piece[i : i + k]) for k in range(1, 5) for i in range(len(piece) - k + 1))
+    candidates = {p: a for p, a in count.items() if len(p) > 2 and a >= 30}
+    expected = set()
+    for (lang, *own), a in candidates.items():
+        inside = [b for (other, *longer), b in candidates.items() if other == lang and len(longer) > len(own) and own in [longer[i : i + len(own)] for i in range(len(longer))]]
+        if 100 * max(inside, default=0) < 80 * a:
+            score, _, left, right = min((2_000_000 * a // (x + y), k, x, y) for k in range(1, len(own)) for x, y in [(count[(lang, *own[:k])], count[(lang, *own[k:])])])
+            expected.add((lang, " ".join(own), a, left, right, total[lang], score))
+    found = collocations(docs(*texts, lang=langs)).collect()
+    assert {(r.lang, r.phrase, r.a, r.l, r.r, r.n, r.score) for r in found} == expected and expected
+    for lang in ("en", "und"):
+        order = [(-r.score, -r.a, r.phrase.encode()) for r in sorted(found, key=lambda r: r["rank"]) if r.lang == lang]
+        assert order == sorted(order)
+
+
+@pytest.mark.parametrize("bits", [64, 6])
+def test_source_divergence_matches_exact_counts_even_if_digests_collide(docs, bits):
+    texts = [words(k, 40, 25).replace("w", "wort ")[:200] + f" x{chr(97 + k % 5) * 3} É Ab" for k in range(30)] + [None, "", "123", texts_twice := "same same", texts_twice]
+    langs = [("en", "de", None)[k % 3] for k in range(len(texts))]
+    sources = [("a", "b", None, "d")[k // 3 % 4] for k in range(len(texts))]
+    used, held = {}, {}
+    for lang, source, text in zip(langs, sources, texts, strict=True):
+        terms = re.findall("[^\x00-\x40\x5b-\x60\x7b-\x7f]+", (text or "").translate(LOWER))
+        used.setdefault(lang or "", {}).setdefault(source or "", Counter()).update(terms)
+        held.setdefault(lang or "", Counter()).update(set(terms))
+    expected = []
+    for lang, groups in used.items():
+        kept = [t for t, n in held[lang].items() if n >= 3]
+
+        def share(counts, kept=kept):
+            return {t: 1 + 10**9 * (counts[t] + 1) // (sum(counts[x] for x in kept) + len(kept)) for t in kept}
+
+        own, whole = {s: share(c) for s, c in groups.items()}, share(sum(groups.values(), Counter()))
+        for source, p in own.items():
+            pairs = sorted((-sum((p[t] - q[t]) ** 2 // q[t] for t in kept), other) for other, q in own.items() if other != source)
+            terms = sorted((-((p[t] - whole[t]) ** 2 // whole[t]), t.encode()) for t in kept if groups[source][t] and p[t] > whole[t])[:200]
+            expected += [(lang, source, "pair", item, -value, k + 1) for k, (value, item) in enumerate(pairs)]
+            expected += [(lang, source, "term", item.decode(), -value, k + 1) for k, (value, item) in enumerate(terms)]
+    assert sorted(map(tuple, source_divergence(docs(*texts, lang=langs, source=sources), bits).collect())) == sorted(expected)
+
+
+def test_ngram_join_matches_all_pairs(docs, monkeypatch):
+    texts = [None, "", " \n", "one two", "ONE two", "one two three"]
+    passage = words(77, 60)
+    for family in range(10):
+        base = words(family, 150).split()
+        for copy in range(9):
+            changed = list(base)
+            for k in range(copy):
+                changed[(k * 31 + copy * 7) % 150] = f"x{copy}{k}"
+            texts.append(" ".join(changed) + (" " + passage if copy % 2 else ""))
+    texts += [texts[-1], words(99, 30_000)]
+    sets = [shingle_set(t) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and a and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    expected = {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    for rows in (ngram_join.CELL_ROWS, 3):  # with tiny cells, most links cross them
+        monkeypatch.setattr(ngram_join, "CELL_ROWS", rows)
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_ngram_sets(docs(*texts)).collect()} == expected
+
+
+def test_new_operators_take_empty_tables_and_repeated_rows(docs):
+    none, one = docs(), docs("a b c d e f", "a b c d e f")
+    twice = one.union(one)
+    assert collocations(none).count() == source_divergence(none).count() == ngram_join.similar_ngram_sets(none).count() == 0
+    assert sorted(map(tuple, ngram_join.similar_ngram_sets(twice).collect())) == [(0, 2, 0)] * 2 + [(1, 2, 0)] * 2
+    assert {r.item for r in source_divergence(twice).collect()} == set()  # one source, nothing above its own language
+
+
+def test_language_model_ignores_held_out_texts(docs):
+    texts = [words(k, 30) for k in range(40)]
+    changed = [t if k % 4 else "ganz anders" for k, t in enumerate(texts)]
+    models = [language.train(docs(*t, lang=["en", "de"] * 20), F.col("doc_id") % 4 != 0) for t in (texts, changed)]
+    assert (models[0].idf == models[1].idf).all() and (models[0].weights == models[1].weights).all()
+
+
+def test_an_item_with_another_last_number_is_no_exact_copy(docs, spark):
+    item = "A farmer plants maize on a field by the river and sells the whole harvest for 12"
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = contaminated_documents(docs("Before. " + item, "Before. " + item[:-2] + "99"), bench).collect()
+    assert {r.doc_id: r.exact for r in found} == {0: True, 1: False}
+
+
+@pytest.mark.parametrize("tag", ["del", "ins", "dfn", "samp", "var", "label", "big", "tt"])
+def test_inline_tags_do_not_part_words(tag):
+    _, pieces = main_text.parse(f"<p>a<{tag}>b</{tag}>c<img src=x>d</p>")
+    inner = [text for _, text in pieces][1:-1]
+    assert inner == ["a", "b", "c", "d"]
