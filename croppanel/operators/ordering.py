@@ -154,3 +154,34 @@ def position_in_order(df: DataFrame, order_by: Sequence[str], name: str, parts:
     rows = sorted_parts(df, order_by, parts)
     sizes = materialize(rows.groupBy("_part").agg(F.count("*").alias("_rows"), F.lit(None).cast("int").alias("_last")), "part_sizes")
     return rows.join(scan_parts(sizes), "_part").withColumn(name, F.col("_before") + F.col("_at")).drop("_part", "_at", "_before", "_carry")
+
+
+def rank_in_order(df: DataFrame, partition_by: Sequence[str], value: str, name: str, parts: int | None = None) -> DataFrame:
+    """Add the rank of each row within ``partition_by``, largest ``value`` first, as ``name``.
+
+    Equal values share a rank and leave a gap after it; a null value has no rank
+    and changes no other one.  One group, and even one value, may fill many
+    parts: a part ranks its own rows, then adds what its group holds in the parts
+    before.  A value that goes on from the part before keeps the rank it has there.
+    """
+    group, key = F.struct(*partition_by), [F.col(value).isNull(), -F.col(value)]
+    placed = df.withColumns({"_group": group, "_absent": key[0], "_key": key[1]})
+    rows = sorted_parts(placed, ["_group", "_absent", "_key"], parts)
+    within = Window.partitionBy("_part", "_group").orderBy("_absent", "_key")
+    ranked = rows.withColumn("_rank", F.rank().over(within))
+
+    # One row for each part and group in it; a group's window holds one row per part.
+    ends = ranked.where("not _absent").groupBy("_group", "_part").agg(
+        F.count("*").alias("_rows"), F.max("_key").alias("_last"), F.max("_rank").alias("_last_rank")
+    )
+    in_order = Window.partitionBy("_group").orderBy("_part")
+    before = F.coalesce(F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    first_seen = F.min(F.col("_before") + F.col("_last_rank")).over(Window.partitionBy("_group", "_last"))
+    carried = (
+        ends.withColumn("_before", before)
+        .withColumn("_first_seen", first_seen)
+        .select("_group", "_part", "_before", F.lag("_last").over(in_order).alias("_carry"), F.lag("_first_seen").over(in_order).alias("_carry_rank"))
+    )
+    goes_on = F.col("_key") == F.col("_carry")
+    rank = F.when(~F.col("_absent"), F.when(goes_on, F.col("_carry_rank")).otherwise(F.col("_before") + F.col("_rank")))
+    return ranked.join(carried, ["_part", "_group"], "left").select(*df.columns, rank.cast("int").alias(name))

@@ -7,103 +7,67 @@ two pairs gives null rather than an error.
 Bootstrap intervals use the Poisson bootstrap (Hanley and MacGibbon, 2006):
 in each replicate every row receives an independent Poisson(1) weight, so a
 replicate is a weighted partial aggregate and no row ever needs to meet
-another row of its group.  Weights are derived from a hash of the seed,
-the row's identity and the replicate number, which makes intervals
-repeatable and independent of partitioning.  Identical rows get distinct
-identities by numbering their copies after collapsing them.  The
-replicate weights of a batch of rows are drawn as one numpy array inside
-``mapInPandas``; each batch emits only its per-group, per-replicate sums,
-which Spark then adds up across partitions.
+another row of its group.  The weights of ``m`` equal rows add up to one
+Poisson(m) weight, which is drawn at once, so the cost follows the distinct
+rows.  Each of these has a random generator of its own, keyed by a hash of the
+seed and the row, which makes intervals repeatable and independent of
+partitioning.
+
+Bands around a line use a bag of little bootstraps (Kleiner et al., 2014).  A
+bag holds a small random share of the rows, and each replicate weights it up to
+the size of the whole table.  What the replicates of a bag differ from the bag's
+own line is averaged over the bags.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import TYPE_CHECKING
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from croppanel.functions.expressions import safe_pearson
-from croppanel.operators.ordering import COPIES, COPY_INDEX, collapse_copies, repeat_rows
+from croppanel.operators.ordering import COPIES, collapse_copies, materialize
+
+if TYPE_CHECKING:
+    import pandas
 
 DEFAULT_REPLICATES = 1000
 DEFAULT_SEED = 42
-# Largest Poisson(1) weight drawn; P(weight > 12) is about 1e-10.
-_MAX_WEIGHT = 12
-
+# Rows that a bag holds at least, bags at most, and replicates of a bag at least.
+MIN_BAG_ROWS = 1000
+MAX_BAGS = 20
+MIN_BAG_REPLICATES = 100
 
-def _poisson_thresholds(limit: int = _MAX_WEIGHT) -> list[int]:
-    """Cumulative Poisson(1) probabilities scaled to 32-bit integers."""
-    cdf = 0.0
-    out = []
-    for k in range(limit):
-        cdf += math.exp(-1.0) / math.factorial(k)
-        out.append(int(math.floor(cdf * 2**32)))
-    return out
 
+def _replicate_sums(group_cols: list[str], value_cols: list[str]):
+    """Per partition: the weight total and weighted sums of ``value_cols`` for every group, bag and replicate.
 
-def _replicate_sums(replicates: int, group_cols: list[str], value_cols: list[str], block: int = 1024):
-    """Per partition: the weight total and weighted sums of ``value_cols`` for every group and replicate.
-
-    The returned function refers only to numpy, pandas and plain values, so
-    it is shipped to Python workers by value.  A SplitMix64 finalizer mixes
-    each (row id, replicate) pair into 64 random bits, and the top 32 bits
-    are inverted through the Poisson(1) CDF.
+    Replicate 0 is the bag as it is, without random weights.
     """
-    thresholds = _poisson_thresholds()
 
-    def run(batches):
+    def run(batches: Iterator[pandas.DataFrame]) -> Iterator[pandas.DataFrame]:
         import numpy
         import pandas
 
-        cuts = numpy.asarray(thresholds, dtype=numpy.int64)
-        reps = numpy.arange(replicates, dtype=numpy.uint64)
-        golden = numpy.uint64(0x9E3779B97F4A7C15)
-        mix1 = numpy.uint64(0xBF58476D1CE4E5B9)
-        mix2 = numpy.uint64(0x94D049BB133111EB)
-
-        def weights(ids):
-            with numpy.errstate(over="ignore"):
-                z = ids.astype(numpy.uint64)[:, None] + (reps[None, :] + numpy.uint64(1)) * golden
-                z = (z ^ (z >> numpy.uint64(30))) * mix1
-                z = (z ^ (z >> numpy.uint64(27))) * mix2
-                z = z ^ (z >> numpy.uint64(31))
-            return numpy.searchsorted(cuts, (z >> numpy.uint64(32)).astype(numpy.int64), side="right")
-
-        totals: dict[tuple, list] = {}
+        totals: dict[tuple, numpy.ndarray] = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            codes, uniques = pandas.MultiIndex.from_frame(pdf[group_cols]).factorize()
-            sw = numpy.zeros((len(uniques), replicates), dtype=numpy.int64)
-            sums = [numpy.zeros((len(uniques), replicates), dtype=numpy.float64) for _ in value_cols]
-            order = numpy.argsort(codes, kind="stable")
-            codes = codes[order]
-            ids = pdf["_id"].to_numpy()[order]
-            values = [pdf[c].to_numpy(dtype=numpy.float64)[order] for c in value_cols]
-            for lo in range(0, len(pdf), block):
-                c = codes[lo : lo + block]
-                w = weights(ids[lo : lo + block])
-                starts = numpy.flatnonzero(numpy.r_[True, c[1:] != c[:-1]])
-                sw[c[starts]] += numpy.add.reduceat(w, starts, axis=0)
-                for acc, v in zip(sums, values):
-                    acc[c[starts]] += numpy.add.reduceat(w * v[lo : lo + block, None], starts, axis=0)
-            for i, key in enumerate(uniques):
-                acc = totals.setdefault(tuple(key), [0] + [0.0] * len(value_cols))
-                acc[0] = acc[0] + sw[i]
-                for j in range(len(value_cols)):
-                    acc[j + 1] = acc[j + 1] + sums[j][i]
-        # One row per group and replicate for the whole partition.
-        if totals:
-            keys = pandas.DataFrame(list(totals), columns=group_cols)
-            out = keys.loc[keys.index.repeat(replicates)].reset_index(drop=True)
-            out["_r"] = numpy.tile(numpy.arange(replicates, dtype=numpy.int32), len(totals))
-            out["_sw"] = numpy.concatenate([acc[0] for acc in totals.values()])
-            for j, c in enumerate(value_cols):
-                out[f"_s_{c}"] = numpy.concatenate([acc[j + 1] for acc in totals.values()])
-            yield out
+            values = numpy.column_stack([numpy.ones(len(pdf)), *[pdf[c].to_numpy(dtype=numpy.float64) for c in value_cols]])
+            groups = zip(*[pdf[c] for c in group_cols], strict=True)
+            plans = zip(pdf["_id"], pdf[COPIES], pdf["_bags"], pdf["_share"], pdf["_replicates"], strict=True)
+            for key, (row_id, copies, bags, share, replicates), row in zip(groups, plans, values, strict=True):
+                random = numpy.random.Generator(numpy.random.Philox(key=row_id % 2**64))
+                held = random.binomial(copies, share, bags)
+                for bag in numpy.flatnonzero(held):
+                    expected = held[bag] / share
+                    weights = numpy.concatenate([[expected], random.poisson(expected, replicates)])
+                    sums = totals.setdefault((*key, bag), numpy.zeros((len(row), replicates + 1)))
+                    sums += row[:, None] * weights
+        for (*key, bag), sums in totals.items():
+            out = pandas.DataFrame(sums.T, columns=["_sw", *[f"_s_{c}" for c in value_cols]])
+            yield out.assign(**dict(zip(group_cols, key, strict=True)), _bag=bag, _r=range(len(out)))
 
     return run
 
@@ -117,35 +81,29 @@ def _cpu_partitions(df: DataFrame) -> int:
         return max(1, df.sparkSession.sparkContext.defaultParallelism)
 
 
-def replicate_moments(
-    rows: DataFrame, group_by: Sequence[str], values: Sequence[str], replicates: int, seed: int
-) -> DataFrame:
-    """Poisson-bootstrap weighted sums per group and replicate.
+def replicate_moments(rows: DataFrame, group_by: Sequence[str], values: Sequence[str], seed: int) -> DataFrame:
+    """Poisson-bootstrap weighted sums per group, bag and replicate.
 
-    ``rows`` holds ``group_by`` and ``values`` columns.  Identical rows are
-    numbered after collapsing them, so every row has its own identity.
-    Output: ``group_by..., _r, _sw`` (weight total) and ``_s_<v>`` (weighted
-    sum of each value).
+    ``rows`` holds ``group_by`` and ``values`` columns, and how its group is
+    resampled: in ``_bags`` bags, each with a ``_share`` of the rows and
+    ``_replicates`` replicates.  Output: ``group_by..., _bag, _r, _sw`` (weight
+    total) and ``_s_<v>`` (weighted sum of each value); ``_r`` 0 is the bag itself.
     """
     keys, vals = list(group_by), list(values)
-    distinct = collapse_copies(rows.select(*keys, *vals), [*keys, *vals])
-    # Every row costs ``replicates`` draws, so the rows are spread over the
+    columns = [*keys, *vals, "_bags", "_share", "_replicates"]
+    distinct = collapse_copies(rows.select(*columns), columns)
+    numbered = distinct.withColumn("_id", F.xxhash64(F.lit(seed), *keys, *vals))
+    # Every row costs a draw for each replicate, so the rows are spread over the
     # session's shuffle partitions rather than coalesced by size.
-    numbered = repeat_rows(distinct, COPIES, num_partitions=_cpu_partitions(rows)).select(
-        *keys,
-        *vals,
-        F.xxhash64(F.lit(seed), *[F.col(c) for c in (*keys, *vals)], F.col(COPY_INDEX)).alias("_id"),
-    )
-    key_fields = [f for f in numbered.schema.fields if f.name in keys]
+    spread = numbered.repartition(_cpu_partitions(rows), "_id")
+    sums = ["_sw", *[f"_s_{v}" for v in vals]]
     schema = T.StructType(
-        key_fields
-        + [T.StructField("_r", T.IntegerType()), T.StructField("_sw", T.LongType())]
-        + [T.StructField(f"_s_{v}", T.DoubleType()) for v in vals]
-    )
-    partial = numbered.mapInPandas(_replicate_sums(replicates, keys, vals), schema)
-    return partial.groupBy(*keys, "_r").agg(
-        F.sum("_sw").alias("_sw"), *[F.sum(f"_s_{v}").alias(f"_s_{v}") for v in vals]
+        [rows.schema[k] for k in keys]
+        + [T.StructField("_bag", T.IntegerType()), T.StructField("_r", T.IntegerType())]
+        + [T.StructField(c, T.DoubleType()) for c in sums]
     )
+    partial = spread.mapInPandas(_replicate_sums(keys, vals), schema)
+    return partial.groupBy(*keys, "_bag", "_r").agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def pair_moments(x: str, y: str, prefix: str) -> list[Column]:
@@ -215,12 +173,13 @@ def bootstrap_mean(
         F.avg("_v").alias("mean"),
     )
 
-    per_replicate = replicate_moments(long, keys, ["_v"], replicates, seed).withColumnRenamed("_s__v", "_swv")
+    whole = {"_bags": F.lit(1), "_share": F.lit(1.0), "_replicates": F.lit(replicates)}
     tail = (1.0 - confidence) / 2
     intervals = (
-        per_replicate.where(F.col("_sw") > 0)
+        replicate_moments(long.withColumns(whole), keys, ["_v"], seed)
+        .where("_r > 0 and _sw > 0")
         .groupBy(*keys)
-        .agg(F.percentile(F.col("_swv") / F.col("_sw"), [tail, 1.0 - tail]).alias("_ci"))
+        .agg(F.percentile(F.col("_s__v") / F.col("_sw"), [tail, 1.0 - tail]).alias("_ci"))
     )
     series_name = F.element_at(F.array(*[F.lit(c) for c in names]), F.col("_s") + 1)
     return point.join(intervals, keys, "left").select(
@@ -233,6 +192,17 @@ def bootstrap_mean(
     )
 
 
+def _bags(rows: Column, replicates: int, bags: int) -> dict[str, Column]:
+    """How a group of ``rows`` rows is resampled: a bag holds ``rows ** 0.7`` of them, so a small group is one bag."""
+    size = F.greatest(F.pow(rows, 0.7), F.lit(float(MIN_BAG_ROWS)))
+    count = F.greatest(F.lit(1), F.least(F.lit(bags), F.floor(rows / size))).cast("int")
+    return {
+        "_bags": count,
+        "_share": F.when(count == 1, 1.0).otherwise(size / rows),
+        "_replicates": F.greatest(F.ceil(replicates / count), F.lit(min(replicates, MIN_BAG_REPLICATES))).cast("int"),
+    }
+
+
 def linear_fit_band(
     pairs: DataFrame,
     group_by: Sequence[str],
@@ -242,55 +212,60 @@ def linear_fit_band(
     replicates: int = DEFAULT_REPLICATES,
     seed: int = DEFAULT_SEED,
     confidence: float = 0.95,
+    bags: int = MAX_BAGS,
 ) -> DataFrame:
     """Least-squares line of ``y`` on ``x`` with a bootstrap band, per group.
 
     The band is evaluated on ``points`` evenly spaced x values from the
-    group's smallest to its largest x.  In each replicate the line is refit
-    on Poisson-weighted rows; the band at a grid point is the percentile
-    interval of the refitted lines there.  Output: ``group_by..., x, fit,
+    group's smallest to its largest x.  A group of 2,000 rows or more is
+    resampled in up to ``bags`` bags; the edges of its band then differ from
+    those of a bootstrap of all rows by about a tenth of the band's half width.
+    With ``bags=1`` all rows are resampled.  Output: ``group_by..., x, fit,
     ci_low, ci_high``; groups with a constant x have a null fit and band.
     """
     keys = list(group_by)
     rows = pairs.select(*keys, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).dropna()
-    moments = rows.select(*keys, "_x", "_y", (F.col("_x") * F.col("_x")).alias("_xx"), (F.col("_x") * F.col("_y")).alias("_xy"))
-
-    def line(n, sx, sy, sxx, sxy):
-        slope = F.try_divide(n * sxy - sx * sy, n * sxx - sx * sx)
-        return slope, (sy - slope * sx) / n
-
-    per_replicate = replicate_moments(moments, keys, ["_x", "_y", "_xx", "_xy"], replicates, seed).where(
-        F.col("_sw") > 0
+    whole = rows.groupBy(*keys).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), *pair_moments("_x", "_y", "_"))
+    # One row per group: the x range, the line through all rows and the bags.
+    bounds = materialize(
+        whole.select(
+            *keys,
+            *["_lo", "_hi", "_avgx", "_avgy"],
+            slope_from("_").alias("_slope"),
+            intercept_from("_").alias("_intercept"),
+            *[how.alias(name) for name, how in _bags(F.col("_n"), replicates, bags).items()],
+        ),
+        "fitted_lines",
     )
-    slope_r, intercept_r = line(
-        F.col("_sw").cast("double"), F.col("_s__x"), F.col("_s__y"), F.col("_s__xx"), F.col("_s__xy")
+    # Distances from the means of the group, which keep the sums of squares small.
+    dx, dy = F.col("_x") - F.col("_avgx"), F.col("_y") - F.col("_avgy")
+    moments = (
+        rows.join(bounds.where("_lo < _hi"), keys)
+        .withColumns({"_dx": dx, "_dy": dy, "_dxx": dx * dx, "_dxy": dx * dy})
+        .select(*keys, "_dx", "_dy", "_dxx", "_dxy", "_bags", "_share", "_replicates")
     )
-    lines = per_replicate.select(*keys, slope_r.alias("_b"), intercept_r.alias("_a"))
+    sums = replicate_moments(moments, keys, ["_dx", "_dy", "_dxx", "_dxy"], seed).where("_sw > 0")
+    slope = F.expr("try_divide(_sw * _s__dxy - _s__dx * _s__dy, _sw * _s__dxx - _s__dx * _s__dx)")
+    lines = sums.withColumn("_b", slope).withColumn("_a", F.expr("(_s__dy - _b * _s__dx) / _sw"))
+    # A bag's window holds one row per replicate.
+    bag = Window.partitionBy(*keys, "_bag")
+    apart = lines.select(*keys, "_bag", "_r", *[(F.col(c) - F.max(F.when(F.col("_r") == 0, F.col(c))).over(bag)).alias(c) for c in ("_a", "_b")])
 
-    whole = rows.groupBy(*keys).agg(
-        F.min("_x").alias("_lo"),
-        F.max("_x").alias("_hi"),
-        *[m for m in pair_moments("_x", "_y", "_")],
-    )
-    # One row per group: the x range and the line through all rows.
-    bounds = whole.select(
-        *keys, "_lo", "_hi", slope_from("_").alias("_slope"), intercept_from("_").alias("_intercept")
-    )
     grid_point = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_g")
     at = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_g") / (points - 1)
-
     tail = (1.0 - confidence) / 2
+    off = F.percentile(F.col("_a") + F.col("_b") * (at - F.col("_avgx")), [tail, 1.0 - tail])
     band = (
-        lines.join(F.broadcast(bounds.where("_lo < _hi")), keys)
-        .select(*keys, "_a", "_b", "_lo", "_hi", grid_point)
+        apart.where("_r > 0")
+        .join(bounds, keys)
+        .select(*keys, "_bag", "_a", "_b", "_lo", "_hi", "_avgx", grid_point)
+        .groupBy(*keys, "_bag", "_g")
+        .agg(off.alias("_off"))
         .groupBy(*keys, "_g")
-        .agg(F.percentile(F.col("_a") + F.col("_b") * at, [tail, 1.0 - tail]).alias("_ci"))
+        .agg(F.avg(F.col("_off")[0]).alias("_below"), F.avg(F.col("_off")[1]).alias("_above"))
     )
     fitted = bounds.select(*keys, "_lo", "_hi", "_slope", "_intercept", grid_point).withColumn("x", at)
+    fit = F.col("_intercept") + F.col("_slope") * F.col("x")
     return fitted.join(band, [*keys, "_g"], "left").select(
-        *keys,
-        "x",
-        (F.col("_intercept") + F.col("_slope") * F.col("x")).alias("fit"),
-        F.col("_ci")[0].alias("ci_low"),
-        F.col("_ci")[1].alias("ci_high"),
+        *keys, "x", fit.alias("fit"), (fit + F.col("_below")).alias("ci_low"), (fit + F.col("_above")).alias("ci_high")
     )

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from croppanel.functions.expressions import mean_half_up, round_ratio_half_up, safe_divide, whole_number_label
 from croppanel.operators import stats as S
 from croppanel.operators.aggregates import first_k, group_sums, keep_groups, latest_year, rank_top_n, top_k
+from croppanel.operators.ordering import rank_in_order
 from croppanel.schema import CROPS, MEASURES, PANEL_COLUMNS, measure
 
 LISTED_STATES = ("Punjab", "Uttar Pradesh", "Haryana", "Madhya Pradesh", "Bihar")
@@ -648,7 +649,7 @@ def district_crop_ranking(stats: DataFrame, crops: Sequence[str] = CROPS) -> Dat
     """Districts ranked within each crop by all-time production and by production per unit area.
 
     Equal values share a rank and leave a gap.  A district without area has no
-    yield and no yield rank.  The windows hold one row per district.
+    yield and no yield rank.  The districts of a crop are ranked in many tasks.
     """
     cols = {measure(c, m): measure(c, m) for c in crops for m in ("area", "production")}
     totals = group_sums(stats, ["dist_code"], cols, drop_null_keys=True, empty_as_zero=True)
@@ -659,15 +660,5 @@ def district_crop_ranking(stats: DataFrame, crops: Sequence[str] = CROPS) -> Dat
     by_yield = F.when(F.col("area") > 0, safe_divide(F.col("production"), F.col("area")))
     ranked = totals.select(F.col("dist_code").cast("bigint"), F.inline(F.array(*rows))).withColumn("crop_yield", by_yield)
 
-    def rank(column: str):
-        return F.rank().over(Window.partitionBy("crop").orderBy(F.col(column).desc_nulls_last()))
-
-    return ranked.select(
-        "crop",
-        "dist_code",
-        "production",
-        "area",
-        "crop_yield",
-        rank("production").alias("production_rank"),
-        F.when(F.col("crop_yield").isNotNull(), rank("crop_yield")).alias("yield_rank"),
-    )
+    by_production = rank_in_order(ranked, ["crop"], "production", "production_rank")
+    return rank_in_order(by_production, ["crop"], "crop_yield", "yield_rank")

@@ -92,3 +92,25 @@ def test_fit_band_brackets_the_line(spark):
     assert all(r.fit is None for r in out if r.g == "flat")
     again = sorted((r for r in linear_fit_band(pairs, ["g"], "x", "y", points=11, replicates=300).collect() if r.g == "a"), key=lambda r: r.x)
     assert [r.ci_low for r in again] == [r.ci_low for r in a]
+
+
+def test_more_copies_draw_no_more_weights_and_have_no_limit(spark):
+    # A million copies of each of two values: the interval of a mean of two million rows.
+    rows = spark.range(2_000_000).selectExpr("2000 as year", "cast(id % 2 as double) as v")
+    out = bootstrap_mean(rows, ["year"], ["v"], replicates=400).first()
+    half = 1.96 * 0.5 / math.sqrt(2_000_000)
+    assert out.n == 2_000_000 and out.mean == 0.5
+    assert abs(out.ci_low - (0.5 - half)) <= 0.35 * half and abs(out.ci_high - (0.5 + half)) <= 0.35 * half
+
+
+def test_band_from_small_bags_agrees_with_one_from_all_rows(spark):
+    from croppanel.operators.stats import linear_fit_band
+
+    # Made-up points around a line, with a spread that grows along it.
+    pairs = spark.range(20_000).selectExpr("'a' as g", "id % 100 as x", "3 * (id % 100) + (1 + id % 100) * (pmod(xxhash64(id), 1001) - 500) / 500 as y")
+    bagged, whole = ({r.x: r for r in linear_fit_band(pairs, ["g"], "x", "y", points=5, **how).collect()} for how in ({}, {"bags": 1}))
+    assert len(bagged) == len(whole) == 5
+    for x, r in whole.items():
+        half = (r.ci_high - r.ci_low) / 2
+        assert bagged[x].fit == r.fit and r.ci_low < r.fit < r.ci_high
+        assert abs(bagged[x].ci_low - r.ci_low) < 0.25 * half and abs(bagged[x].ci_high - r.ci_high) < 0.25 * half
