@@ -3,13 +3,14 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from croppanel.operators import cleaning
 from croppanel.operators.growth import FILE_ORDER, add_growth
 from croppanel.plans.pipelines import export_enriched_panel
 from croppanel.schema import PANEL_COLUMNS
 from croppanel.sources.catalog import load_stats_table
-from croppanel.sources.jdbc import read_jdbc
+from croppanel.sources.jdbc import read_jdbc, split_points
 from croppanel.sources.tables import read_raw, read_stats
 from tests.builders import raw_rows, stats_rows
 
@@ -120,3 +121,28 @@ def test_read_delivery_csv_maps_headers_and_missing_tokens(spark, scratch_dir):
     assert rows[0].rice_area == 2.5 and rows[0].wheat_production is None
     assert rows[1].rice_area is None and rows[1].wheat_production == 3.0
     assert rows[2].rice_area == -1.0 and rows[2].wheat_production is None
+
+
+def test_jdbc_splits_follow_the_rows_of_a_skewed_key(spark):
+    # Made-up keys: most rows lie close together at the start of a very wide range.
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    keys = spark.range(8000).selectExpr("case when id = 0 then null when id < 7900 then id - 500 else id * 1000000000 end as k", "id")
+    keys.write.format("jdbc").option("url", url).option("dbtable", "skewed").options(**props).save()
+    back = read_jdbc(spark, url, "skewed", props, partition_column="k", num_partitions=8)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.3 * 1000
+    assert sorted(r.id for r in back.collect()) == list(range(8000))
+
+
+@pytest.mark.parametrize("rows", [[], [(None,)], [(5,), (5,), (5,)]])
+def test_jdbc_read_without_a_range_to_split(spark, rows):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    spark.createDataFrame(rows, "k long").write.format("jdbc").option("url", url).option("dbtable", "few").options(**props).save()
+    assert read_jdbc(spark, url, "few", props, partition_column="k").collect() == rows
+
+
+def test_a_value_with_most_rows_gets_a_split_of_its_own():
+    bins = [(0, 9, 10), (10, 10, 900), (11, 19, 10), (20, 29, 40), (30, 39, 40)]
+    assert split_points(bins, 4) == [10, 11, 20]
