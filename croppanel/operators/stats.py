@@ -52,13 +52,17 @@ def _replicate_sums(group_cols: list[str], value_cols: list[str]):
         import numpy
         import pandas
 
+        # One generator, set back to its start with another key for each row.
+        bits = numpy.random.Philox(key=0)
+        start, random = bits.state, numpy.random.Generator(bits)
         totals: dict[tuple, numpy.ndarray] = {}
         for pdf in batches:
             values = numpy.column_stack([numpy.ones(len(pdf)), *[pdf[c].to_numpy(dtype=numpy.float64) for c in value_cols]])
             groups = zip(*[pdf[c] for c in group_cols], strict=True)
             plans = zip(pdf["_id"], pdf[COPIES], pdf["_bags"], pdf["_share"], pdf["_replicates"], strict=True)
             for key, (row_id, copies, bags, share, replicates), row in zip(groups, plans, values, strict=True):
-                random = numpy.random.Generator(numpy.random.Philox(key=row_id % 2**64))
+                start["state"]["key"][0] = row_id % 2**64
+                bits.state = start
                 held = random.binomial(copies, share, bags)
                 for bag in numpy.flatnonzero(held):
                     expected = held[bag] / share
