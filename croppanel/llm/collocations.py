@@ -27,8 +27,10 @@ MAX_WORDS = 4
 TOP_PHRASES = 2000
 #: Percentage of a phrase's occurrences inside a longer one from which the longer one stands for both.
 ABSORBED = 80
-#: Occurrences that a task counts at a time, and groups that one bucket holds at most.
+#: Occurrences that a task spells at a time; four times as many are counted at a time or share a bucket.
 GATHERED = 1 << 20
+#: Bits of a key that tell phrases of one bucket apart.
+PLACE_BITS = 28
 
 _IS_BREAK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
 _IS_GAP = _IS_BREAK | np.isin(np.arange(256), [ord(" "), ord("\t")])
@@ -84,22 +86,38 @@ def _grow(lang: str, words: np.ndarray, frequent: np.ndarray | None, length: int
         yield positions, keys
 
 
-def _frequent(relation: DataFrame, frequent: np.ndarray | None, length: int, buckets: int) -> DataFrame:
+def _pack_places(places: np.ndarray) -> bytes:
+    """Ascending numbers of 32 bits as their steps, byte by byte, so that small steps compress to little."""
+    return np.diff(places, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack_places(packed: np.ndarray) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(packed.reshape(4, -1).T).view("<u4").ravel(), dtype=np.uint32)
+
+
+def _frequent(relation: DataFrame, frequent: np.ndarray | None, length: int, bucket_bits: int) -> DataFrame:
     """Keys of the phrases of ``length`` words that occur often enough.
 
-    Groups travel in packed form: one row for the counts that a task has for a bucket.
+    Groups travel in packed form: one row for the counts that a task has for a
+    bucket, which is named by the first ``bucket_bits`` of its keys.  Counts stop
+    at the number that makes a phrase frequent.
     """
     shared = relation.sparkSession.sparkContext.broadcast(frequent)
+    unused = np.uint64(64 - bucket_bits - PLACE_BITS)
 
     def packed(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *gathered]), return_counts=True)
-        owners = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-        names, starts = np.unique(owners, return_index=True)
-        ends = np.r_[starts[1:], len(keys)][: len(starts)]
-        counts = counts.astype(np.uint32)
+        keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *gathered]) >> unused, return_counts=True)
+        names, starts = np.unique(keys >> np.uint64(PLACE_BITS), return_index=True)
+        parts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(keys)], strict=False)]
+        places = (keys & np.uint64((1 << PLACE_BITS) - 1)).astype(np.uint32)
+        counts = np.minimum(counts, MIN_COUNT).astype(np.uint8)
         return pa.RecordBatch.from_arrays(
-            [pa.array(names.astype(np.int32))] + [pa.array([x[s:e].tobytes() for s, e in zip(starts, ends, strict=True)], pa.binary()) for x in (keys, counts)],
-            ["bucket", "keys", "counts"],
+            [
+                pa.array(names.astype(np.int32)),
+                pa.array([_pack_places(places[part]) for part in parts], pa.binary()),
+                pa.array([counts[part].tobytes() for part in parts], pa.binary()),
+            ],
+            ["bucket", "places", "counts"],
         )
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,29 +132,30 @@ def _frequent(relation: DataFrame, frequent: np.ndarray | None, length: int, buc
                     gathered, size = [], 0
         yield packed(gathered)
 
-    def often(kept: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        keys, counts = (np.concatenate(x) for x in zip(*kept, strict=True))
-        order = np.argsort(keys)
-        keys = keys[order]
-        heads = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    def often(bucket: int, kept: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        places, counts = (np.concatenate(x) for x in zip(*kept, strict=True))
+        order = np.argsort(places)
+        places = places[order]
+        heads = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
         total = np.add.reduceat(counts[order], heads, dtype=np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(keys[heads[total >= MIN_COUNT]].view(np.int64))], ["key"])
+        keys = np.uint64(bucket << PLACE_BITS) | places[heads[total >= MIN_COUNT]].astype(np.uint64)
+        return pa.RecordBatch.from_arrays([pa.array((keys << unused).view(np.int64))], ["key"])
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, kept = None, []
         for batch in batches:
-            for name, keys, counts in zip(batch.column(0).to_pylist(), *(text_bytes(batch.column(k)) for k in (1, 2)), strict=True):
+            for name, places, counts in zip(batch.column(0).to_pylist(), *(text_bytes(batch.column(k)) for k in (1, 2)), strict=True):
                 if name != bucket and kept:
-                    yield often(kept)
+                    yield often(bucket, kept)
                     kept = []
                 bucket = name
-                kept.append((np.frombuffer(keys.tobytes(), np.uint64), np.frombuffer(counts.tobytes(), np.uint32)))
+                kept.append((_unpack_places(places), counts.copy()))
         if kept:
-            yield often(kept)
+            yield often(bucket, kept)
 
     return (
         relation.select("lang", "words")
-        .mapInArrow(counted, "bucket int, keys binary, counts binary")
+        .mapInArrow(counted, "bucket int, places binary, counts binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(summed, "key long")
@@ -245,11 +264,11 @@ def collocations(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     relation = docs.mapInArrow(_relation, "lang string, n long, words binary").checkpoint()
     totals = relation.groupBy("lang").agg(F.sum("n").alias("n")).checkpoint()
-    buckets = 64 + (totals.agg(F.sum("n")).first()[0] or 0) // GATHERED
+    bucket_bits = max(6, ((totals.agg(F.sum("n")).first()[0] or 0) // (4 * GATHERED)).bit_length())
 
     frequent = None
     for length in range(1, MAX_WORDS + 1):
-        found = bitmap(_frequent(relation, frequent, length, buckets))
+        found = bitmap(_frequent(relation, frequent, length, bucket_bits))
         frequent = found if frequent is None else frequent | found
 
     phrases = _spelled(docs, frequent, bitmap(_words_of_phrases(relation, frequent))).checkpoint()
