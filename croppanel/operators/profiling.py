@@ -57,12 +57,26 @@ def schema_report(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "position int, column string, type string")
 
 
-def duplicate_count(df: DataFrame) -> DataFrame:
+#: Fingerprints of repeated rows that are sent to every task, 8 bytes each.
+MAX_BROADCAST = 1 << 22
+
+
+def duplicate_count(df: DataFrame, bits: int = 64) -> DataFrame:
     """Rows that repeat an earlier row in every column (null = null, NaN = NaN).
 
-    Grouping on every column gives each distinct row with its copies; the
-    partial aggregate folds a hot group of copies before the shuffle.
+    Fingerprints of ``bits`` bits are counted first, so that a row travels as one
+    number.  Only rows whose fingerprint occurs again are compared in full,
+    which keeps the count exact where different rows share one.  If there are
+    too many such fingerprints to broadcast, all rows are compared in full.
+    The partial aggregates fold a hot group of copies before each shuffle.
     """
+    columns = [df[c] for c in df.columns]
+    # The hash skips nulls, so it also takes which cells are null.
+    fingerprint = F.shiftrightunsigned(F.xxhash64(*columns, *[c.isNull() for c in columns]), 64 - bits)
+    counts = df.groupBy(fingerprint.alias("fingerprint")).agg(F.count(F.lit(1)).alias("n"))
+    repeated = materialize(counts.where("n > 1").select("fingerprint"), "repeated_fingerprints")
+    if repeated.count() <= MAX_BROADCAST:
+        df = df.join(F.broadcast(repeated), fingerprint == repeated["fingerprint"], "left_semi")
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 

@@ -3,6 +3,8 @@ from __future__ import annotations
 import datetime
 import math
 
+import pytest
+
 from croppanel.operators import profiling
 
 
@@ -28,10 +30,14 @@ def test_approx_describe_is_within_rank_error(spark):
     assert row["count"] == 10_001 and row.min == 0.0 and row.max == 10_000.0
 
 
-def test_duplicates_count_nan_and_null_as_equal(spark):
-    rows = [(1, math.nan, None)] * 3 + [(1, 2.0, "a"), (1, 2.0, "a ")]
-    df = spark.createDataFrame(rows, "a long, b double, c string")
-    assert profiling.duplicate_count(df).first().duplicate_rows == 2
+@pytest.mark.parametrize("limit", [0, profiling.MAX_BROADCAST])
+@pytest.mark.parametrize("bits", [1, 64])
+def test_duplicates_count_nan_and_null_as_equal_even_if_fingerprints_collide(spark, monkeypatch, bits, limit):
+    monkeypatch.setattr(profiling, "MAX_BROADCAST", limit)
+    rows = [(1, math.nan, None)] * 3 + [(1, 2.0, "a"), (1, 2.0, "a "), (None, 0.0, "1"), (1, 0.0, None), (1, -0.0, None)]
+    df = spark.createDataFrame(rows, "fingerprint long, n double, c string")
+    assert profiling.duplicate_count(df, bits).first().duplicate_rows == 3
+    assert profiling.duplicate_count(df.limit(0), bits).first().duplicate_rows == 0
 
 
 def test_null_counts_treat_nan_as_missing(spark):
