@@ -97,12 +97,18 @@ def growth_outliers(panel: DataFrame, spread: float = 3.0) -> DataFrame:
         F.row_number().over(history).alias("_nth"),
         *[F.lag(m).over(history).alias(previous_name(m)) for m in MEASURES],
     ).where(F.col("_nth") > 1)
-    per_crop = F.array(*[F.struct(F.lit(c).alias("crop"), crop_growth(c).alias("growth")) for c in CROPS])
-    growths = paired.select("dist_code", "year", "source_file", "line_no", F.inline(per_crop))
-    quartiles = F.percentile("growth", F.array(F.lit(0.25), F.lit(0.75))).over(Window.partitionBy("dist_code", "crop"))
+    # The quartiles stand beside the growths of all crops, in the order of the rows, before each crop gets a row.
+    district = Window.partitionBy("dist_code")
+    line = ["dist_code", "year", "source_file", "line_no"]
+    growths = paired.select(*line, *[crop_growth(c).alias(g) for c, g in zip(CROPS, GROWTH_COLUMNS, strict=True)])
+    quartiles = [F.percentile(g, F.array(F.lit(0.25), F.lit(0.75))).over(district).alias(f"_q_{g}") for g in GROWTH_COLUMNS]
+    per_crop = F.array(
+        *[F.struct(F.lit(c).alias("crop"), F.col(g).alias("growth"), F.col(f"_q_{g}").alias("_q")) for c, g in zip(CROPS, GROWTH_COLUMNS, strict=True)]
+    )
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
     return (
-        growths.withColumn("_q", quartiles)
+        growths.select("*", *quartiles)
+        .select(*line, F.inline(per_crop))
         .select(
             "dist_code",
             "year",

@@ -41,6 +41,13 @@ def test_outliers_lie_outside_the_districts_range(spark):
     assert [tuple(r) for r in out] == [(1, 2010, "rice", 90, 0.0, 14.0, "f1.csv", 7)]
 
 
+def test_outliers_sort_districts_before_each_crop_gets_a_row(spark):
+    lines = clean_lines(raw_rows(spark, [{"year": 2000 + k} for k in range(3)]), keep=VERSION_COLUMNS)
+    plan = growth_outliers(latest_versions(lines))._jdf.queryExecution().executedPlan().toString()
+    # The plan lists the last step first.
+    assert 0 < plan.index("Generate ") < plan.index("Sort ")
+
+
 def test_shares_include_rows_without_a_state(spark):
     rows = stats_rows(spark, [{"state_name": s, "rice_production": v} for s, v in (("A", 30), ("B", 20), (None, 25))])
     out = {(r.crop, r.state_name): (r.production, r.pct_of_total) for r in R.state_crop_share_by_year(rows).collect()}
