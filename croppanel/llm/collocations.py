@@ -1,22 +1,24 @@
 """Phrases whose words occur together unusually often, mined from relations of occurrences.
 
-Texts are split into pieces at punctuation and line ends.  The first relation
-holds every word with its piece and position, in that order.  Phrases grow by a
-word at a time: the relation is reduced to the frequent phrases, occurrences at
-adjacent positions of a piece are merged into longer ones, and these are grouped
-and counted.  Until then words are numbers, and numbers may coincide, which can
-only make a phrase look frequent that is not.  The phrases that remain are
-counted exactly, by their text.
+Texts are split into pieces at punctuation and line ends.  The words that occur
+often enough get numbers, and the first relation holds the texts as sequences of
+these, with a 0 where a piece ends or a rarer word stands, since no phrase that
+matters crosses either.  Phrases grow by a word at a time: occurrences of
+frequent phrases at adjacent positions are merged into longer ones, and these
+are grouped and counted.  Up to here phrases are hashes that may coincide, which
+can only make one look frequent that is not.  The phrases that remain are
+counted exactly, as the numbers of their words.  They are scored and ranked in
+this form, and only those at the top are spelled.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from croppanel.llm.membership import bitmap, contains
@@ -27,24 +29,26 @@ MAX_WORDS = 4
 TOP_PHRASES = 2000
 #: Percentage of a phrase's occurrences inside a longer one from which the longer one stands for both.
 ABSORBED = 80
-#: Occurrences that a task spells at a time; four times as many are counted at a time or share a bucket.
+#: Phrases that a task counts exactly at a time; four times as many share a bucket, half as many words a row of the relation.
 GATHERED = 1 << 20
 #: Bits of a key that tell phrases of one bucket apart.
 PLACE_BITS = 28
+#: Parts of a language that are ranked on their own before their best phrases meet.
+SHARES = 64
 
 _IS_BREAK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
 _IS_GAP = _IS_BREAK | np.isin(np.arange(256), [ord(" "), ord("\t")])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_BLANKS = re.compile("[ \t]+")
+_HALF = np.uint64(32)
 
 
 def _salt(lang: str) -> np.uint64:
-    """A number that keeps the phrases of one language apart from those of others."""
+    """A number that keeps the words of one language apart from those of others."""
     data = np.frombuffer(lang.encode(), np.uint8)
     return span_hashes(data, np.zeros(1, np.int64), np.array([len(data)]))[0]
 
 
-def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _words(lang: str, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and end of each word, and whether it is the first of a piece."""
     found, at, piece = [], 0, 0
     for block in blocks(data):
@@ -54,35 +58,88 @@ def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         found.append((span_hashes(lowered, starts, ends), starts + at, ends + at, pieces[starts] if len(starts) else starts))
         at, piece = at + len(block), pieces[-1] if len(pieces) else piece
     hashes, starts, ends, pieces = (np.concatenate(x) for x in zip(*found, strict=True))
-    return hashes, starts, ends, np.r_[True, pieces[1:] != pieces[:-1]][: len(pieces)]
+    return mix(hashes * _STEP + _salt(lang)), starts, ends, np.r_[True, pieces[1:] != pieces[:-1]][: len(pieces)]
 
 
-def _packed(hashes: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """31 bits of each word, and one that marks the first of a piece."""
-    return (hashes >> np.uint64(33) << np.uint64(1)).astype(np.uint32) | opens.astype(np.uint32)
+def _vocabulary(docs: DataFrame) -> DataFrame:
+    """Words of each language that occur often enough, with their ``hash`` and count ``n``; a null word counts all."""
 
-
-def _relation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [_words(data) for data in text_bytes(batch.column(1))]
-        packed = [_packed(hashes, opens) for hashes, _, _, opens in found]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(x) for x in packed], pa.int64()), pa.array([x.tobytes() for x in packed], pa.binary())], ["lang", "n", "words"]
+    def spelled(lang: str, texts: list[np.ndarray], found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        hashes, starts, ends = (np.concatenate(x) for x in zip(*found, strict=True))
+        unique, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+        text = np.searchsorted(np.cumsum([len(x[0]) for x in found]), first, side="right")
+        spans = zip(text.tolist(), starts[first].tolist(), ends[first].tolist(), strict=True)
+        words = [ASCII_LOWER[texts[t][start:end]].tobytes().decode("utf-8", "replace") for t, start, end in spans]
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array([lang] * (len(words) + 1), pa.string()),
+                pa.array([*words, None], pa.string()),
+                pa.array(np.r_[unique, np.uint64(0)].view(np.int64)),
+                pa.array(np.r_[counts, len(hashes)].astype(np.int64)),
+            ],
+            ["lang", "word", "hash", "n"],
         )
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gathered, size = {}, 0
+            for lang, data in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
+                texts, found = gathered.setdefault(lang, ([], []))
+                texts.append(data)
+                found.append(_words(lang, data)[:3])
+                size += len(found[-1][0])
+                if size >= 4 * GATHERED:
+                    yield from (spelled(name, *kept) for name, kept in gathered.items())
+                    gathered, size = {}, 0
+            yield from (spelled(name, *kept) for name, kept in gathered.items())
+
+    counts = docs.mapInArrow(counted, "lang string, word string, hash long, n long")
+    return counts.groupBy("lang", "word", "hash").agg(F.sum("n").alias("n")).where(F.col("word").isNull() | (F.col("n") >= MIN_COUNT))
+
+
+def _numbers(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The numbers of words, from 1 in the order of the ``known`` hashes; 0 for other words."""
+    if not len(known):
+        return np.zeros(len(hashes), np.uint32)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, at + 1, 0).astype(np.uint32)
 
-def _grow(lang: str, words: np.ndarray, frequent: np.ndarray | None, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions and keys of the phrases of 1 to ``length`` words, all of whose shorter phrases are frequent."""
-    numbers, inner = (words >> np.uint32(1)).astype(np.uint64), words & np.uint32(1) == 0
-    positions, keys = np.arange(len(words)), mix(numbers * _STEP + _salt(lang))
+
+def _relation(docs: DataFrame, known: Broadcast) -> DataFrame:
+    """The texts as numbers of words, many texts in a row."""
+
+    def packed(gathered: list[np.ndarray]) -> pa.RecordBatch:
+        words = np.concatenate([np.zeros(1, np.uint32), *gathered])
+        # One 0 separates as well as many.
+        words = words[np.r_[True, (words[1:] > 0) | (words[:-1] > 0)]]
+        return pa.RecordBatch.from_arrays([pa.array([words.tobytes()], pa.binary())], ["words"])
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, size = [], 0
+        for batch in batches:
+            for lang, data in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
+                hashes, _, _, opens = _words(lang, data)
+                gathered.append(np.insert(_numbers(known.value, hashes), np.flatnonzero(opens), 0))
+                size += len(hashes)
+                if size >= GATHERED // 2:
+                    yield packed(gathered)
+                    gathered, size = [], 0
+        yield packed(gathered)
+
+    return docs.mapInArrow(numbered, "words binary")
+
+
+def _grow(words: np.ndarray, frequent: list[np.ndarray], length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions and keys of the phrases of 2 to ``length`` words, all of whose shorter phrases are frequent."""
+    positions = np.flatnonzero((words[1:] > 0) & (words[:-1] > 0))
+    keys = mix((words[positions].astype(np.uint64) << _HALF | words[positions + 1]) * _STEP)
     yield positions, keys
-    for size in range(2, length + 1):
-        often = contains(frequent, keys)
+    for size in range(3, length + 1):
+        often = contains(frequent[size - 3], keys)
         positions, keys = positions[often], keys[often]
         both = np.flatnonzero(positions[1:] == positions[:-1] + 1)
-        both = both[inner[positions[both] + 1]]
         positions = positions[both]
-        keys = mix(keys[both] * _STEP + numbers[positions + size - 1])
+        keys = mix(keys[both] * _STEP + words[positions + size - 1])
         yield positions, keys
 
 
@@ -95,7 +152,7 @@ def _unpack_places(packed: np.ndarray) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(packed.reshape(4, -1).T).view("<u4").ravel(), dtype=np.uint32)
 
 
-def _frequent(relation: DataFrame, frequent: np.ndarray | None, length: int, bucket_bits: int) -> DataFrame:
+def _frequent(relation: DataFrame, frequent: list[np.ndarray], length: int, bucket_bits: int) -> DataFrame:
     """Keys of the phrases of ``length`` words that occur often enough.
 
     Groups travel in packed form: one row for the counts that a task has for a
@@ -123,8 +180,8 @@ def _frequent(relation: DataFrame, frequent: np.ndarray | None, length: int, buc
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
         for batch in batches:
-            for lang, data in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
-                *_, (_, keys) = _grow(lang, np.frombuffer(data.tobytes(), np.uint32), shared.value, length)
+            for data in text_bytes(batch.column(0)):
+                *_, (_, keys) = _grow(np.frombuffer(data.tobytes(), np.uint32), shared.value, length)
                 gathered.append(keys)
                 size += len(keys)
                 if size >= 4 * GATHERED:
@@ -154,96 +211,127 @@ def _frequent(relation: DataFrame, frequent: np.ndarray | None, length: int, buc
             yield often(bucket, kept)
 
     return (
-        relation.select("lang", "words")
-        .mapInArrow(counted, "bucket int, places binary, counts binary")
+        relation.mapInArrow(counted, "bucket int, places binary, counts binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(summed, "key long")
     )
 
 
-def _words_of_phrases(relation: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Keys of the words that occur in a frequent phrase."""
+def _merged(parts: list[np.ndarray]) -> np.ndarray:
+    """Rows ``key, head, tail, n`` with the sum of ``n`` for each phrase; phrases whose keys coincide stay apart."""
+    joined = np.concatenate([np.zeros((4, 0), np.uint64), *parts], axis=1)
+    joined = joined[:, np.argsort(joined[0])]
+    heads = np.flatnonzero(np.r_[True, (joined[:3, 1:] != joined[:3, :-1]).any(axis=0)][: joined.shape[1]])
+    merged = joined[:, heads]
+    if len(heads):
+        merged[3] = np.add.reduceat(joined[3], heads)
+    return merged
+
+
+def _phrases(relation: DataFrame, frequent: list[np.ndarray]) -> DataFrame:
+    """Exact counts ``n`` of the frequent phrases.
+
+    ``head`` holds the numbers of the first two words, ``tail`` those of the
+    third and fourth, 32 bits each and 0 where there is none.
+    """
     shared = relation.sparkSession.sparkContext.broadcast(frequent)
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def batch_of(merged: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in merged[1:]], ["head", "tail", "n"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
         for batch in batches:
-            kept = [np.zeros(0, np.uint64)]
-            for lang, data in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
-                (_, words), (positions, keys) = _grow(lang, np.frombuffer(data.tobytes(), np.uint32), shared.value, 2)
-                positions = positions[contains(shared.value, keys)]
-                kept.append(np.unique(words[np.r_[positions, positions + 1]]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(kept)).view(np.int64))], ["key"])
+            for data in text_bytes(batch.column(0)):
+                words = np.r_[np.frombuffer(data.tobytes(), np.uint32), np.zeros(MAX_WORDS, np.uint32)].astype(np.uint64)
+                for length, (positions, keys) in enumerate(_grow(words[:-MAX_WORDS].astype(np.uint32), shared.value, MAX_WORDS), 2):
+                    often = contains(shared.value[length - 2], keys)
+                    at = positions[often]
+                    third, fourth = (words[at + k] if length > k else np.zeros(len(at), np.uint64) for k in (2, 3))
+                    parts.append(np.stack([keys[often], words[at] << _HALF | words[at + 1], third << _HALF | fourth, np.ones(len(at), np.uint64)]))
+                    size += len(at)
+                if size >= 2 * GATHERED:
+                    parts = [_merged(parts)]
+                    size = parts[0].shape[1]
+                    if size >= GATHERED:
+                        yield batch_of(parts[0])
+                        parts, size = [], 0
+        yield batch_of(_merged(parts))
 
-    return relation.select("lang", "words").mapInArrow(found, "key long")
+    counts = relation.mapInArrow(counted, "head long, tail long, n long")
+    return counts.groupBy("head", "tail").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
 
 
-def _merged(parts: list[np.ndarray]) -> np.ndarray:
-    """One column for each key in the first row, with the sum of the second one."""
-    joined = np.concatenate([np.zeros((6, 0), np.uint64), *parts], axis=1)
-    order = np.argsort(joined[0], kind="stable")
-    heads = np.flatnonzero(np.diff(joined[0][order], prepend=~joined[0][order[:1]]))
-    merged = joined[:, order[heads]]
-    if len(heads):
-        merged[1] = np.add.reduceat(joined[1][order], heads)
-    return merged
+# Phrases inside a phrase, by the numbers of their words.
+_FIRST_OF_HEAD, _FIRST_OF_TAIL = (f"shiftleft(shiftright({x}, 32), 32)" for x in ("head", "tail"))
 
 
-def _spelled(docs: DataFrame, frequent: np.ndarray, words: np.ndarray) -> DataFrame:
-    """Exact counts ``n`` of the frequent phrases, and of the ``words`` in them, by ``lang`` and text."""
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, words))
+def _pair(head: str, tail: str) -> str:
+    return f"named_struct('head', {head}, 'tail', {tail})"
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, words = shared.value
-        for batch in batches:
-            langs, texts, parts, size = batch.column(0).to_pylist(), list(text_bytes(batch.column(1))), [], 0
-            for document, (lang, data) in enumerate(zip(langs, texts, strict=True)):
-                hashes, starts, ends, opens = _words(data)
-                exact = np.full(len(hashes), _salt(lang))
-                for length, (positions, keys) in enumerate(_grow(lang, _packed(hashes, opens), frequent, MAX_WORDS), 1):
-                    exact = mix(exact[: max(0, len(hashes) - length + 1)] * _STEP + hashes[length - 1 :])
-                    positions = positions[contains(words if length == 1 else frequent, keys)]
-                    part = np.empty((6, len(positions)), np.uint64)
-                    part[:] = np.array([0, 1, document, length, 0, 0], np.uint64)[:, None]
-                    part[0], part[4], part[5] = exact[positions], starts[positions], ends[positions + length - 1]
-                    parts.append(part)
-                    size += len(positions)
-                if size >= GATHERED:
-                    parts, size = [_merged(parts)], 0
-            _, n, document, length, start, end = _merged(parts).astype(np.int64)
-            phrases = [_BLANKS.sub(" ", ASCII_LOWER[texts[d][s:e]].tobytes().decode("utf-8", "replace")) for d, s, e in zip(document, start, end, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([langs[d] for d in document], pa.string()), pa.array(phrases, pa.string()), pa.array(length.astype(np.int32)), pa.array(n)],
-                ["lang", "phrase", "words", "n"],
-            )
-
-    counts = docs.mapInArrow(found, "lang string, phrase string, words int, n long")
-    return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
-
-
-def _scored(phrases: DataFrame) -> DataFrame:
-    """The candidates among (lang, phrase, words, n) with ``a``, and ``l``, ``r`` and ``score`` of their weakest cut."""
-    candidates = phrases.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"))
-    part = phrases.select("lang", F.col("phrase").alias("part"), F.col("n"))
-    cuts = (
-        candidates.withColumn("cut", F.explode(F.expr("sequence(1, words - 1)")))
-        .withColumns({"first": F.expr("substring_index(phrase, ' ', cut)"), "rest": F.expr("substring_index(phrase, ' ', cut - words)")})
-        .join(part.select("lang", F.col("part").alias("first"), F.col("n").alias("l")), ["lang", "first"])
-        .join(part.select("lang", F.col("part").alias("rest"), F.col("n").alias("r")), ["lang", "rest"])
+
+_AFTER_FIRST = _pair("shiftleft(head, 32) | shiftright(tail, 32)", "shiftleft(tail, 32)")
+_HAS_FOURTH = f"tail != {_FIRST_OF_TAIL}"
+
+
+def _unabsorbed(phrases: DataFrame) -> DataFrame:
+    """The phrases that no longer one stands for.
+
+    Of all longer phrases around one, the most frequent has just one word more.
+    """
+    shorter = F.expr(f"array({_pair('head', f'if({_HAS_FOURTH}, {_FIRST_OF_TAIL}, 0L)')}, {_AFTER_FIRST})")
+    longer = phrases.where("tail != 0").select(F.inline(shorter), "n").groupBy("head", "tail").agg(F.max("n").alias("longer"))
+    return phrases.join(longer, ["head", "tail"], "left").where(f"longer is null or 100 * longer < {ABSORBED} * n").drop("longer")
+
+
+def _scored(candidates: DataFrame, phrases: DataFrame, words: DataFrame) -> DataFrame:
+    """``lang`` of the candidates, their count ``a``, and ``l``, ``r`` and ``score`` of their weakest cut."""
+    parts = phrases.select("head", "tail", "n", F.lit(None).cast("string").alias("lang")).unionByName(
+        words.select(F.shiftleft("number", 32).alias("head"), F.lit(0).cast("long").alias("tail"), "n", "lang")
+    )
+    cut = "named_struct('cut', {}, 'first', {}, 'rest', {})".format
+    cuts = F.expr(
+        f"filter(array({cut(1, _pair(_FIRST_OF_HEAD, '0L'), _AFTER_FIRST)}, {cut(2, _pair('head', '0L'), _pair('tail', '0L'))},"
+        f" {cut(3, _pair('head', _FIRST_OF_TAIL), _pair('shiftleft(tail, 32)', '0L'))}), x -> x.rest.head != 0)"
     )
+    first = parts.select(F.struct("head", "tail").alias("first"), F.col("n").alias("l"), "lang")
+    rest = parts.select(F.struct("head", "tail").alias("rest"), F.col("n").alias("r"))
     whole = "cast({} as decimal(19, 0))".format
     score = F.expr(f"({whole('a')} * 2000000BD) div ({whole('l')} + {whole('r')})").cast("long")
-    weakest = F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("weakest")
-    return cuts.groupBy("lang", "phrase", "a").agg(weakest).select("lang", "phrase", "a", "weakest.l", "weakest.r", "weakest.score")
+    return (
+        candidates.select("head", "tail", F.col("n").alias("a"), F.inline(cuts))
+        .join(first, "first")
+        .join(rest, "rest")
+        .groupBy("head", "tail", "a")
+        # The first part of the first cut is a word, which has a language.
+        .agg(F.max("lang").alias("lang"), F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("weakest"))
+        .select("lang", "head", "tail", "a", "weakest.l", "weakest.r", "weakest.score")
+    )
+
 
+def strongest(scored: DataFrame, top: int, *share: Column) -> DataFrame:
+    """The ``top`` rows of each ``lang`` by ``score`` and ``a``, and all that tie with the last of them.
 
-def _absorbing(phrases: DataFrame) -> DataFrame:
-    """Of each phrase inside longer ones, the occurrences of the most frequent of these."""
-    inner = F.expr(
-        "flatten(transform(sequence(2, words - 1), size -> transform(sequence(1, words - size + 1),"
-        " start -> array_join(slice(split(phrase, ' '), start, size), ' '))))"
+    Each language is ranked in parts first, dealt by the columns ``share``, so
+    that only the best of each part meet in one task.
+    """
+    order = [F.desc("score"), F.desc("a")]
+    within = Window.partitionBy("lang", "_share").orderBy(*order)
+    best = scored.withColumn("_share", F.pmod(F.xxhash64(*share), F.lit(SHARES))).withColumn("_rank", F.rank().over(within)).where(F.col("_rank") <= top)
+    return best.withColumn("_rank", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("_rank") <= top).drop("_share", "_rank")
+
+
+def _spelled(phrases: DataFrame, words: DataFrame) -> DataFrame:
+    """Adds the text ``phrase``."""
+    numbers = F.expr("filter(array(shiftright(head, 32), head & 4294967295L, shiftright(tail, 32), tail & 4294967295L), x -> x != 0)")
+    spelled = (
+        phrases.select("*", F.posexplode(numbers).alias("at", "number"))
+        .join(words.select("number", "word"), "number")
+        .groupBy(*phrases.columns)
+        .agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("_words"))
     )
-    return phrases.where("words > 2").select("lang", F.explode(inner).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
+    return spelled.withColumn("phrase", F.array_join(F.col("_words.word"), " ")).drop("_words")
 
 
 def collocations(docs: DataFrame) -> DataFrame:
@@ -262,21 +350,30 @@ def collocations(docs: DataFrame) -> DataFrame:
     ``docs`` are ignored.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    relation = docs.mapInArrow(_relation, "lang string, n long, words binary").checkpoint()
-    totals = relation.groupBy("lang").agg(F.sum("n").alias("n")).checkpoint()
+    context = docs.sparkSession.sparkContext
+    vocabulary = _vocabulary(docs).checkpoint()
+    totals = vocabulary.where("word is null").select("lang", "n")
+    frequent_words = vocabulary.where("word is not null")
+    known = context.broadcast(np.unique(frequent_words.select("hash").toArrow().column(0).to_numpy().view(np.uint64)))
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = _numbers(known.value, batch.column(2).to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(numbers.astype(np.int64)), batch.column(3)], ["lang", "word", "number", "n"])
+
+    words = frequent_words.mapInArrow(numbered, "lang string, word string, number long, n long")
+    relation = _relation(docs, known).checkpoint()
     bucket_bits = max(6, ((totals.agg(F.sum("n")).first()[0] or 0) // (4 * GATHERED)).bit_length())
 
-    frequent = None
-    for length in range(1, MAX_WORDS + 1):
-        found = bitmap(_frequent(relation, frequent, length, bucket_bits))
-        frequent = found if frequent is None else frequent | found
+    frequent = []
+    for length in range(2, MAX_WORDS + 1):
+        frequent.append(bitmap(_frequent(relation, frequent, length, bucket_bits)))
 
-    phrases = _spelled(docs, frequent, bitmap(_words_of_phrases(relation, frequent))).checkpoint()
+    phrases = _phrases(relation, frequent).checkpoint()
+    best = strongest(_scored(_unabsorbed(phrases), phrases, words), TOP_PHRASES, F.col("head"), F.col("tail"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (
-        _scored(phrases)
-        .join(_absorbing(phrases), ["lang", "phrase"], "left")
-        .where(f"longer is null or 100 * longer < {ABSORBED} * a")
+        _spelled(best, words)
         .withColumn("rank", F.row_number().over(order).cast("long"))
         .where(F.col("rank") <= TOP_PHRASES)
         .join(totals, "lang")

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from croppanel.llm import language, main_text, mixing, ngram_join, private_data, repeated_passages, toxicity
-from croppanel.llm.collocations import collocations
+from croppanel.llm.collocations import collocations, strongest
 from croppanel.llm.contamination import contaminated_documents
 from croppanel.llm.divergence import source_divergence
 from croppanel.llm.exact_duplicates import exact_duplicates
@@ -294,6 +294,17 @@ def test_collocations_match_counting_all_phrases(docs):
         assert order == sorted(order)
 
 
+def test_strongest_phrases_of_parts_are_those_of_the_language(spark):
+    chosen = random.Random(3)
+    rows = [(lang, chosen.randrange(40), chosen.randrange(4), k) for k in range(3000) for lang in ("de", "en")]
+    found = strongest(spark.createDataFrame(rows, "lang string, score long, a long, id long"), 50, F.col("id")).collect()
+    expected = []
+    for lang in ("de", "en"):
+        own = sorted((r for r in rows if r[0] == lang), key=lambda r: (-r[1], -r[2]))
+        expected += [r for r in own if r[1:3] >= own[49][1:3]]
+    assert sorted(map(tuple, found)) == sorted(expected) and len(expected) > 100
+
+
 @pytest.mark.parametrize("bits", [64, 6])
 def test_source_divergence_matches_exact_counts_even_if_digests_collide(docs, bits):
     texts = [words(k, 40, 25).replace("w", "wort ")[:200] + f" x{chr(97 + k % 5) * 3} É Ab" for k in range(30)] + [None, "", "123", texts_twice := "same same", texts_twice]
