@@ -19,16 +19,39 @@ and no earlier totals are ever deleted.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from croppanel.operators.cleaning import clean_lines
 
 STREAM_LINE_COLUMNS = ("source_file", "loaded_at")
 #: The file source skips files this much older than the newest one; no delivery is ever that late.
 MAX_FILE_AGE = "36500d"
+#: Bytes of code beyond which the JVM only interprets a method.
+COMPILED_BYTES = "8000"
+
+
+@contextmanager
+def compiled_stages(spark: SparkSession) -> Iterator[None]:
+    """Has wide stages generated as several methods that the JVM compiles, not as one that it interprets."""
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    spark.conf.set(name, COMPILED_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def start_compiled(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream, which keeps the settings that its session has at that moment."""
+    with compiled_stages(spark):
+        return writer.start()
 
 
 def delivered_lines(
@@ -51,7 +74,7 @@ def start_clean_sink(clean: DataFrame, sink: str, checkpoint: str, available_now
     writer = clean.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     writer = writer.outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start_compiled(clean.sparkSession, writer)
 
 
 def yearly_totals_stream(clean: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ from __future__ import annotations
 import datetime
 
 from croppanel.operators import cleaning
-from croppanel.streaming.clean_stream import run_clean_stream, run_totals_stream
+from croppanel.streaming.clean_stream import run_clean_stream, run_totals_stream, start_compiled
 from tests.builders import raw_rows
 
 
@@ -46,3 +46,14 @@ def test_yearly_totals_stream(spark, scratch_dir):
     out = {r.year: (r.clean_rows, r.rice_production, r.wheat_production) for r in totals.collect()}
     assert out[2000] == (5, 0 + 1 + 2 + 4 + 0, 5)
     assert out[2003] == (4, 0 + 1 + 2 + 4, 4)
+
+
+def test_streams_run_stages_that_the_jvm_compiles(spark, scratch_dir):
+    name, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(name)
+    spark.range(3).write.parquet(scratch_dir + "/in")
+    lines = spark.readStream.schema("id long").parquet(scratch_dir + "/in")
+    writer = lines.writeStream.foreachBatch(lambda batch, _: seen.append(batch.sparkSession.conf.get(name))).trigger(availableNow=True)
+    start_compiled(spark, writer.option("checkpointLocation", scratch_dir + "/ckpt")).awaitTermination()
+    assert seen == ["8000"]
+    assert spark.conf.get(name) == before
