@@ -95,7 +95,7 @@ def start_totals_sink(totals: DataFrame, table: str, checkpoint: str, available_
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.foreachBatch(publish).start()
+    return start_compiled(totals.sparkSession, writer.foreachBatch(publish))
 
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame:
