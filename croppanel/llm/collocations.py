@@ -6,14 +6,21 @@ these, with a 0 where a piece ends or a rarer word stands, since no phrase that
 matters crosses either.  Phrases grow by a word at a time: occurrences of
 frequent phrases at adjacent positions are merged into longer ones, and these
 are grouped and counted.  Up to here phrases are hashes that may coincide, which
-can only make one look frequent that is not.  The phrases that remain are
-counted exactly, as the numbers of their words.  They are scored and ranked in
-this form, and only those at the top are spelled.
+can only make one look frequent that is not.
+
+Far more phrases are frequent than are returned, and their share grows with the
+corpus.  A phrase with a high score makes up a good part of the occurrences of
+its first word and of its last one.  So only phrases that are frequent beside
+these words are counted exactly, as the numbers of their words.  If too few of
+them reach the score that this is enough for, the language is counted again for
+a lower one, in the end for any.  Phrases are scored and ranked as numbers, and
+only those at the top are spelled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +42,17 @@ GATHERED = 1 << 20
 PLACE_BITS = 28
 #: Parts of a language that are ranked on their own before their best phrases meet.
 SHARES = 64
+#: Scores down to which phrases are counted exactly, one after the other, until a language has enough of them.
+FLOORS = (400_000, 100_000, 25_000, 0)
+#: Frequent phrases that are all counted exactly at once.
+FEW_PHRASES = 1 << 17
 
 _IS_BREAK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
 _IS_GAP = _IS_BREAK | np.isin(np.arange(256), [ord(" "), ord("\t")])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
+#: Counts at which a frequent phrase reaches the next level.
+_LEVELS = MIN_COUNT * 2 ** (np.arange(1, 100) / 2)
 
 
 def _salt(lang: str) -> np.uint64:
@@ -143,21 +156,21 @@ def _grow(words: np.ndarray, frequent: list[np.ndarray], length: int) -> Iterato
         yield positions, keys
 
 
-def _pack_places(places: np.ndarray) -> bytes:
-    """Ascending numbers of 32 bits as their steps, byte by byte, so that small steps compress to little."""
-    return np.diff(places, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers of 32 bits byte by byte, so that small ones compress to little."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _unpack_places(packed: np.ndarray) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(packed.reshape(4, -1).T).view("<u4").ravel(), dtype=np.uint32)
+def _unpack(packed: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(packed.reshape(4, -1).T).view("<u4").ravel()
 
 
 def _frequent(relation: DataFrame, frequent: list[np.ndarray], length: int, bucket_bits: int) -> DataFrame:
-    """Keys of the phrases of ``length`` words that occur often enough.
+    """Keys of the phrases of ``length`` words that occur often enough, and the ``level`` that their counts reach.
 
     Groups travel in packed form: one row for the counts that a task has for a
-    bucket, which is named by the first ``bucket_bits`` of its keys.  Counts stop
-    at the number that makes a phrase frequent.
+    bucket, which is named by the first ``bucket_bits`` of its keys.  Places in
+    a bucket ascend and travel as steps.
     """
     shared = relation.sparkSession.sparkContext.broadcast(frequent)
     unused = np.uint64(64 - bucket_bits - PLACE_BITS)
@@ -167,12 +180,11 @@ def _frequent(relation: DataFrame, frequent: list[np.ndarray], length: int, buck
         names, starts = np.unique(keys >> np.uint64(PLACE_BITS), return_index=True)
         parts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(keys)], strict=False)]
         places = (keys & np.uint64((1 << PLACE_BITS) - 1)).astype(np.uint32)
-        counts = np.minimum(counts, MIN_COUNT).astype(np.uint8)
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(names.astype(np.int32)),
-                pa.array([_pack_places(places[part]) for part in parts], pa.binary()),
-                pa.array([counts[part].tobytes() for part in parts], pa.binary()),
+                pa.array([_pack(np.diff(places[part], prepend=np.uint32(0))) for part in parts], pa.binary()),
+                pa.array([_pack(counts[part]) for part in parts], pa.binary()),
             ],
             ["bucket", "places", "counts"],
         )
@@ -196,7 +208,8 @@ def _frequent(relation: DataFrame, frequent: list[np.ndarray], length: int, buck
         heads = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
         total = np.add.reduceat(counts[order], heads, dtype=np.int64)
         keys = np.uint64(bucket << PLACE_BITS) | places[heads[total >= MIN_COUNT]].astype(np.uint64)
-        return pa.RecordBatch.from_arrays([pa.array((keys << unused).view(np.int64))], ["key"])
+        levels = np.searchsorted(_LEVELS, total[total >= MIN_COUNT], side="right")
+        return pa.RecordBatch.from_arrays([pa.array((keys << unused).view(np.int64)), pa.array(levels.astype(np.int32))], ["key", "level"])
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, kept = None, []
@@ -206,7 +219,7 @@ def _frequent(relation: DataFrame, frequent: list[np.ndarray], length: int, buck
                     yield often(bucket, kept)
                     kept = []
                 bucket = name
-                kept.append((_unpack_places(places), counts.copy()))
+                kept.append((np.cumsum(_unpack(places), dtype=np.uint32), _unpack(counts)))
         if kept:
             yield often(bucket, kept)
 
@@ -214,10 +227,46 @@ def _frequent(relation: DataFrame, frequent: list[np.ndarray], length: int, buck
         relation.mapInArrow(counted, "bucket int, places binary, counts binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(summed, "key long")
+        .mapInArrow(summed, "key long, level int")
     )
 
 
+def _at_level(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with levels, from the part of the keys that counting keeps."""
+    return mix((keys >> _HALF) + levels.astype(np.uint64) * _STEP)
+
+
+def _reached(keys: DataFrame) -> DataFrame:
+    """A hash for each phrase with each level that its count reaches."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, levels = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+            for level in range(1, levels.max(initial=0) + 1):
+                above = keys[levels >= level]
+                yield pa.RecordBatch.from_arrays([pa.array(_at_level(above, np.full(len(above), level)).view(np.int64))], ["hash"])
+
+    return keys.mapInArrow(hashed, "hash long")
+
+
+def _needed_levels(words: DataFrame, langs: list[str], floor: int) -> np.ndarray:
+    """For each word the level of phrases that begin or end with it and matter to scores from ``floor``.
+
+    Such a score takes floor / (2,000,000 - floor) times the occurrences of the
+    first word, and of the last.  The parts of a phrase occur at least as often
+    and share one of these words.  So does a longer phrase that stands for it,
+    which has 80 % of its occurrences.  Words of other languages than ``langs``
+    get a level that no phrase reaches.
+    """
+    share = ABSORBED / 100 * floor / (2_000_000 - floor)
+    least = F.when(F.col("lang").isin(langs), F.col("n") * share).otherwise(float("inf"))
+    found = words.select("number", least.alias("least")).toArrow()
+    levels = np.zeros(len(found) + 1, np.uint8)
+    # A little less, since the share is rounded.
+    levels[found.column(0).to_numpy()] = np.searchsorted(_LEVELS, found.column(1).to_numpy() * (1 - 1e-9), side="right")
+    return levels
+
+
 def _merged(parts: list[np.ndarray]) -> np.ndarray:
     """Rows ``key, head, tail, n`` with the sum of ``n`` for each phrase; phrases whose keys coincide stay apart."""
     joined = np.concatenate([np.zeros((4, 0), np.uint64), *parts], axis=1)
@@ -229,13 +278,21 @@ def _merged(parts: list[np.ndarray]) -> np.ndarray:
     return merged
 
 
-def _phrases(relation: DataFrame, frequent: list[np.ndarray]) -> DataFrame:
-    """Exact counts ``n`` of the frequent phrases.
+def _phrases(relation: DataFrame, frequent: list[np.ndarray], reached: np.ndarray, needed: np.ndarray) -> DataFrame:
+    """Exact counts ``n`` of the frequent phrases that reach the level ``needed`` for their first or last word.
 
     ``head`` holds the numbers of the first two words, ``tail`` those of the
     third and fourth, 32 bits each and 0 where there is none.
     """
-    shared = relation.sparkSession.sparkContext.broadcast(frequent)
+    shared = relation.sparkSession.sparkContext.broadcast((frequent, reached, needed))
+
+    def matter(keys: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        _, reached, needed = shared.value
+        levels = np.minimum(needed[first], needed[last])
+        kept = levels == 0
+        above = np.flatnonzero(~kept)
+        kept[above] = contains(reached, _at_level(keys[above], levels[above]))
+        return kept
 
     def batch_of(merged: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in merged[1:]], ["head", "tail", "n"])
@@ -245,8 +302,9 @@ def _phrases(relation: DataFrame, frequent: list[np.ndarray]) -> DataFrame:
         for batch in batches:
             for data in text_bytes(batch.column(0)):
                 words = np.r_[np.frombuffer(data.tobytes(), np.uint32), np.zeros(MAX_WORDS, np.uint32)].astype(np.uint64)
-                for length, (positions, keys) in enumerate(_grow(words[:-MAX_WORDS].astype(np.uint32), shared.value, MAX_WORDS), 2):
-                    often = contains(shared.value[length - 2], keys)
+                for length, (positions, keys) in enumerate(_grow(words[:-MAX_WORDS].astype(np.uint32), shared.value[0], MAX_WORDS), 2):
+                    often = np.flatnonzero(contains(shared.value[0][length - 2], keys))
+                    often = often[matter(keys[often], words[positions[often]], words[positions[often] + length - 1])]
                     at = positions[often]
                     third, fourth = (words[at + k] if length > k else np.zeros(len(at), np.uint64) for k in (2, 3))
                     parts.append(np.stack([keys[often], words[at] << _HALF | words[at + 1], third << _HALF | fourth, np.ones(len(at), np.uint64)]))
@@ -322,6 +380,25 @@ def strongest(scored: DataFrame, top: int, *share: Column) -> DataFrame:
     return best.withColumn("_rank", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("_rank") <= top).drop("_share", "_rank")
 
 
+def _best(relation: DataFrame, words: DataFrame, langs: list[str], keys: DataFrame, frequent: list[np.ndarray]) -> DataFrame:
+    """The strongest phrases of each language, with all that tie with the last of them."""
+    floors = FLOORS if keys.count() > FEW_PHRASES else FLOORS[-1:]
+    reached = bitmap(_reached(keys)) if len(floors) > 1 else np.zeros(0, np.uint8)
+    found = []
+    for floor in floors:
+        phrases = _phrases(relation, frequent, reached, _needed_levels(words, langs, floor)).checkpoint()
+        scored = _scored(_unabsorbed(phrases), phrases, words).where((F.col("score") >= floor) & F.col("lang").isin(langs))
+        best = strongest(scored, TOP_PHRASES, F.col("head"), F.col("tail"))
+        if floor:
+            best = best.checkpoint()
+            full = [row.lang for row in best.groupBy("lang").count().where(F.col("count") >= TOP_PHRASES).collect()]
+            best, langs = best.where(F.col("lang").isin(full)), [lang for lang in langs if lang not in full]
+        found.append(best)
+        if floor and not langs:
+            break
+    return reduce(DataFrame.unionAll, found)
+
+
 def _spelled(phrases: DataFrame, words: DataFrame) -> DataFrame:
     """Adds the text ``phrase``."""
     numbers = F.expr("filter(array(shiftright(head, 32), head & 4294967295L, shiftright(tail, 32), tail & 4294967295L), x -> x != 0)")
@@ -365,12 +442,12 @@ def collocations(docs: DataFrame) -> DataFrame:
     relation = _relation(docs, known).checkpoint()
     bucket_bits = max(6, ((totals.agg(F.sum("n")).first()[0] or 0) // (4 * GATHERED)).bit_length())
 
-    frequent = []
+    keys, frequent = [], []
     for length in range(2, MAX_WORDS + 1):
-        frequent.append(bitmap(_frequent(relation, frequent, length, bucket_bits)))
+        keys.append(_frequent(relation, frequent, length, bucket_bits).checkpoint())
+        frequent.append(bitmap(keys[-1]))
 
-    phrases = _phrases(relation, frequent).checkpoint()
-    best = strongest(_scored(_unabsorbed(phrases), phrases, words), TOP_PHRASES, F.col("head"), F.col("tail"))
+    best = _best(relation, words, [row.lang for row in totals.select("lang").collect()], reduce(DataFrame.unionAll, keys), frequent)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (
         _spelled(best, words)

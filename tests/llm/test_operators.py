@@ -13,6 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from croppanel.llm import collocations as collocation_steps
 from croppanel.llm import language, main_text, mixing, ngram_join, private_data, repeated_passages, toxicity
 from croppanel.llm.collocations import collocations, strongest
 from croppanel.llm.contamination import contaminated_documents
@@ -294,6 +295,31 @@ def test_collocations_match_counting_all_phrases(docs):
         assert order == sorted(order)
 
 
+def test_collocations_count_only_phrases_that_can_be_among_the_strongest(docs, monkeypatch):
+    chosen, texts = random.Random(8), []
+    common, rare = [f"c{k}" for k in range(12)], [f"r{k} s{k} t{k}".split()[: 2 + k % 2] for k in range(20)]
+    for _ in range(3000):
+        text = chosen.choices(common, k=8)
+        text[4:4] = chosen.choice(rare)
+        texts.append(" ".join(text))
+    # The third language has no phrase with a high score.
+    langs = [("de", "en")[k % 2] for k in range(len(texts))] + ["fr"] * 1000
+    table = docs(*texts, *(" ".join(chosen.choices(common, k=8)) for _ in range(1000)), lang=langs)
+    counted, phrases = [], collocation_steps._phrases
+
+    def counting(*args):
+        counted.append(phrases(*args).checkpoint())
+        return counted[-1]
+
+    monkeypatch.setattr(collocation_steps, "_phrases", counting)
+    every = [tuple(r) for r in collocations(table).collect()]
+    monkeypatch.setattr(collocation_steps, "FEW_PHRASES", 0)
+    monkeypatch.setattr(collocation_steps, "TOP_PHRASES", 8)
+    assert sorted(map(tuple, collocations(table).collect())) == sorted(r for r in every if r[1] <= 8)
+    whole, first, *rest = (x.count() for x in counted)
+    assert 0 < first < whole / 4 and rest and max(rest) < whole
+
+
 def test_strongest_phrases_of_parts_are_those_of_the_language(spark):
     chosen = random.Random(3)
     rows = [(lang, chosen.randrange(40), chosen.randrange(4), k) for k in range(3000) for lang in ("de", "en")]
